@@ -185,3 +185,200 @@ def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_landing_zone_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every listed file, computed without writing anything."""
     return validation.verdicts(landing_zone(spark, tables_dir))
+
+
+# -- carrier history ------------------------------------------------------------------
+
+FIRST_SNAPSHOT_DAY = datetime.date(2024, 1, 31)
+AS_OF_DAY = datetime.date(2024, 3, 15)
+
+
+def _history_inputs(spark: SparkSession, tables_dir: str, day: datetime.date):
+    from feedcheck.plans.history_jobs import seed_history
+
+    t = Tables(spark, tables_dir)
+    snapshot = t.carrier_snapshots.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+    return seed_history(t.carrier_history, t.carrier_snapshots), snapshot
+
+
+def record_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The January carrier snapshot with a content hash over its business columns."""
+    from feedcheck.operators.history import with_record_hash
+
+    snap = Tables(spark, tables_dir).carrier_snapshots.where(F.col("snapshot_date") == F.lit(FIRST_SNAPSHOT_DAY))
+    return with_record_hash(snap)
+
+
+def scd2_closed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows the January snapshot no longer contains, open ones closed."""
+    from feedcheck.operators.history import closed_rows
+
+    return closed_rows(*_history_inputs(spark, tables_dir, FIRST_SNAPSHOT_DAY), FIRST_SNAPSHOT_DAY)
+
+
+def scd2_inserted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """January snapshot rows that no open version matches, as new open versions."""
+    from feedcheck.operators.history import inserted_rows
+
+    return inserted_rows(*_history_inputs(spark, tables_dir, FIRST_SNAPSHOT_DAY), FIRST_SNAPSHOT_DAY)
+
+
+def scd2_unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows whose content still occurs in the January snapshot."""
+    from feedcheck.operators.history import unchanged_rows
+
+    return unchanged_rows(*_history_inputs(spark, tables_dir, FIRST_SNAPSHOT_DAY), FIRST_SNAPSHOT_DAY)
+
+
+def merge_carrier_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier history after merging the January snapshot, written as a new version."""
+    from feedcheck.operators.history import with_record_hash
+    from feedcheck.plans.history_jobs import merge_into
+    from feedcheck.session import new_work_dir
+    from feedcheck.sources.sinks import VersionedTable
+
+    history, snapshot = _history_inputs(spark, tables_dir, FIRST_SNAPSHOT_DAY)
+    table = VersionedTable(spark, new_work_dir(spark, "carrier_history"))
+    table.write(with_record_hash(history))
+    return merge_into(table, snapshot, FIRST_SNAPSHOT_DAY)
+
+
+def replay_carrier_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier history rebuilt by merging all monthly snapshots in date order."""
+    from feedcheck.plans.history_jobs import replay_snapshots
+    from feedcheck.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    return replay_snapshots(spark, t.carrier_history, t.carrier_snapshots, new_work_dir(spark, "carrier_history"))
+
+
+def carrier_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier versions valid on 2024-03-15 in the rebuilt history."""
+    from feedcheck.operators.history import as_of, business_columns
+
+    rebuilt = replay_carrier_snapshots(spark, tables_dir)
+    return as_of(rebuilt, AS_OF_DAY).select(*business_columns(rebuilt), "effective_from")
+
+
+def history_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers whose stored history has several open versions, overlaps or inverted rows."""
+    from feedcheck.operators.history import history_integrity as integrity
+
+    return integrity(Tables(spark, tables_dir).carrier_history)
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and carriers added and removed between consecutive monthly snapshots."""
+    from feedcheck.operators.history import snapshot_changes as changes
+
+    return changes(Tables(spark, tables_dir).carrier_snapshots)
+
+
+# -- shipments --------------------------------------------------------------------------
+
+LATEST_COLUMNS = ["extracted_at", "booked_at", "shipped_at", "carrier_code", "mode", "weight_kg", "status", "currency"]
+PROFILED_COLUMNS = ["shipment_id", "weight_kg", "volume_m3", "pieces", "freight_amount"]
+TOP_VALUE_COLUMNS = ["carrier_code", "mode", "status", "currency", "origin_port", "dest_port"]
+
+
+def shipment_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently extracted version of every shipment."""
+    from feedcheck.operators.shipments import latest_versions
+
+    return latest_versions(Tables(spark, tables_dir).shipments, columns=LATEST_COLUMNS)
+
+
+def late_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment rows extracted more than 72 hours after booking."""
+    from feedcheck.operators.shipments import late_rows
+
+    return late_rows(Tables(spark, tables_dir).shipments, 72.0)
+
+
+def carrier_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct shipments and weight per carrier and booking day."""
+    from feedcheck.operators.shipments import volume_by_carrier_day
+
+    return volume_by_carrier_day(Tables(spark, tables_dir).shipments)
+
+
+def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier codes in shipments that neither snapshots nor stored history know."""
+    from feedcheck.operators.shipments import unknown_codes
+
+    t = Tables(spark, tables_dir)
+    known = t.carrier_snapshots.select("carrier_code").unionByName(t.carrier_history.select("carrier_code"))
+    return unknown_codes(t.shipments, known)
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of each numeric shipment column."""
+    from feedcheck.operators.shipments import numeric_profile
+
+    return numeric_profile(Tables(spark, tables_dir).shipments, PROFILED_COLUMNS)
+
+
+def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct values of every scalar shipment column."""
+    from feedcheck.operators.shipments import approx_distinct
+
+    shipments = Tables(spark, tables_dir).shipments
+    scalar = [f.name for f in shipments.schema.fields if f.name != "handling_codes"
+              and not f.dataType.typeName() in ("array", "map", "struct")]
+    return approx_distinct(shipments, scalar)
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of weight per transport mode."""
+    from feedcheck.operators.shipments import quantiles_by_group
+
+    return quantiles_by_group(Tables(spark, tables_dir).shipments, "mode", "weight_kg")
+
+
+def approx_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent values (above 1% of rows) of the main text columns of shipments."""
+    from feedcheck.operators.shipments import frequent_values
+
+    return frequent_values(Tables(spark, tables_dir).shipments, TOP_VALUE_COLUMNS, 0.01)
+
+
+def normalize_shipment_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments with their currency label replaced by the map's preferred code."""
+    from feedcheck.operators.shipments import normalize_labels
+
+    t = Tables(spark, tables_dir)
+    facts = t.shipments.select("shipment_id", "extracted_at", "currency")
+    return normalize_labels(facts, t.currency_map, "currency")
+
+
+def unmapped_currency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency labels in shipments and landed CSV files that the map does not know."""
+    from feedcheck.operators.shipments import unmapped_labels
+
+    t = Tables(spark, tables_dir)
+    zone = landing_zone(spark, tables_dir)
+    from_shipments = t.shipments.select(F.lit("shipments").alias("source"), F.col("currency").alias("label"))
+    from_files = (
+        zone.parsed_rows().where(F.col("column_name") == "currency")
+        .select(F.lit("landing").alias("source"), F.col("value").alias("label"))
+    )
+    return unmapped_labels(from_shipments.unionByName(from_files), t.currency_map)
+
+
+def shipments_carrier_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shipment with the carrier version valid on its booking day."""
+    from feedcheck.operators.history import valid_versions_for
+
+    history = replay_carrier_snapshots(spark, tables_dir)
+    facts = Tables(spark, tables_dir).shipments.select("shipment_id", "extracted_at", "carrier_code", "booked_at")
+    out = valid_versions_for(facts, history, "carrier_code", F.to_date("booked_at"),
+                             ["carrier_name", "country", "payment_terms"])
+    return out.drop("booked_at")
+
+
+def validate_shipment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the whole shipment table breaking each rule of the shipment feed."""
+    from feedcheck.plans.validation_jobs import validate_table
+
+    t = Tables(spark, tables_dir)
+    return validate_table(t.shipments.drop("source_file"), t.data_dictionary, SHIPMENT_FEED, gate=False)
