@@ -194,3 +194,17 @@ def matches_format(value: Column, data_type: str | None, pattern: str) -> Column
     if data_type == "number":
         return value.rlike(number_format_regex(pattern))
     return value.rlike("^(?:" + pattern + ")$")
+
+
+def parse_with_date_format(value: Column, pattern: str) -> Column:
+    """The timestamp a text names under a date pattern, or null when it does not fit."""
+    regex, groups = date_format_regex(pattern)
+    parts = {}
+    for idx, token in enumerate(groups, start=1):
+        parts.setdefault(token, F.regexp_extract(value, regex, idx))
+    pieces = [parts.get(t, F.lit(_DEFAULTS[t])) for t in _FIELD_ORDER]
+    canonical = F.concat(
+        pieces[0], F.lit("-"), pieces[1], F.lit("-"), pieces[2], F.lit(" "),
+        pieces[3], F.lit(":"), pieces[4], F.lit(":"), pieces[5],
+    )
+    return F.when(matches_date_format(value, pattern), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))

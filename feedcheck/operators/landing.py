@@ -266,3 +266,20 @@ def profile_landing_columns(zone: LandingZone) -> DataFrame:
         F.min(F.char_length("value")).alias("min_length"),
         F.max(F.char_length("value")).alias("max_length"),
     )
+
+
+def feed_rows(zone: LandingZone, columns: list[str], files: DataFrame) -> DataFrame:
+    """Data lines of the given CSV files as a wide table of raw texts.
+
+    ``files`` has a ``path`` column. Each requested column takes the value at
+    the first header position holding its name (null when absent or empty);
+    ``path`` and ``line_no`` are kept.
+    """
+    headers = zone.headers.join(files.select("path"), "path", "left_semi").select("path", "header")
+    lines = zone.data_lines(files.select("path")).join(checked_broadcast(materialize(headers)), "path")
+
+    def cell(name):
+        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        return F.get(F.col("fields"), pos - 1)
+
+    return lines.select("path", "line_no", "header", *[cell(c).alias(c) for c in columns])

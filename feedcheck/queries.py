@@ -382,3 +382,104 @@ def validate_shipment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return validate_table(t.shipments.drop("source_file"), t.data_dictionary, SHIPMENT_FEED, gate=False)
+
+
+# -- transformations --------------------------------------------------------------------
+
+ORDER_FEED = "EMEA_TMS_FREIGHT_ORDERS"
+CARRIER_FEED = "AMER_ERP_CARRIER_MASTER"
+
+
+def _config(t: Tables, output_table: str) -> dict:
+    from feedcheck.operators.transform import clean_configs
+
+    rows = clean_configs(t.transform_configs).where(F.col("output_table") == output_table).collect()
+    if not rows:
+        raise KeyError(f"no transformation config for output table {output_table!r}")
+    return rows[0].asDict()
+
+
+def _mappings(t: Tables, transformation: str) -> list[dict]:
+    from feedcheck.operators.transform import clean_mappings
+
+    return [r.asDict() for r in
+            clean_mappings(t.transform_mappings).where(F.col("transformation") == transformation).collect()]
+
+
+def load_transform_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transformation configs joined to their column mappings, cleaned."""
+    from feedcheck.operators.transform import load_plan
+
+    t = Tables(spark, tables_dir)
+    return load_plan(t.transform_configs, t.transform_mappings)
+
+
+def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expression columns of transformation ship_clean on every shipment row."""
+    from feedcheck.operators.transform import derive_columns as derive
+
+    t = Tables(spark, tables_dir)
+    exprs = [m for m in _mappings(t, "ship_clean") if m["command"] == "EXPR"]
+    out = derive(t.shipments, exprs)
+    return out.select("shipment_id", "extracted_at", *[m["output_column"] for m in sorted(
+        exprs, key=lambda m: (m["mapping_order"], m["output_column"]))])
+
+
+def reformat_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ship dates of the EMEA order feed rewritten as dd/MM/yyyy (null when they do not fit)."""
+    from feedcheck.operators.landing import feed_rows
+    from feedcheck.operators.transform import derive_columns as derive
+
+    t = Tables(spark, tables_dir)
+    mapping = [m for m in _mappings(t, "order_clean") if m["command"] == "REFORMAT"]
+    zone = landing_zone(spark, tables_dir)
+    files = zone.csv_files.where(F.col("feed") == ORDER_FEED)
+    source_col = mapping[0]["dependent_column"]
+    rows = feed_rows(zone, [source_col], files).where(F.array_contains("header", source_col))
+    out = derive(rows.drop("header"), [dict(m, mapping_order=1) for m in mapping])
+    return out.select("path", "line_no", source_col, *[m["output_column"] for m in mapping])
+
+
+def add_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment rows with the configured null columns added."""
+    from feedcheck.operators.transform import add_null_columns as add, split_list
+
+    t = Tables(spark, tables_dir)
+    names = split_list(_config(t, "shipment_clean")["null_columns"])
+    return add(t.shipments, names).select("shipment_id", "extracted_at", *names)
+
+
+def dedupe_primary_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One shipment row per configured primary key value."""
+    from feedcheck.operators.transform import dedupe_on, split_list
+
+    t = Tables(spark, tables_dir)
+    keys = split_list(_config(t, "shipment_clean")["primary_columns"])
+    return dedupe_on(t.shipments, keys).select(*keys, "extracted_at", "status", "carrier_code")
+
+
+def project_output_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured output columns of the carrier master feed's data lines, in order."""
+    from feedcheck.operators.landing import feed_rows
+    from feedcheck.operators.transform import split_list
+
+    t = Tables(spark, tables_dir)
+    columns = split_list(_config(t, "carrier_dim")["output_columns"])
+    zone = landing_zone(spark, tables_dir)
+    files = zone.csv_files.where(F.col("feed") == CARRIER_FEED)
+    rows = feed_rows(zone, columns, files)
+    holds_all = F.lit(True)
+    for c in columns:
+        holds_all = holds_all & F.array_contains("header", c)
+    return rows.where(holds_all).select("path", "line_no", *columns)
+
+
+def run_feed_transformations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the shipment feed's output tables in order and return shipment_clean."""
+    from feedcheck.plans.transform_jobs import run_feed
+    from feedcheck.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    outputs = run_feed(spark, t.transform_configs, t.transform_mappings, SHIPMENT_FEED,
+                       {"shipments": t.shipments}, new_work_dir(spark, "transformations"))
+    return outputs["shipment_clean"]
