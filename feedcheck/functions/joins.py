@@ -17,7 +17,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     (metadata tables, per-file summaries). Beyond the bound the join stays a
     shuffle join, where adaptive execution splits skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
+    n = getattr(df, "_feedcheck_rows", None)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        df._feedcheck_rows = n
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -208,3 +208,14 @@ def parse_with_date_format(value: Column, pattern: str) -> Column:
         pieces[3], F.lit(":"), pieces[4], F.lit(":"), pieces[5],
     )
     return F.when(matches_date_format(value, pattern), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def timestamp_of_text(value: Column) -> Column:
+    """The moment a ``yyyy-MM-dd[( |T)HH:mm:ss[.f]]`` text names, else null."""
+    day = F.regexp_extract(value, DATE_PATTERN, 1)
+    rest = F.regexp_extract(value, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]?(.*)$", 1)
+    stamp = F.try_to_timestamp(
+        F.concat(day, F.lit(" "), F.when(rest == "", F.lit("00:00:00")).otherwise(rest)),
+        F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"),
+    )
+    return F.when(is_date_text(value), F.coalesce(stamp, date_of_text(value).cast("timestamp")))

@@ -242,45 +242,59 @@ def _parse_day(text: str | None):
         return None
 
 
-def typed_rule_expressions(schema: T.StructType, rule: dict) -> dict[str, Column]:
-    """``count_if`` expressions of one dictionary rule over a typed column."""
+def typed_row_flags(schema: T.StructType, rule: dict) -> dict[str, Column]:
+    """Per-row violation flags of one dictionary rule over a typed column.
+
+    Keys are ``allowed, min, max, length, denied, not_null, format``; rules
+    that are off or do not apply to the column's family are left out.
+    """
     name = rule["column_name"]
     field = schema[name]
     c = F.col(f"`{name}`")
     family = type_family(field.dataType)
     dt = rule["data_type"]
     text = c if family == "text" else c.cast("string")
-    zero = F.lit(0).cast("bigint")
-    out = {"non_null": F.count(c), "numbers": zero, "dates": zero}
-    out["v_type"] = F.count(c) if (dt is not None and dt != family) else zero
-    allowed, denied = rule["allowed_values"], rule["denied_values"]
-    out["v_allowed"] = F.count_if(c.isNotNull() & ~text.isin(*allowed)) if allowed is not None else zero
-    out["v_denied"] = F.count_if(c.isNotNull() & text.isin(*denied)) if denied is not None else zero
-    out["v_length"] = (
-        F.count_if(F.char_length(c) > F.lit(rule["max_length"]))
-        if rule["max_length"] is not None and family == "text" else zero
-    )
-    out["v_null"] = F.count_if(c.isNull())
+    flags: dict[str, Column] = {}
+    if rule["allowed_values"] is not None:
+        flags["allowed"] = c.isNotNull() & ~text.isin(*rule["allowed_values"])
+    if rule["denied_values"] is not None:
+        flags["denied"] = c.isNotNull() & text.isin(*rule["denied_values"])
+    if rule["max_length"] is not None and family == "text":
+        flags["length"] = F.char_length(c) > F.lit(rule["max_length"])
+    if not rule["nullable"]:
+        flags["not_null"] = c.isNull()
     for kind, bound_text in (("min", rule["min_value"]), ("max", rule["max_value"])):
-        expr = zero
         if dt == "number" and family == "number":
             bound = _parse_number(bound_text)
             if bound is not None:
                 beyond = (c < F.lit(bound)) if kind == "min" else (c > F.lit(bound))
                 if _is_floating(field.dataType):
                     beyond = beyond | F.isnan(c)
-                expr = F.count_if(beyond)
+                flags[kind] = beyond
         elif dt == "date" and family == "date":
             bound = _parse_day(bound_text)
             if bound is not None:
                 day = F.to_date(c)
-                expr = F.count_if((day < F.lit(bound)) if kind == "min" else (day > F.lit(bound)))
-        out[f"v_{kind}"] = expr
+                flags[kind] = (day < F.lit(bound)) if kind == "min" else (day > F.lit(bound))
     fmt = rule["data_format"]
     if fmt is not None and family == "text":
-        out["v_format"] = F.count_if(c.isNotNull() & ~matches_format(c, None if dt == "text" else dt, fmt))
-    else:
-        out["v_format"] = zero
+        flags["format"] = c.isNotNull() & ~matches_format(c, None if dt == "text" else dt, fmt)
+    return {k: F.coalesce(v, F.lit(False)) for k, v in flags.items()}
+
+
+def typed_rule_expressions(schema: T.StructType, rule: dict) -> dict[str, Column]:
+    """``count`` / ``count_if`` aggregates of one dictionary rule over a typed column."""
+    name = rule["column_name"]
+    c = F.col(f"`{name}`")
+    family = type_family(schema[name].dataType)
+    dt = rule["data_type"]
+    zero = F.lit(0).cast("bigint")
+    flags = typed_row_flags(schema, rule)
+    out = {"non_null": F.count(c), "numbers": zero, "dates": zero}
+    out["v_type"] = F.count(c) if (dt is not None and dt != family) else zero
+    for key in ("allowed", "denied", "length", "min", "max", "format"):
+        out[f"v_{key}"] = F.count_if(flags[key]) if key in flags else zero
+    out["v_null"] = F.count_if(c.isNull())
     return out
 
 
@@ -416,3 +430,14 @@ def findings(stats: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def row_rule_flags(schema: T.StructType, feed_rules: list[dict]) -> list[tuple[str, str, Column]]:
+    """``(column_name, rule, violated)`` for every row rule that is on for a column of ``schema``."""
+    present = set(schema.names)
+    out = []
+    for rule in feed_rules:
+        if rule["column_name"] in present:
+            for name, flag in typed_row_flags(schema, rule).items():
+                out.append((rule["column_name"], name, flag))
+    return out

@@ -483,3 +483,102 @@ def run_feed_transformations(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = run_feed(spark, t.transform_configs, t.transform_mappings, SHIPMENT_FEED,
                        {"shipments": t.shipments}, new_work_dir(spark, "transformations"))
     return outputs["shipment_clean"]
+
+
+# -- validation runs --------------------------------------------------------------------
+
+def _validation_run(spark: SparkSession, tables_dir: str) -> tuple[LandingZone, dict[str, DataFrame], str]:
+    from feedcheck.plans.landing_jobs import validate_zone
+    from feedcheck.session import new_work_dir
+
+    zone = landing_zone(spark, tables_dir)
+    root = new_work_dir(spark, "validation")
+    return zone, validate_zone(zone, root), root
+
+
+def validate_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of every listed file (first failing code, or 0), written with its findings."""
+    _, written, _ = _validation_run(spark, tables_dir)
+    return written["verdicts"].select("path", "feed", "code", "column_name", "message")
+
+
+def landing_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every evaluated rule per eligible file and column with its violation count, as written."""
+    _, written, _ = _validation_run(spark, tables_dir)
+    return written["findings"]
+
+
+def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per feed and status code after validating the landing zone."""
+    zone = landing_zone(spark, tables_dir)
+    return validation.verdict_summary(validation.verdicts(zone), zone.files)
+
+
+def load_accepted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded per accepted file into its feed's typed table."""
+    from feedcheck.plans.landing_jobs import load_accepted
+
+    zone, written, root = _validation_run(spark, tables_dir)
+    ledger = load_accepted(zone, written["verdicts"], root)
+    return ledger.select("path", "feed", "file_format", "rows_loaded")
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of eligible CSV files that break row rules, with the codes they break."""
+    from feedcheck.plans.landing_jobs import quarantine
+    from feedcheck.session import new_work_dir
+
+    return quarantine(landing_zone(spark, tables_dir), new_work_dir(spark, "quarantine"))
+
+
+def run_order_transformations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned EMEA order table built from accepted order files through its config."""
+    from feedcheck.operators.landing import feed_rows
+    from feedcheck.plans.transform_jobs import run_feed
+    from feedcheck.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    zone = landing_zone(spark, tables_dir)
+    from feedcheck.sources.sinks import materialize
+
+    accepted = validation.verdicts(zone).where((F.col("code") == 0) & (F.col("feed") == ORDER_FEED))
+    accepted = materialize(accepted.join(zone.csv_files.select("path"), "path", "left_semi"))
+    columns = [r["column_name"] for r in zone.rules.where(F.col("feed") == ORDER_FEED).orderBy("ordinal").collect()]
+    rows = feed_rows(zone, columns, accepted).drop("header", "path", "line_no")
+    outputs = run_feed(spark, t.transform_configs, t.transform_mappings, ORDER_FEED, {ORDER_FEED: rows},
+                       new_work_dir(spark, "transformations"))
+    return outputs["order_clean"]
+
+
+# -- profiling --------------------------------------------------------------------------
+
+def suggest_dictionary_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft dictionary rules per feed column from the CSV files that passed validation."""
+    from feedcheck.operators.profiling import suggest_rules
+
+    from feedcheck.sources.sinks import materialize
+
+    zone = landing_zone(spark, tables_dir)
+    accepted = materialize(validation.verdicts(zone).where("code = 0").select("path"))
+    return suggest_rules(zone, accepted)
+
+
+def detect_anomalous_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkable CSV files whose row count, null rate or violation rate is far from their feed's norm."""
+    from feedcheck.operators.profiling import anomalous_files
+
+    from feedcheck.sources.sinks import materialize
+
+    zone = landing_zone(spark, tables_dir)
+    stats = materialize(rules.rule_stats(zone))
+    return anomalous_files(zone, materialize(validation.verdicts(zone, stats)), stats)
+
+
+def upsert_shipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every shipment after upserting each extract file in order."""
+    from feedcheck.plans.shipment_jobs import upsert_latest
+    from feedcheck.session import new_work_dir
+
+    shipments = Tables(spark, tables_dir).shipments
+    rows = shipments.select("shipment_id", "source_file", *LATEST_COLUMNS)
+    return upsert_latest(spark, rows, new_work_dir(spark, "shipment_state"), columns=LATEST_COLUMNS)

@@ -21,8 +21,16 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage (a lost executor recomputes nothing upstream) and makes
     row counts for broadcast decisions cheap.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first so the count and the checkpoint write compute the rows once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.count()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    out._feedcheck_rows = rows
+    return out
 
 
 def _fs(spark: SparkSession, path: str):
