@@ -129,19 +129,25 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values per column, in one pass.
 
-    With ``rsd=0.01`` the standard error is 1%, well inside a 5% tolerance;
-    small cardinalities are counted almost exactly. NaN is one value.
+    Cells are unpivoted to ``(column_name, value)`` and one sketch is kept per
+    column, so each task holds one small register array per column. With
+    ``rsd=0.01`` the standard error is 1%, well inside a 5% tolerance; small
+    cardinalities are counted almost exactly. Values are compared by their
+    text; for floating columns NaN is one value and -0.0 equals 0.0.
     """
     schema = dict(df.dtypes)
-    aggs = []
-    for i, c in enumerate(columns):
+    cells = []
+    for c in columns:
         v = F.col(f"`{c}`")
         if schema[c] in ("double", "float"):
-            v = F.when(F.isnan(v), F.lit(float("nan"))).otherwise(v)
-        aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    idx = {c: i for i, c in enumerate(columns)}
-    return wide.select(_stack(columns, lambda c: [F.col(f"d{idx[c]}").cast("bigint").alias("distinct_estimate")]))
+            v = F.when(F.isnan(v), F.lit("NaN")).when(v == 0, F.lit("0")).otherwise(v.cast("string"))
+        else:
+            v = v.cast("string")
+        cells.append(F.struct(F.lit(c).alias("column_name"), v.alias("value")))
+    unpivoted = df.select(F.inline(F.array(*cells)))
+    return unpivoted.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate")
+    )
 
 
 def quantiles_by_group(df: DataFrame, group: str, value: str, quantiles=(0.5, 0.9, 0.99),
