@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, within: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count runs a job, so use this on small or already materialised sides
     (metadata tables, per-file summaries). Beyond the bound the join stays a
     shuffle join, where adaptive execution splits skewed partitions.
+
+    ``within`` names a DataFrame that ``df`` filters or projects (never adds
+    rows to); its recorded row count then bounds ``df`` without a new job.
     """
     n = getattr(df, "_feedcheck_rows", None)
+    if n is None and within is not None:
+        n = getattr(within, "_feedcheck_rows", None)
     if n is None:
         n = df.limit(max_rows + 1).count()
         df._feedcheck_rows = n

@@ -59,7 +59,12 @@ class LandingZone:
         return materialize(routing.checkable_files(self.routes, self.dictionary, self.settings))
 
     def resolved(self) -> DataFrame:
-        return routing.resolve_dictionary(self.checkable, self.dictionary)
+        return routing.resolve_dictionary(self.checkable, self.dictionary, self.rules)
+
+    @cached_property
+    def checkable_csv(self) -> DataFrame:
+        """``(path, feed)`` of checkable CSV files."""
+        return materialize(self.checkable.where("file_format = 'csv'").select("path", "feed"))
 
     @property
     def typed_columns(self) -> list[str]:
@@ -74,7 +79,7 @@ class LandingZone:
     def headers(self) -> DataFrame:
         """``(path, feed, header)`` of routable CSV files that have a line 1."""
         first = self.lines.where(F.col("line_no") == 1).select("path", parse_csv_header(F.col("line")).alias("header"))
-        return materialize(first.join(checked_broadcast(self.csv_files), "path"))
+        return materialize(first.join(checked_broadcast(self.csv_files, within=self.routes), "path"))
 
     @cached_property
     def header_cells(self) -> DataFrame:
@@ -88,7 +93,7 @@ class LandingZone:
         """``(path, feed, ordinal, column_name)`` of checkable files: non-blank CSV header
         cells, or the typed-row columns in table order for Parquet files."""
         csv = self.header_cells.where(~is_blank(F.col("column_name"))).join(
-            self.checkable.where("file_format = 'csv'").select("path"), "path", "left_semi"
+            checked_broadcast(self.checkable_csv.select("path"), within=self.checkable_csv), "path", "left_semi"
         )
         layout = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"))
                            for i, c in enumerate(self.typed_columns, start=1)])
@@ -110,7 +115,7 @@ class LandingZone:
         lines = self.lines.where(F.col("line_no") > 1).select("path", "line_no", clean.alias("line"))
         lines = lines.where(F.col("line") != "")
         keep = self.csv_files.select("path") if paths is None else paths.select("path")
-        lines = lines.join(checked_broadcast(keep), "path", "left_semi")
+        lines = lines.join(checked_broadcast(keep, within=self.routes), "path", "left_semi")
         return lines.select(
             "path", "line_no", "line",
             parse_csv_line(F.col("line")).alias("fields"),
@@ -127,7 +132,7 @@ class LandingZone:
         )
         return (
             self.data_lines()
-            .join(checked_broadcast(self.headers.select("path", "header")), "path")
+            .join(checked_broadcast(self.headers.select("path", "header"), within=self.headers), "path")
             .select("path", "line_no", F.inline(cells))
         )
 
@@ -156,14 +161,15 @@ def check_duplicate_columns(zone: LandingZone) -> DataFrame:
 def check_extra_columns(zone: LandingZone) -> DataFrame:
     """File columns absent from the feed's dictionary (1002)."""
     names = zone.rules.select("feed", "column_name")
-    return zone.file_columns.join(checked_broadcast(names), ["feed", "column_name"], "left_anti").select(
+    return zone.file_columns.join(checked_broadcast(names, within=zone.rules), ["feed", "column_name"], "left_anti").select(
         "path", "column_name", "ordinal", F.lit(routing.CODE_EXTRA_COLUMN).alias("code")
     )
 
 
 def check_missing_columns(zone: LandingZone) -> DataFrame:
     """Dictionary columns the file does not have (1003)."""
-    expected = zone.checkable.join(checked_broadcast(zone.rules.select("feed", "column_name", "ordinal")), "feed")
+    expected = zone.checkable.join(
+        checked_broadcast(zone.rules.select("feed", "column_name", "ordinal"), within=zone.rules), "feed")
     present = zone.file_columns.select("path", "column_name").distinct()
     return expected.join(present, ["path", "column_name"], "left_anti").select(
         "path", "column_name", "ordinal", F.lit(routing.CODE_MISSING_COLUMN).alias("code")
@@ -194,7 +200,7 @@ def ragged_rows(zone: LandingZone) -> DataFrame:
     widths = zone.headers.select("path", F.size("header").alias("expected"))
     return (
         zone.data_lines()
-        .join(checked_broadcast(widths), "path")
+        .join(checked_broadcast(widths, within=zone.headers), "path")
         .where(F.col("field_count") != F.col("expected"))
         .select("path", "line_no", F.col("field_count").alias("fields"), "expected")
     )
@@ -257,7 +263,7 @@ def duplicate_deliveries(files: DataFrame) -> DataFrame:
 
 def profile_landing_columns(zone: LandingZone) -> DataFrame:
     """Filled, null and distinct counts and value lengths per feed and CSV column."""
-    rows = zone.parsed_rows().join(checked_broadcast(zone.csv_files), "path")
+    rows = zone.parsed_rows().join(checked_broadcast(zone.csv_files, within=zone.routes), "path")
     per_value = rows.groupBy("feed", "column_name", "value").agg(F.count("*").alias("n"))
     return per_value.groupBy("feed", "column_name").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("value_count"),
@@ -276,7 +282,7 @@ def feed_rows(zone: LandingZone, columns: list[str], files: DataFrame) -> DataFr
     ``path`` and ``line_no`` are kept.
     """
     headers = zone.headers.join(files.select("path"), "path", "left_semi").select("path", "header")
-    lines = zone.data_lines(files.select("path")).join(checked_broadcast(materialize(headers)), "path")
+    lines = zone.data_lines(files.select("path")).join(checked_broadcast(headers, within=zone.headers), "path")
 
     def cell(name):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")

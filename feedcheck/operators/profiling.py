@@ -59,25 +59,22 @@ def suggest_rules(zone: LandingZone, accepted: DataFrame) -> DataFrame:
 
 
 def file_metrics(zone: LandingZone, stats: DataFrame) -> DataFrame:
-    """Per checkable CSV file: data rows, null rate and rule-violation rate."""
-    line_counts = (
-        zone.data_lines(zone.checkable.where("file_format = 'csv'").select("path"))
-        .groupBy("path").agg(F.count("*").alias("rows"))
-    )
+    """Per checkable CSV file: log of its data rows, null rate and rule-violation rate."""
     csv_stats = stats.where(F.col("file_format") == "csv")
     value_violations = (F.col("v_allowed") + F.col("v_min") + F.col("v_max") + F.col("v_length")
                         + F.col("v_denied") + F.col("v_format") + F.col("v_type"))
-    per_file = csv_stats.groupBy("path", "feed").agg(
+    per_file = csv_stats.where(F.col("column_name").isNotNull()).groupBy("path", "feed").agg(
         F.sum("non_null").alias("filled"), F.sum("v_null").alias("nulls"), F.sum(value_violations).alias("violations"),
     )
-    m = per_file.join(line_counts, "path", "left").fillna(0, subset=["rows"])
+    rows = csv_stats.where(F.col("column_name").isNull()).select("path", "feed", "data_rows")
+    m = rows.join(per_file, ["path", "feed"], "left").fillna(0, subset=["filled", "nulls", "violations"])
     cells = F.col("filled") + F.col("nulls")
     return m.select(
         "path", "feed",
-        F.log1p(F.col("rows").cast("double")).alias("log_rows"),
+        F.log1p(F.col("data_rows").cast("double")).alias("log_rows"),
         F.when(cells > 0, F.col("nulls") / cells).alias("null_rate"),
         F.when(F.col("filled") > 0, F.col("violations") / F.col("filled")).alias("violation_rate"),
-        "rows",
+        F.col("data_rows").alias("rows"),
     )
 
 

@@ -125,9 +125,12 @@ def checkable_files(routes: DataFrame, dictionary: DataFrame, settings: DataFram
     )
 
 
-def resolve_dictionary(checkable: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per checkable file and normalised dictionary row of its feed."""
-    rules = checked_broadcast(normalize_dictionary(dictionary))
+def resolve_dictionary(checkable: DataFrame, dictionary: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
+    """One row per checkable file and normalised dictionary row of its feed.
+
+    ``normalized`` may pass the already normalised dictionary.
+    """
+    rules = checked_broadcast(normalize_dictionary(dictionary) if normalized is None else normalized)
     return checkable.join(rules, "feed").select(
         "path", "feed", "column_name", "ordinal", "data_type", "data_format", "nullable",
         "is_unique", "allowed_values", "denied_values", "min_value", "max_value", "max_length",
@@ -161,15 +164,6 @@ def dictionary_coverage(routes: DataFrame, dictionary: DataFrame, settings: Data
     )
 
 
-def bound_value(bound: str, data_type: str):
-    """Column expression reading a bound column in its family (double or date), else null."""
-    col = F.col(bound)
-    return (
-        F.when((F.col(data_type) == "number") & col.rlike(NUMBER_PATTERN), col.try_cast("double"))
-        .when(F.col(data_type) == "date", F.unix_date(iso_day_of_text(col)).cast("double"))
-    )
-
-
 def lint_dictionary(dictionary: DataFrame) -> DataFrame:
     """Dictionary rules that are malformed or contradict each other.
 

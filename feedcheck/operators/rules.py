@@ -115,16 +115,22 @@ def csv_rule_cells(zone, files: DataFrame | None = None, only_unique: bool = Fal
     """``(path, column_name, value, <rule fields>)`` for every data line and ruled column.
 
     ``files`` optionally restricts the checkable CSV files (one ``path`` column);
-    ``only_unique`` keeps only the columns declared unique.
+    ``only_unique`` keeps only the columns declared unique. Otherwise every
+    data line also yields one marker cell with a null ``column_name``, so the
+    same aggregation counts each file's data lines.
     """
-    checkable = zone.checkable.where("file_format = 'csv'")
+    checkable = zone.checkable_csv
     if files is not None:
         checkable = checkable.join(files.select("path"), "path", "left_semi")
-    resolved = routing.resolve_dictionary(checkable, zone.dictionary)
+    resolved = routing.resolve_dictionary(checkable, zone.dictionary, zone.rules)
     ruled = resolved.join(zone.first_positions, ["path", "column_name"])
-    per_file = ruled.groupBy("path").agg(
+    rule_lists = ruled.groupBy("path").agg(
         F.collect_list(F.struct("column_name", "position", *RULE_FIELDS)).alias("rules")
     )
+    list_type = rule_lists.schema["rules"].dataType
+    per_file = checkable.select("path").join(rule_lists, "path", "left").select(
+        "path", F.coalesce("rules", F.array().cast(list_type)).alias("rules")
+    )
     per_file = checked_broadcast(materialize_small(per_file))
     rules = F.filter("rules", lambda r: r["is_unique"]) if only_unique else F.col("rules")
     cells = F.transform(
@@ -135,7 +141,15 @@ def csv_rule_cells(zone, files: DataFrame | None = None, only_unique: bool = Fal
             *[r[f].alias(f) for f in RULE_FIELDS],
         ),
     )
-    lines = zone.data_lines(checkable.select("path"))
+    if not only_unique:
+        element = list_type.elementType
+        marker = F.struct(
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit(None).cast("string").alias("value"),
+            *[F.lit(None).cast(element[f].dataType).alias(f) for f in RULE_FIELDS],
+        )
+        cells = F.concat(cells, F.array(marker))
+    lines = zone.data_lines(per_file.select("path"))
     return lines.join(per_file, "path").select("path", "line_no", F.inline(cells))
 
 
@@ -173,16 +187,18 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
     value = F.col("value")
     flags = csv_violation_flags(value, pairs)
     counts = cells.groupBy("path", "column_name").agg(
+        F.count("*").alias("cells"),
         F.count(value).alias("non_null"),
         F.count_if(is_number_text(value)).alias("numbers"),
         F.count_if(is_date_text(value)).alias("dates"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
     unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))
-    checkable = zone.checkable.where("file_format = 'csv'")
+    checkable = zone.checkable_csv
     if files is not None:
         checkable = checkable.join(files.select("path"), "path", "left_semi")
-    base = routing.resolve_dictionary(checkable, zone.dictionary).join(zone.first_positions, ["path", "column_name"])
+    base = routing.resolve_dictionary(checkable, zone.dictionary, zone.rules).join(
+        zone.first_positions, ["path", "column_name"])
     stats = base.join(counts, ["path", "column_name"], "left").join(unique, ["path", "column_name"], "left")
     stats = stats.fillna(0, subset=list(COUNT_FIELDS) + ["v_unique"])
     found = (
@@ -191,7 +207,12 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
         .when(F.col("dates") == F.col("non_null"), F.lit("date"))
         .otherwise(F.lit("text"))
     )
-    return stats.withColumn("found", found).withColumn("file_format", F.lit("csv"))
+    stats = stats.withColumn("found", found).withColumn("file_format", F.lit("csv"))
+    lines = counts.where(F.col("column_name").isNull()).select("path", F.col("cells").alias("data_rows"))
+    file_rows = checkable.join(lines, "path", "left").select(
+        "path", "feed", F.lit("csv").alias("file_format"), F.coalesce("data_rows", F.lit(0)).alias("data_rows")
+    )
+    return stats.unionByName(file_rows, allowMissingColumns=True)
 
 
 def csv_unique_violations(cells: DataFrame) -> DataFrame:
@@ -319,7 +340,8 @@ def typed_rule_stats(typed_rows: DataFrame, rules: list[dict], group_cols: list[
     if not rules:
         return None
     grouped = typed_rows.groupBy(*group_cols) if group_cols else typed_rows.groupBy()
-    stats = grouped.agg(*aggs).select(*group_cols, F.inline(F.array(*layout)))
+    aggs.append(F.count("*").alias("group_rows"))
+    stats = grouped.agg(*aggs).select(*group_cols, "group_rows", F.inline(F.array(*layout)))
     unique_parts = []
     for rule in rules:
         if rule["is_unique"]:
@@ -347,13 +369,14 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
         rules = [r.asDict() for r in zone.rules.where(F.col("feed") == feed).collect() if r["column_name"] in present]
         if not rules:
             continue
-        files = checked_broadcast(parquet.where(F.col("feed") == feed).select(F.col("path").alias(zone.source_column)))
+        files = checked_broadcast(
+            parquet.where(F.col("feed") == feed).select(F.col("path").alias(zone.source_column)), within=zone.checkable)
         rows = zone.typed_rows.join(files, zone.source_column, "left_semi")
         stats = typed_rule_stats(rows, rules, [zone.source_column]).withColumnRenamed(zone.source_column, "path")
         # Files with no rows still get their rules, with zero violations.
         base = (
             parquet.where(F.col("feed") == feed)
-            .join(checked_broadcast(zone.rules.where(F.col("feed") == feed)), "feed")
+            .join(checked_broadcast(zone.rules.where(F.col("feed") == feed), within=zone.rules), "feed")
             .where(F.col("column_name").isin(*present))
             .join(zone.first_positions, ["path", "column_name"])
         )
@@ -364,7 +387,13 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
         families = {c: type_family(zone.typed_rows.schema[c].dataType) for c in present}
         family_map = F.create_map(*[F.lit(x) for kv in families.items() for x in kv])
         full = full.withColumn("found", F.element_at(family_map, F.col("column_name")))
-        parts.append(full.withColumn("file_format", F.lit("parquet")))
+        full = full.withColumn("file_format", F.lit("parquet")).drop("group_rows")
+        row_counts = stats.groupBy("path").agg(F.max("group_rows").alias("data_rows"))
+        file_rows = parquet.where(F.col("feed") == feed).join(row_counts, "path", "left").select(
+            "path", "feed", F.lit("parquet").alias("file_format"),
+            F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
+        )
+        parts.append(full.unionByName(file_rows, allowMissingColumns=True))
     if not parts:
         return None
     out = parts[0]
@@ -374,11 +403,16 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
 
 
 def rule_stats(zone) -> DataFrame:
-    """Rule statistics of every checkable file, CSV and Parquet."""
+    """Rule statistics of every checkable file, CSV and Parquet.
+
+    Besides one row per file and ruled column, every checkable file has one
+    *file row* (null ``column_name``, all rules null) whose ``data_rows``
+    counts its data lines or typed rows; rule filters never select it.
+    """
     csv = csv_rule_stats(zone)
     typed = typed_rule_stats_for_files(zone)
     columns = ["path", "feed", "file_format", "column_name", "ordinal", "position", *RULE_FIELDS,
-               *COUNT_FIELDS, "v_unique", "found"]
+               *COUNT_FIELDS, "v_unique", "found", "data_rows"]
     csv = csv.select(*[F.col(c) for c in columns])
     if typed is None:
         return csv

@@ -54,10 +54,16 @@ def header_problem_files(zone) -> DataFrame:
     )
 
 
-def eligible_files(zone) -> DataFrame:
+def empty_files(stats: DataFrame) -> DataFrame:
+    """``(path, feed)`` of checkable files without data rows, from the file rows of rule statistics."""
+    return stats.where(F.col("column_name").isNull() & (F.col("data_rows") == 0)).select("path", "feed")
+
+
+def eligible_files(zone, stats: DataFrame | None = None) -> DataFrame:
     """Checkable, non-empty files whose header has no problem."""
+    empty = landing.check_empty_files(zone) if stats is None else empty_files(stats)
     return (
-        zone.checkable.join(landing.check_empty_files(zone).select("path"), "path", "left_anti")
+        zone.checkable.join(empty.select("path"), "path", "left_anti")
         .join(header_problem_files(zone), "path", "left_anti")
     )
 
@@ -65,7 +71,7 @@ def eligible_files(zone) -> DataFrame:
 def landing_findings(zone, stats: DataFrame | None = None) -> DataFrame:
     """All rule findings of eligible files: ``(path, column_name, rule, violations, code)``."""
     stats = rules.rule_stats(zone) if stats is None else stats
-    return rules.findings(stats).join(eligible_files(zone).select("path"), "path", "left_semi")
+    return rules.findings(stats).join(eligible_files(zone, stats).select("path"), "path", "left_semi")
 
 
 def _candidate(df: DataFrame, code, sort_key, column) -> DataFrame:
@@ -80,7 +86,9 @@ def _candidate(df: DataFrame, code, sort_key, column) -> DataFrame:
 
 def verdicts(zone, stats: DataFrame | None = None) -> DataFrame:
     """``(path, feed, code, column_name, message)`` for every listed file."""
-    stats = rules.rule_stats(zone) if stats is None else stats
+    from feedcheck.sources.sinks import materialize
+
+    stats = materialize(rules.rule_stats(zone)) if stats is None else stats
     routes = zone.routes
     unreadable = routes.where("code = 0").where(~F.col("file_format").isin(*routing.CHECKABLE_FORMATS))
     value_findings = landing_findings(zone, stats).where("violations > 0 AND rule <> 'type'")
@@ -89,7 +97,7 @@ def verdicts(zone, stats: DataFrame | None = None) -> DataFrame:
         _candidate(routing.check_file_format(routes, zone.settings), routing.CODE_WRONG_FORMAT, None, None),
         _candidate(unreadable, routing.CODE_WRONG_FORMAT, None, None),
         _candidate(routing.check_dictionary_defined(routes, zone.dictionary), routing.CODE_NO_DICTIONARY, None, None),
-        _candidate(landing.check_empty_files(zone), routing.CODE_EMPTY_FILE, None, None),
+        _candidate(empty_files(stats), routing.CODE_EMPTY_FILE, None, None),
         _candidate(landing.check_blank_columns(zone), routing.CODE_BLANK_COLUMN, None, None),
         _candidate(landing.check_duplicate_columns(zone), routing.CODE_DUPLICATE_COLUMN, "first_ordinal", "column_name"),
         _candidate(landing.check_extra_columns(zone), routing.CODE_EXTRA_COLUMN, "ordinal", "column_name"),

@@ -8,29 +8,30 @@ write leaves the previous version current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedcheck.session import checkpoint_root
 
+
 _VERSION_PREFIX = "v"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small, reused intermediate to the shared checkpoint folder.
+    """Write a small, reused intermediate (one row per file or rule) and read it back.
 
-    This cuts lineage (a lost executor recomputes nothing upstream) and makes
-    row counts for broadcast decisions cheap.
+    The table goes to a fresh folder below the shared ``spark.checkpoint.dir``,
+    so it is computed once, survives lost executors, cuts lineage (plans that
+    use it start from a plain file scan) and has a cheap, recorded row count
+    for broadcast decisions.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_root(df.sparkSession)
-    # Cache first so the count and the checkpoint write compute the rows once.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    out._feedcheck_rows = rows
-    return out
+    spark = df.sparkSession
+    target = f"{checkpoint_root(spark)}/feedcheck/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    written = spark.read.parquet(target)
+    written._feedcheck_rows = written.count()
+    return written
 
 
 def _fs(spark: SparkSession, path: str):

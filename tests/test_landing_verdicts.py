@@ -60,8 +60,7 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def zone(spark):
+def build_zone(spark):
     files, lines = [], []
     for i, (suffix, header, data, _) in enumerate(CASES.values()):
         path = f"{ROOT}/{suffix}"
@@ -77,6 +76,11 @@ def zone(spark):
                        spark.createDataFrame(SETTINGS, "setting_key string, setting_value string"))
 
 
+@pytest.fixture(scope="module")
+def zone(spark):
+    return build_zone(spark)
+
+
 def test_every_case_gets_its_code(zone):
     got = {r["path"]: r["code"] for r in validation.verdicts(zone).collect()}
     for name, (suffix, _, _, code) in CASES.items():
