@@ -35,3 +35,17 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
     if repeated:
         sample = ", ".join(str(tuple(r[k] for k in keys)) for r in repeated)
         raise ValueError(f"{what}: key repeated, rejected ({sample})")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it arrives in fewer partitions.
+
+    A small input file is read as one split, which would put CPU-heavy
+    per-row work (text parsing, rule evaluation) on a single core. Large
+    inputs already have at least as many splits as cores and pass unchanged,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.functions.joins import checked_broadcast
+from feedcheck.functions.joins import checked_broadcast, spread_small
 from feedcheck.functions.text import is_blank, parse_csv_header, parse_csv_line, split_csv_raw, strip_cr
 from feedcheck.operators import routing
 from feedcheck.sources.sinks import materialize
@@ -61,6 +61,13 @@ class LandingZone:
     def resolved(self) -> DataFrame:
         return routing.resolve_dictionary(self.checkable, self.dictionary, self.rules)
 
+    @cached_property
+    def rule_lists(self) -> DataFrame:
+        """``(path, rules)``: each checkable CSV file with the rules of the columns it has."""
+        from feedcheck.operators.rules import rule_lists
+
+        return rule_lists(self, None)
+
     @cached_property
     def checkable_csv(self) -> DataFrame:
         """``(path, feed)`` of checkable CSV files."""
@@ -115,7 +122,7 @@ class LandingZone:
         lines = self.lines.where(F.col("line_no") > 1).select("path", "line_no", clean.alias("line"))
         lines = lines.where(F.col("line") != "")
         keep = self.csv_files.select("path") if paths is None else paths.select("path")
-        lines = lines.join(checked_broadcast(keep, within=self.routes), "path", "left_semi")
+        lines = spread_small(lines.join(checked_broadcast(keep, within=self.routes), "path", "left_semi"))
         return lines.select(
             "path", "line_no", "line",
             parse_csv_line(F.col("line")).alias("fields"),

@@ -38,6 +38,9 @@ RULE_FIELDS = (
     "data_type", "data_format", "nullable", "is_unique", "allowed_values", "denied_values",
     "min_value", "max_value", "max_length",
 )
+# Bounds parsed once per rule (not per cell) and carried with each CSV cell.
+BOUND_FIELDS = ("min_num", "max_num", "min_day", "max_day")
+CELL_FIELDS = RULE_FIELDS + BOUND_FIELDS
 COUNT_FIELDS = (
     "non_null", "numbers", "dates", "v_type", "v_allowed", "v_denied", "v_length", "v_null",
     "v_min", "v_max", "v_format",
@@ -119,63 +122,84 @@ def csv_rule_cells(zone, files: DataFrame | None = None, only_unique: bool = Fal
     data line also yields one marker cell with a null ``column_name``, so the
     same aggregation counts each file's data lines.
     """
-    checkable = zone.checkable_csv
-    if files is not None:
-        checkable = checkable.join(files.select("path"), "path", "left_semi")
-    resolved = routing.resolve_dictionary(checkable, zone.dictionary, zone.rules)
-    ruled = resolved.join(zone.first_positions, ["path", "column_name"])
-    rule_lists = ruled.groupBy("path").agg(
-        F.collect_list(F.struct("column_name", "position", *RULE_FIELDS)).alias("rules")
-    )
-    list_type = rule_lists.schema["rules"].dataType
-    per_file = checkable.select("path").join(rule_lists, "path", "left").select(
-        "path", F.coalesce("rules", F.array().cast(list_type)).alias("rules")
-    )
-    per_file = checked_broadcast(materialize_small(per_file))
+    per_file = zone.rule_lists if files is None else rule_lists(zone, files)
     rules = F.filter("rules", lambda r: r["is_unique"]) if only_unique else F.col("rules")
     cells = F.transform(
         rules,
         lambda r: F.struct(
             r["column_name"].alias("column_name"),
             F.get(F.col("fields"), r["position"] - 1).alias("value"),
-            *[r[f].alias(f) for f in RULE_FIELDS],
+            *[r[f].alias(f) for f in CELL_FIELDS],
         ),
     )
     if not only_unique:
-        element = list_type.elementType
+        element = per_file.schema["rules"].dataType.elementType
         marker = F.struct(
             F.lit(None).cast("string").alias("column_name"),
             F.lit(None).cast("string").alias("value"),
-            *[F.lit(None).cast(element[f].dataType).alias(f) for f in RULE_FIELDS],
+            *[F.lit(None).cast(element[f].dataType).alias(f) for f in CELL_FIELDS],
         )
         cells = F.concat(cells, F.array(marker))
     lines = zone.data_lines(per_file.select("path"))
     return lines.join(per_file, "path").select("path", "line_no", F.inline(cells))
 
 
+def rule_lists(zone, files: DataFrame | None) -> DataFrame:
+    """``(path, rules)``: every checkable CSV file with the array of its ruled columns."""
+    checkable = zone.checkable_csv
+    if files is not None:
+        checkable = checkable.join(files.select("path"), "path", "left_semi")
+    resolved = routing.resolve_dictionary(checkable, zone.dictionary, zone.rules)
+    ruled = resolved.join(zone.first_positions, ["path", "column_name"]).select(
+        "*",
+        F.when(F.col("data_type") == "number", bound_number(F.col("min_value"))).alias("min_num"),
+        F.when(F.col("data_type") == "number", bound_number(F.col("max_value"))).alias("max_num"),
+        F.when(F.col("data_type") == "date", bound_day(F.col("min_value"))).alias("min_day"),
+        F.when(F.col("data_type") == "date", bound_day(F.col("max_value"))).alias("max_day"),
+    )
+    rule_lists = ruled.groupBy("path").agg(
+        F.collect_list(F.struct("column_name", "position", *CELL_FIELDS)).alias("rules")
+    )
+    list_type = rule_lists.schema["rules"].dataType
+    per_file = checkable.select("path").join(rule_lists, "path", "left").select(
+        "path", F.coalesce("rules", F.array().cast(list_type)).alias("rules")
+    )
+    return checked_broadcast(materialize_small(per_file))
+
+
 def materialize_small(df: DataFrame) -> DataFrame:
     from feedcheck.sources.sinks import materialize
 
     return materialize(df)
 
 
+def with_cell_values(cells: DataFrame) -> DataFrame:
+    """Cells with their text read once as a number (``num``) and as a date (``day``).
+
+    Each is null when the text fails the family's test; every rule then
+    compares these columns instead of re-parsing the text.
+    """
+    value = F.col("value")
+    return cells.withColumns({"num": number_of_text(value), "day": date_of_text(value)})
+
+
 def csv_violation_flags(value: Column, format_pairs) -> dict[str, Column]:
-    """Boolean violation flag per rule for one CSV cell (null-safe: false when off)."""
+    """Boolean violation flag per rule for one CSV cell (null-safe: false when off).
+
+    Expects the ``num`` and ``day`` columns of ``with_cell_values``.
+    """
     dt = F.col("data_type")
     present = value.isNotNull()
-    number = number_of_text(value)
-    day = date_of_text(value)
-    lo_n, hi_n = bound_number(F.col("min_value")), bound_number(F.col("max_value"))
-    lo_d, hi_d = bound_day(F.col("min_value")), bound_day(F.col("max_value"))
+    number, day = F.col("num"), F.col("day")
     flags = {
         "v_allowed": present & F.col("allowed_values").isNotNull() & ~F.array_contains("allowed_values", value),
         "v_denied": present & F.array_contains("denied_values", value),
         "v_length": F.char_length(value) > F.col("max_length"),
         "v_null": ~present,
-        "v_min": F.when(dt == "number", number < lo_n).when(dt == "date", day < lo_d),
-        "v_max": F.when(dt == "number", number > hi_n).when(dt == "date", day > hi_d),
+        "v_min": F.when(dt == "number", number < F.col("min_num")).when(dt == "date", day < F.col("min_day")),
+        "v_max": F.when(dt == "number", number > F.col("max_num")).when(dt == "date", day > F.col("max_day")),
         "v_format": present & F.col("data_format").isNotNull() & ~_format_ok(value, format_pairs),
-        "v_type": present & F.when(dt == "number", ~is_number_text(value)).when(dt == "date", ~is_date_text(value)),
+        "v_type": present & F.when(dt == "number", number.isNull()).when(dt == "date", day.isNull()),
     }
     return {k: F.coalesce(v, F.lit(False)) for k, v in flags.items()}
 
@@ -183,14 +207,14 @@ def csv_violation_flags(value: Column, format_pairs) -> dict[str, Column]:
 def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
     """Rule statistics of checkable CSV files (see module docstring)."""
     pairs = _format_checks(zone.rules)
-    cells = csv_rule_cells(zone, files)
+    cells = with_cell_values(csv_rule_cells(zone, files))
     value = F.col("value")
     flags = csv_violation_flags(value, pairs)
     counts = cells.groupBy("path", "column_name").agg(
         F.count("*").alias("cells"),
         F.count(value).alias("non_null"),
-        F.count_if(is_number_text(value)).alias("numbers"),
-        F.count_if(is_date_text(value)).alias("dates"),
+        F.count("num").alias("numbers"),
+        F.count("day").alias("dates"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
     unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))

@@ -135,7 +135,7 @@ def loaded_table(spark, out_root: str, feed: str) -> DataFrame | None:
 def quarantine_flags(zone: LandingZone, files: DataFrame) -> DataFrame:
     """``(path, line_no, codes)`` of CSV data lines breaking at least one row rule."""
     pairs = rules._format_checks(zone.rules)
-    cells = rules.csv_rule_cells(zone, files)
+    cells = rules.with_cell_values(rules.csv_rule_cells(zone, files))
     value = F.col("value")
     flags = rules.csv_violation_flags(value, pairs)
     rule_on = {
