@@ -8,22 +8,40 @@ from pyspark.sql import functions as F
 # Largest number of rows a metadata-sized side may have to be broadcast. Every
 # executor holds a copy, so the bound keeps it to a few tens of megabytes.
 BROADCAST_MAX_ROWS = 200_000
+# Largest planned size, in bytes, of a side broadcast on the optimizer's estimate.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, within: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` when it is an upper bound, else None.
+
+    Scans report their file sizes, and filters, projections, aggregates,
+    joins and unions never estimate below their true output; a generator
+    (explode) can, so plans containing one are not trusted.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if "Generate" in plan.toString():
+        return None
+    return int(str(plan.stats().sizeInBytes()))
 
-    The count runs a job, so use this on small or already materialised sides
-    (metadata tables, per-file summaries). Beyond the bound the join stays a
-    shuffle join, where adaptive execution splits skewed partitions.
 
-    ``within`` names a DataFrame that ``df`` filters or projects (never adds
-    rows to); its recorded row count then bounds ``df`` without a new job.
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, within: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven small, else ``df`` unchanged.
+
+    The proof is, in order: a row count recorded when ``df`` (or the
+    DataFrame ``within`` that it filters or projects) was materialised; the
+    optimizer's size estimate when that is an upper bound; or a count, which
+    runs a job. Beyond the bound the join stays a shuffle join, where adaptive
+    execution splits skewed partitions (and still broadcasts at run time if the
+    shuffled side turns out small).
     """
     n = getattr(df, "_feedcheck_rows", None)
     if n is None and within is not None:
         n = getattr(within, "_feedcheck_rows", None)
     if n is None:
+        size = _estimated_bytes(df)
+        if size is not None:
+            return F.broadcast(df) if size <= BROADCAST_MAX_BYTES else df
         n = df.limit(max_rows + 1).count()
         df._feedcheck_rows = n
     return F.broadcast(df) if n <= max_rows else df

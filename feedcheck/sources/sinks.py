@@ -23,15 +23,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The table goes to a fresh folder below the shared ``spark.checkpoint.dir``,
     so it is computed once, survives lost executors, cuts lineage (plans that
-    use it start from a plain file scan) and has a cheap, recorded row count
-    for broadcast decisions.
+    use it start from a plain file scan) and carries its written size, which
+    bounds broadcast decisions without another job.
     """
     spark = df.sparkSession
     target = f"{checkpoint_root(spark)}/feedcheck/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
-    written = spark.read.parquet(target)
-    written._feedcheck_rows = written.count()
-    return written
+    return spark.read.parquet(target)
 
 
 def _fs(spark: SparkSession, path: str):
