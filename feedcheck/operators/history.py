@@ -144,7 +144,7 @@ def history_integrity(history: DataFrame, key: str = "carrier_code") -> DataFram
         ))).alias("problem"),
     )
     overlap_rows = overlaps.join(per_key.select(key, "versions"), key)
-    return flags.unionByName(overlap_rows.select(key, "versions", "problem"))
+    return flags.unionByName(overlap_rows.select(key, "versions", "problem")).select(key, "problem", "versions")
 
 
 def snapshot_changes(snapshots: DataFrame, date_col: str = "snapshot_date", key: str = "carrier_code") -> DataFrame:

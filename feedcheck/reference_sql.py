@@ -136,3 +136,129 @@ REFERENCE_SQL = {
     "dictionary_coverage": DICTIONARY_COVERAGE_SQL,
     "add_null_columns": ADD_NULL_COLUMNS_SQL,
 }
+
+
+# -- carrier history ---------------------------------------------------------------------
+
+def _carrier_hash(alias: str, email: str) -> str:
+    """SQL for the content hash of a carrier row: business columns in name order,
+    each as '<length>:<text>' or 'N' for null, concatenated and SHA-1 hashed."""
+    columns = [f"{alias}.carrier_code", f"{alias}.carrier_name", email, f"{alias}.country",
+               f"CAST({alias}.credit_limit AS VARCHAR)", f"{alias}.mode", f"{alias}.payment_terms"]
+    pieces = [f"CASE WHEN {c} IS NULL THEN 'N' ELSE CAST(length({c}) AS VARCHAR) || ':' || {c} END"
+              for c in columns]
+    return "sha1(" + " || ".join(pieces) + ")"
+
+
+_H = (
+    "SELECT h.carrier_code, h.carrier_name, h.country, h.mode, h.payment_terms, h.credit_limit, "
+    "CAST(NULL AS VARCHAR) AS contact_email, h.effective_from, h.effective_upto, "
+    f"{_carrier_hash('h', 'CAST(NULL AS VARCHAR)')} AS record_hash FROM carrier_history h"
+)
+_S = (
+    "SELECT DISTINCT s.carrier_code, s.carrier_name, s.country, s.mode, s.payment_terms, s.credit_limit, "
+    f"s.contact_email, {_carrier_hash('s', 's.contact_email')} AS record_hash "
+    "FROM carrier_snapshots s WHERE s.snapshot_date = DATE '2024-01-31'"
+)
+
+# The January carrier snapshot with its content hash.
+RECORD_HASH_SQL = (
+    "SELECT s.snapshot_date, s.carrier_code, s.carrier_name, s.country, s.mode, s.payment_terms, "
+    f"s.credit_limit, s.contact_email, {_carrier_hash('s', 's.contact_email')} AS record_hash "
+    "FROM carrier_snapshots s WHERE s.snapshot_date = DATE '2024-01-31'"
+)
+
+# History rows whose content the January snapshot no longer holds; open ones end on 2024-01-30.
+SCD2_CLOSED_ROWS_SQL = f"""
+WITH h AS ({_H}), s AS ({_S})
+SELECT carrier_code, carrier_name, country, mode, payment_terms, credit_limit, contact_email, effective_from,
+       coalesce(effective_upto, DATE '2024-01-30') AS effective_upto, record_hash
+FROM h WHERE record_hash NOT IN (SELECT record_hash FROM s)
+"""
+
+# January snapshot rows that no open history version matches, opened on 2024-01-31.
+SCD2_INSERTED_ROWS_SQL = f"""
+WITH h AS ({_H}), s AS ({_S})
+SELECT carrier_code, carrier_name, country, mode, payment_terms, credit_limit, contact_email,
+       DATE '2024-01-31' AS effective_from, CAST(NULL AS DATE) AS effective_upto, record_hash
+FROM s WHERE record_hash NOT IN (SELECT record_hash FROM h WHERE effective_upto IS NULL)
+"""
+
+# History rows, open or closed, whose content still occurs in the January snapshot.
+SCD2_UNCHANGED_ROWS_SQL = f"""
+WITH h AS ({_H}), s AS ({_S})
+SELECT * FROM h WHERE record_hash IN (SELECT record_hash FROM s)
+"""
+
+# The history after merging the January snapshot: the three parts together.
+MERGE_CARRIER_SNAPSHOT_SQL = (
+    f"({SCD2_UNCHANGED_ROWS_SQL}) UNION ALL ({SCD2_CLOSED_ROWS_SQL}) UNION ALL ({SCD2_INSERTED_ROWS_SQL})"
+)
+
+# Carriers whose stored history has several open versions, overlapping validity or inverted rows.
+HISTORY_INTEGRITY_SQL = """
+WITH h AS (SELECT *, row_number() OVER () AS rid FROM carrier_history),
+versions AS (SELECT carrier_code, count(*) AS versions FROM h GROUP BY carrier_code),
+problems AS (
+  SELECT carrier_code, 'multiple_open' AS problem FROM h GROUP BY carrier_code
+  HAVING count(*) FILTER (WHERE effective_upto IS NULL) > 1
+  UNION
+  SELECT carrier_code, 'inverted' FROM h WHERE effective_upto < effective_from
+  UNION
+  SELECT a.carrier_code, 'overlap' FROM h a JOIN h b
+    ON a.carrier_code = b.carrier_code AND a.rid < b.rid
+   AND (a.effective_upto IS NULL OR a.effective_upto >= a.effective_from)
+   AND (b.effective_upto IS NULL OR b.effective_upto >= b.effective_from)
+   AND a.effective_from <= coalesce(b.effective_upto, DATE '9999-12-31')
+   AND b.effective_from <= coalesce(a.effective_upto, DATE '9999-12-31')
+)
+SELECT p.carrier_code, p.problem, v.versions FROM problems p JOIN versions v USING (carrier_code)
+"""
+
+# Rows and carriers added and removed between consecutive monthly snapshots.
+SNAPSHOT_CHANGES_SQL = f"""
+WITH rows_ AS (
+  SELECT DISTINCT s.snapshot_date, s.carrier_code, {_carrier_hash('s', 's.contact_email')} AS record_hash
+  FROM carrier_snapshots s
+),
+dates AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev FROM
+          (SELECT DISTINCT snapshot_date FROM rows_))
+SELECT d.snapshot_date,
+  (SELECT count(DISTINCT record_hash) FROM rows_ r WHERE r.snapshot_date = d.snapshot_date
+     AND r.record_hash NOT IN (SELECT record_hash FROM rows_ q WHERE q.snapshot_date = d.prev)) AS rows_added,
+  (SELECT count(DISTINCT record_hash) FROM rows_ r WHERE r.snapshot_date = d.prev
+     AND r.record_hash NOT IN (SELECT record_hash FROM rows_ q WHERE q.snapshot_date = d.snapshot_date))
+     AS rows_removed,
+  (SELECT count(DISTINCT carrier_code) FROM rows_ r WHERE r.snapshot_date = d.snapshot_date
+     AND r.carrier_code NOT IN (SELECT carrier_code FROM rows_ q WHERE q.snapshot_date = d.prev)) AS carriers_added,
+  (SELECT count(DISTINCT carrier_code) FROM rows_ r WHERE r.snapshot_date = d.prev
+     AND r.carrier_code NOT IN (SELECT carrier_code FROM rows_ q WHERE q.snapshot_date = d.snapshot_date))
+     AS carriers_removed
+FROM dates d WHERE d.prev IS NOT NULL
+"""
+
+# Files modified more than a week after the yyyyMMdd business date in their name.
+LATE_FILES_SQL = """
+WITH f AS (
+  SELECT path, modified_at, regexp_extract(regexp_extract(path, '[^/]*$'), '([0-9]+)', 1) AS run
+  FROM landing_files
+), d AS (
+  SELECT path, modified_at,
+         CASE WHEN length(run) = 8 THEN CAST(try_strptime(run, '%Y%m%d') AS DATE) END AS business_date
+  FROM f
+)
+SELECT path, business_date, modified_at, CAST(date_diff('day', business_date, CAST(modified_at AS DATE)) AS INTEGER)
+       AS lag_days
+FROM d WHERE business_date IS NOT NULL AND date_diff('day', business_date, CAST(modified_at AS DATE)) > 7
+"""
+
+REFERENCE_SQL.update({
+    "record_hash": RECORD_HASH_SQL,
+    "scd2_closed_rows": SCD2_CLOSED_ROWS_SQL,
+    "scd2_inserted_rows": SCD2_INSERTED_ROWS_SQL,
+    "scd2_unchanged_rows": SCD2_UNCHANGED_ROWS_SQL,
+    "merge_carrier_snapshot": MERGE_CARRIER_SNAPSHOT_SQL,
+    "history_integrity": HISTORY_INTEGRITY_SQL,
+    "snapshot_changes": SNAPSHOT_CHANGES_SQL,
+    "late_files": LATE_FILES_SQL,
+})

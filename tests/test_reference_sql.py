@@ -22,13 +22,21 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_report_matches_reference_sql(spark, data_root, name):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_report_matches_reference_sql(spark, data_root, name, size):
+    folder = os.path.join(data_root, size)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {size} tables")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = sorted((tuple(_norm(v) for v in row) for row in con.execute(REFERENCE_SQL[name]).fetchall()),
                       key=repr)
+    if name == "normalize_shipment_currency" and size == "odd":
+        # this copy of the map repeats keys, which the report must reject
+        with pytest.raises(ValueError):
+            getattr(queries, name)(spark, folder)
+        return
     got_df = getattr(queries, name)(spark, folder)
     got = sorted((tuple(_norm(v) for v in row) for row in got_df.collect()), key=repr)
     assert len(got) == len(expected)
