@@ -217,6 +217,9 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
         F.count("day").alias("dates"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
+    # Small (files x columns) and read twice below: written once so the pass over
+    # the lines runs once.
+    counts = materialize_small(counts)
     unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))
     checkable = zone.checkable_csv
     if files is not None:
@@ -396,7 +399,8 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
         files = checked_broadcast(
             parquet.where(F.col("feed") == feed).select(F.col("path").alias(zone.source_column)), within=zone.checkable)
         rows = zone.typed_rows.join(files, zone.source_column, "left_semi")
-        stats = typed_rule_stats(rows, rules, [zone.source_column]).withColumnRenamed(zone.source_column, "path")
+        stats = materialize_small(
+            typed_rule_stats(rows, rules, [zone.source_column]).withColumnRenamed(zone.source_column, "path"))
         # Files with no rows still get their rules, with zero violations.
         base = (
             parquet.where(F.col("feed") == feed)
