@@ -154,9 +154,12 @@ def snapshot_changes(snapshots: DataFrame, date_col: str = "snapshot_date", key:
     snapshot date; a join of consecutive pairs on ``(date, hash)`` then counts
     what appeared and vanished, with no per-date collection of rows.
     """
+    from pyspark.sql import Window
+
+    from feedcheck.functions.joins import checked_broadcast
+
     hashed = with_record_hash(snapshots)
     dates = hashed.select(date_col).distinct()
-    from pyspark.sql import Window
 
     order = Window.orderBy(date_col)
     pairs = dates.select(date_col, F.lag(date_col).over(order).alias("prev_date"))
@@ -166,10 +169,11 @@ def snapshot_changes(snapshots: DataFrame, date_col: str = "snapshot_date", key:
 
     def diff(cols: list[str], prefix: str) -> DataFrame:
         cur = hashed.select(date_col, *cols).distinct()
-        prev = cur.join(F.broadcast(following), date_col).select(
+        prev = cur.join(checked_broadcast(following), date_col).select(
             F.col("next_date").alias(date_col), *cols
         )
-        cur_after_first = cur.join(F.broadcast(following.select(F.col("next_date").alias(date_col))), date_col, "left_semi")
+        later = checked_broadcast(following.select(F.col("next_date").alias(date_col)))
+        cur_after_first = cur.join(later, date_col, "left_semi")
         added = cur_after_first.join(prev, [date_col, *cols], "left_anti").groupBy(date_col).agg(
             F.count("*").alias(f"{prefix}_added"))
         removed = prev.join(cur, [date_col, *cols], "left_anti").groupBy(date_col).agg(

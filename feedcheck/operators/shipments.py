@@ -180,6 +180,7 @@ def frequent_values(df: DataFrame, columns: list[str], min_share: float = 0.01)
     ]))).where(F.col("value").isNotNull())
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("approx_rows"))
     totals = counts.groupBy("column_name").agg(F.sum("approx_rows").alias("n"))
+    # one row per requested column: bounded by the argument, not by the data
     return (
         counts.join(F.broadcast(totals), "column_name")
         .where(F.col("approx_rows") > F.col("n") * F.lit(min_share))
