@@ -262,3 +262,113 @@ REFERENCE_SQL.update({
     "snapshot_changes": SNAPSHOT_CHANGES_SQL,
     "late_files": LATE_FILES_SQL,
 })
+
+
+# -- parsed CSV rows -----------------------------------------------------------------------
+
+_FIELD = """',("(?:[^"]|"")*"|[^,]*)'"""
+
+
+def _unquote(x: str, empty_is_null: bool) -> str:
+    inner = f"""replace({x}[2:length({x}) - 1], '""', '"')"""
+    value = f"""CASE WHEN regexp_full_match({x}, '"(?:[^"]|"")*"') THEN {inner} ELSE {x} END"""
+    return f"nullif({value}, '')" if empty_is_null else value
+
+
+# One row per data line and header position of every routable CSV file, values as raw text.
+PARSE_LANDING_ROWS_SQL = f"""
+WITH routes AS ({ROUTE_FILES_SQL}),
+l AS (
+  SELECT path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
+  WHERE path IN (SELECT path FROM routes WHERE code = 0 AND file_format = 'csv')
+),
+h AS (
+  SELECT path, regexp_extract_all(',' || regexp_replace(line, '^' || chr(65279), ''), {_FIELD}, 1) AS cells
+  FROM l WHERE line_no = 1
+),
+d AS (SELECT path, line_no, regexp_extract_all(',' || line, {_FIELD}, 1) AS fields FROM l
+      WHERE line_no > 1 AND line <> ''),
+x AS (SELECT d.path, d.line_no, h.cells, d.fields, unnest(generate_series(1, len(h.cells))) AS i
+      FROM d JOIN h USING (path))
+SELECT path, line_no, CAST(i AS INTEGER) AS ordinal, {_unquote('cells[i]', False)} AS column_name,
+       {_unquote('fields[i]', True)} AS value
+FROM x
+"""
+
+REFERENCE_SQL["parse_landing_rows"] = PARSE_LANDING_ROWS_SQL
+
+_CSV_CTES = f"""
+routes AS ({ROUTE_FILES_SQL}),
+l AS (
+  SELECT path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
+  WHERE path IN (SELECT path FROM routes WHERE code = 0 AND file_format = 'csv')
+),
+h AS (
+  SELECT l.path, r.feed,
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '^' || chr(65279), ''), {_FIELD}, 1),
+                        lambda c: {_unquote('c', False)}) AS header
+  FROM l JOIN routes r USING (path) WHERE line_no = 1
+),
+cells AS (SELECT path, feed, header, unnest(generate_series(1, len(header))) AS ordinal FROM h)
+"""
+
+# Header cells that are empty or white space only.
+CHECK_BLANK_COLUMNS_SQL = f"""
+WITH {_CSV_CTES}
+SELECT path, CAST(ordinal AS INTEGER) AS ordinal, 1004 AS code FROM cells
+WHERE regexp_full_match(header[ordinal], '\\s*')
+"""
+
+# Header names repeated in a file, ignoring case.
+CHECK_DUPLICATE_COLUMNS_SQL = f"""
+WITH {_CSV_CTES}
+SELECT path, lower(header[ordinal]) AS column_name, count(*) AS occurrences,
+       CAST(min(ordinal) AS INTEGER) AS first_ordinal, 1008 AS code
+FROM cells WHERE NOT regexp_full_match(header[ordinal], '\\s*')
+GROUP BY path, lower(header[ordinal]) HAVING count(*) > 1
+"""
+
+# Distinct header layouts per feed with their file counts.
+HEADER_LAYOUTS_SQL = f"""
+WITH {_CSV_CTES}
+SELECT feed, header, count(*) AS files FROM h GROUP BY feed, header
+"""
+
+# Data lines whose number of fields differs from the header's.
+RAGGED_ROWS_SQL = f"""
+WITH {_CSV_CTES}
+SELECT l.path, l.line_no, CAST(len(regexp_extract_all(',' || l.line, {_FIELD}, 1)) AS INTEGER) AS fields,
+       CAST(len(h.header) AS INTEGER) AS expected
+FROM l JOIN h USING (path)
+WHERE l.line_no > 1 AND l.line <> '' AND len(regexp_extract_all(',' || l.line, {_FIELD}, 1)) <> len(h.header)
+"""
+
+# Currency labels of shipments and landed CSV files that the map does not know.
+UNMAPPED_CURRENCY_LABELS_SQL = f"""
+WITH p AS ({PARSE_LANDING_ROWS_SQL}),
+labels AS (
+  SELECT 'shipments' AS source, currency AS label FROM shipments
+  UNION ALL SELECT 'landing', value FROM p WHERE column_name = 'currency'
+)
+SELECT source, label, count(*) AS row_count FROM labels
+WHERE label IS NOT NULL AND label NOT IN (SELECT key FROM currency_map)
+GROUP BY source, label
+"""
+
+# Filled, null and distinct counts and value lengths per feed and CSV column.
+PROFILE_LANDING_COLUMNS_SQL = f"""
+WITH p AS ({PARSE_LANDING_ROWS_SQL}), r AS ({ROUTE_FILES_SQL})
+SELECT r.feed, p.column_name, count(p.value) AS value_count, count(*) - count(p.value) AS null_count,
+       count(DISTINCT p.value) AS distinct_count, CAST(min(length(p.value)) AS INTEGER) AS min_length,
+       CAST(max(length(p.value)) AS INTEGER) AS max_length
+FROM p JOIN r USING (path) GROUP BY r.feed, p.column_name
+"""
+
+REFERENCE_SQL.update({
+    "check_blank_columns": CHECK_BLANK_COLUMNS_SQL,
+    "check_duplicate_columns": CHECK_DUPLICATE_COLUMNS_SQL,
+    "header_layouts": HEADER_LAYOUTS_SQL,
+    "ragged_rows": RAGGED_ROWS_SQL,
+    "unmapped_currency_labels": UNMAPPED_CURRENCY_LABELS_SQL,
+    "profile_landing_columns": PROFILE_LANDING_COLUMNS_SQL,
+})
