@@ -372,3 +372,153 @@ REFERENCE_SQL.update({
     "unmapped_currency_labels": UNMAPPED_CURRENCY_LABELS_SQL,
     "profile_landing_columns": PROFILE_LANDING_COLUMNS_SQL,
 })
+
+
+# -- dictionary resolution and rule checks ------------------------------------------------
+
+def _off(column: str) -> str:
+    """A rule text, null when switched off."""
+    return f"CASE WHEN {column} IS NULL OR lower({column}) IN ('', ' ', 'na', 'null') THEN NULL ELSE {column} END"
+
+
+_CHECK_CTES = f"""
+{_CSV_CTES},
+p AS ({PARSE_LANDING_ROWS_SQL}),
+norm AS (
+  SELECT feed, column_name, CAST(ordinal AS INTEGER) AS ordinal,
+    CASE WHEN lower({_off('data_type')}) IN ('number', 'text', 'date') THEN lower(data_type) END AS data_type,
+    {_off('data_format')} AS data_format,
+    coalesce(nullable, true) AS nullable, coalesce(is_unique, false) AS is_unique,
+    string_split({_off('allowed_values')}, '|') AS allowed_values,
+    string_split({_off('denied_values')}, '|') AS denied_values,
+    {_off('min_value')} AS min_value, {_off('max_value')} AS max_value,
+    CASE WHEN regexp_full_match(trim({_off('max_length')}), '[+-]?[0-9]+')
+         THEN CAST(trim({_off('max_length')}) AS INTEGER) END AS max_length
+  FROM (SELECT DISTINCT * FROM data_dictionary)
+),
+fmt AS (
+  SELECT substr(setting_key, 1, length(setting_key) - 7) AS feed, trim(setting_value) AS expected_format
+  FROM app_settings WHERE suffix(setting_key, '_FORMAT')
+),
+flagged AS (
+  SELECT r.path FROM routes r JOIN fmt f ON r.feed = f.feed
+  WHERE r.code = 0 AND lower(r.file_format) <> lower(f.expected_format)
+),
+checkable AS (
+  SELECT path, feed, file_format FROM routes
+  WHERE code = 0 AND file_format IN ('csv', 'parquet') AND feed IN (SELECT feed FROM norm)
+    AND path NOT IN (SELECT path FROM flagged)
+),
+resolved AS (SELECT k.path, n.* FROM checkable k JOIN norm n USING (feed)),
+typed_cols AS (
+  SELECT column_name, data_type AS sql_type, row_number() OVER (ORDER BY ordinal_position) AS ordinal
+  FROM information_schema.columns WHERE table_name = 'shipments' AND column_name <> 'source_file'
+),
+fcols AS (
+  SELECT c.path, c.feed, CAST(c.ordinal AS INTEGER) AS ordinal, c.header[c.ordinal] AS column_name
+  FROM cells c WHERE c.path IN (SELECT path FROM checkable WHERE file_format = 'csv')
+    AND NOT regexp_full_match(c.header[c.ordinal], '\\s*')
+  UNION ALL
+  SELECT k.path, k.feed, CAST(t.ordinal AS INTEGER), t.column_name
+  FROM checkable k, typed_cols t WHERE k.file_format = 'parquet'
+),
+firstpos AS (SELECT path, column_name, min(ordinal) AS pos FROM fcols GROUP BY path, column_name),
+ruled AS (SELECT r.*, f.pos, k.file_format FROM resolved r JOIN firstpos f USING (path, column_name)
+          JOIN checkable k USING (path)),
+typed_text AS (SELECT source_file AS path, CAST(COLUMNS(* EXCLUDE (source_file)) AS VARCHAR) FROM shipments),
+pv AS (
+  SELECT * FROM typed_text UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (path))))
+),
+vals AS (
+  SELECT r.path, r.column_name, x.value, true AS seen, true AS is_text
+  FROM ruled r JOIN p x ON x.path = r.path AND x.ordinal = r.pos WHERE r.file_format = 'csv'
+  UNION ALL
+  SELECT r.path, r.column_name, u.value, true, t.sql_type = 'VARCHAR'
+  FROM ruled r JOIN pv u ON u.path = r.path AND u.column_name = r.column_name
+  JOIN typed_cols t ON t.column_name = r.column_name WHERE r.file_format = 'parquet'
+),
+rv AS (SELECT r.*, v.value, coalesce(v.seen, false) AS seen, v.is_text FROM ruled r
+       LEFT JOIN vals v USING (path, column_name))
+"""
+
+# Column rules of every checkable file, switched-off rules null, defaults filled.
+RESOLVE_DICTIONARY_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, feed, column_name, ordinal, data_type, data_format, nullable, is_unique, allowed_values,
+       denied_values, min_value, max_value, max_length
+FROM resolved
+"""
+
+# Checkable files with no data rows.
+CHECK_EMPTY_FILES_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, feed, 1006 AS code FROM checkable
+WHERE (file_format = 'csv' AND path NOT IN (SELECT path FROM p))
+   OR (file_format = 'parquet' AND path NOT IN (SELECT source_file FROM shipments))
+"""
+
+# File columns absent from the feed's dictionary.
+CHECK_EXTRA_COLUMNS_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, ordinal, 1002 AS code FROM fcols f
+WHERE NOT EXISTS (SELECT 1 FROM norm n WHERE n.feed = f.feed AND n.column_name = f.column_name)
+"""
+
+# Dictionary columns a checkable file does not have.
+CHECK_MISSING_COLUMNS_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, ordinal, 1003 AS code FROM resolved r
+WHERE NOT EXISTS (SELECT 1 FROM fcols f WHERE f.path = r.path AND f.column_name = r.column_name)
+"""
+
+# Values outside the allowed list, per checkable file and column.
+CHECK_ALLOWED_VALUES_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT list_contains(allowed_values, value)) AS violations,
+       1010 AS code
+FROM rv WHERE allowed_values IS NOT NULL GROUP BY path, column_name
+"""
+
+# Values on the denied list, per checkable file and column.
+CHECK_DENIED_VALUES_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name,
+       count(*) FILTER (WHERE value IS NOT NULL AND list_contains(denied_values, value)) AS violations,
+       1011 AS code
+FROM rv WHERE denied_values IS NOT NULL GROUP BY path, column_name
+"""
+
+# Values longer than the limit, per checkable file and column (text values only).
+CHECK_MAX_LENGTH_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, count(*) FILTER (WHERE is_text AND length(value) > max_length) AS violations,
+       1014 AS code
+FROM rv WHERE max_length IS NOT NULL GROUP BY path, column_name
+"""
+
+# Nulls in columns declared not nullable, per checkable file.
+CHECK_NOT_NULL_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, count(*) FILTER (WHERE seen AND value IS NULL) AS violations, 1015 AS code
+FROM rv WHERE NOT nullable GROUP BY path, column_name
+"""
+
+# Surplus copies of values in columns declared unique, per checkable file.
+CHECK_UNIQUE_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, count(value) - count(DISTINCT value) AS violations, 1016 AS code
+FROM rv WHERE is_unique GROUP BY path, column_name
+"""
+
+REFERENCE_SQL.update({
+    "resolve_dictionary": RESOLVE_DICTIONARY_SQL,
+    "check_empty_files": CHECK_EMPTY_FILES_SQL,
+    "check_extra_columns": CHECK_EXTRA_COLUMNS_SQL,
+    "check_missing_columns": CHECK_MISSING_COLUMNS_SQL,
+    "check_allowed_values": CHECK_ALLOWED_VALUES_SQL,
+    "check_denied_values": CHECK_DENIED_VALUES_SQL,
+    "check_max_length": CHECK_MAX_LENGTH_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+})
