@@ -437,8 +437,16 @@ vals AS (
   FROM ruled r JOIN pv u ON u.path = r.path AND u.column_name = r.column_name
   JOIN typed_cols t ON t.column_name = r.column_name WHERE r.file_format = 'parquet'
 ),
-rv AS (SELECT r.*, v.value, coalesce(v.seen, false) AS seen, v.is_text FROM ruled r
-       LEFT JOIN vals v USING (path, column_name))
+families AS (
+  SELECT column_name, CASE WHEN sql_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
+                                OR sql_type LIKE 'DECIMAL%' THEN 'number'
+                           WHEN sql_type = 'VARCHAR' THEN 'text'
+                           WHEN sql_type IN ('DATE', 'TIMESTAMP') THEN 'date' ELSE 'other' END AS family
+  FROM typed_cols
+),
+rv AS (SELECT r.*, v.value, coalesce(v.seen, false) AS seen, v.is_text,
+              CASE WHEN r.file_format = 'csv' THEN 'csv' ELSE f.family END AS family
+       FROM ruled r LEFT JOIN vals v USING (path, column_name) LEFT JOIN families f USING (column_name))
 """
 
 # Column rules of every checkable file, switched-off rules null, defaults filled.
@@ -522,3 +530,111 @@ REFERENCE_SQL.update({
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
 })
+
+
+# Text tests: a number, and a yyyy-MM-dd date with an optional time.
+_NUM_RE = r"'[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'"
+_DATE_RE = r"'([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?)?'"
+
+
+def _num(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {_NUM_RE}) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+def _day(x: str) -> str:
+    stamp = (f"try_strptime(regexp_extract({x}, {_DATE_RE}, 1) || ' ' || "
+             f"coalesce(nullif(regexp_extract({x}, {_DATE_RE}, 2), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S')")
+    return f"CASE WHEN regexp_full_match({x}, {_DATE_RE}) THEN CAST({stamp} AS DATE) END"
+
+
+def _bound_day(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")
+
+
+def _beyond(kind: str) -> str:
+    """SQL for 'the value lies beyond the min or max bound', per file format and family."""
+    bound = "min_value" if kind == "min" else "max_value"
+    op = "<" if kind == "min" else ">"
+    return f"""CASE
+      WHEN family = 'csv' AND data_type = 'number' THEN {_num('value')} {op} {_num(bound)}
+      WHEN family = 'csv' AND data_type = 'date' THEN {_day('value')} {op} {_bound_day(bound)}
+      WHEN family = 'number' AND data_type = 'number'
+        THEN isnan(TRY_CAST(value AS DOUBLE)) OR TRY_CAST(value AS DOUBLE) {op} {_num(bound)}
+      WHEN family = 'date' AND data_type = 'date'
+        THEN CAST(CAST(value AS TIMESTAMP) AS DATE) {op} {_bound_day(bound)}
+      ELSE false END"""
+
+
+def _bound_ok(kind: str) -> str:
+    bound = "min_value" if kind == "min" else "max_value"
+    return (f"{bound} IS NOT NULL AND ((data_type = 'number' AND {_num(bound)} IS NOT NULL) "
+            f"OR (data_type = 'date' AND {_bound_day(bound)} IS NOT NULL))")
+
+
+# Values below the minimum, per checkable file and column.
+CHECK_MIN_VALUE_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, count(*) FILTER (WHERE coalesce({_beyond('min')}, false)) AS violations, 1012 AS code
+FROM rv WHERE {_bound_ok('min')} GROUP BY path, column_name
+"""
+
+# Values above the maximum, per checkable file and column.
+CHECK_MAX_VALUE_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name, count(*) FILTER (WHERE coalesce({_beyond('max')}, false)) AS violations, 1013 AS code
+FROM rv WHERE {_bound_ok('max')} GROUP BY path, column_name
+"""
+
+# Columns whose values do not fit the declared type family.
+CHECK_COLUMN_TYPES_SQL = f"""
+WITH {_CHECK_CTES},
+per AS (
+  SELECT path, column_name, data_type, family, count(value) AS nn,
+         count(*) FILTER (WHERE {_num('value')} IS NOT NULL) AS nums,
+         count(*) FILTER (WHERE {_day('value')} IS NOT NULL) AS dates
+  FROM rv WHERE data_type IS NOT NULL GROUP BY path, column_name, data_type, family
+),
+found AS (
+  SELECT *, CASE WHEN family <> 'csv' THEN family WHEN nn = 0 THEN NULL WHEN nums = nn THEN 'number'
+                 WHEN dates = nn THEN 'date' ELSE 'text' END AS found FROM per
+)
+SELECT path, column_name, data_type AS expected, found, 1007 AS code FROM found
+WHERE (family = 'csv' AND data_type <> 'text' AND found IS NOT NULL AND found <> data_type)
+   OR (family <> 'csv' AND found <> data_type)
+"""
+
+
+def _format_ok() -> str:
+    regex = ("replace(replace(replace(replace(replace(replace(data_format, 'yyyy', '[0-9]{4}'), "
+             "'MM', '[0-9]{2}'), 'dd', '[0-9]{2}'), 'HH', '[0-9]{2}'), 'mm', '[0-9]{2}'), 'ss', '[0-9]{2}')")
+    # every letter group has a fixed width, so a group sits at the same offset in value and pattern
+    def part(token: str, width: int, default: str) -> str:
+        return (f"CASE WHEN strpos(data_format, '{token}') > 0 "
+                f"THEN substr(value, strpos(data_format, '{token}'), {width}) ELSE '{default}' END")
+
+    canonical = (f"{part('yyyy', 4, '2000')} || '-' || {part('MM', 2, '01')} || '-' || {part('dd', 2, '01')} || ' ' || "
+                 f"{part('HH', 2, '00')} || ':' || {part('mm', 2, '00')} || ':' || {part('ss', 2, '00')}")
+    return f"""CASE
+      WHEN data_type = 'date' THEN regexp_full_match(value, {regex})
+        AND try_strptime({canonical}, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+      WHEN data_type = 'number' AND data_format = '#0' THEN regexp_full_match(value, '-?[0-9]+')
+      ELSE regexp_full_match(value, data_format) END"""
+
+
+# Non-null values not matching the declared format (CSV values and typed text columns).
+CHECK_DATA_FORMAT_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path, column_name,
+       count(*) FILTER (WHERE value IS NOT NULL AND family IN ('csv', 'text') AND NOT ({_format_ok()}))
+         AS violations,
+       1017 AS code
+FROM rv WHERE data_format IS NOT NULL GROUP BY path, column_name
+"""
+
+REFERENCE_SQL.update({
+    "check_min_value": CHECK_MIN_VALUE_SQL,
+    "check_max_value": CHECK_MAX_VALUE_SQL,
+    "check_column_types": CHECK_COLUMN_TYPES_SQL,
+    "check_data_format": CHECK_DATA_FORMAT_SQL,
+})
