@@ -638,3 +638,82 @@ REFERENCE_SQL.update({
     "check_column_types": CHECK_COLUMN_TYPES_SQL,
     "check_data_format": CHECK_DATA_FORMAT_SQL,
 })
+
+
+# -- verdicts -------------------------------------------------------------------------------
+
+_POSITIONS_SQL = f"WITH {_CHECK_CTES} SELECT path, column_name, pos FROM firstpos"
+_ELIGIBLE_SQL = f"""
+WITH {_CHECK_CTES}
+SELECT path FROM checkable
+WHERE path NOT IN (SELECT path FROM ({CHECK_EMPTY_FILES_SQL}))
+  AND path NOT IN (SELECT path FROM ({CHECK_BLANK_COLUMNS_SQL}))
+  AND path NOT IN (SELECT path FROM ({CHECK_DUPLICATE_COLUMNS_SQL}))
+  AND path NOT IN (SELECT path FROM ({CHECK_EXTRA_COLUMNS_SQL}))
+  AND path NOT IN (SELECT path FROM ({CHECK_MISSING_COLUMNS_SQL}))
+"""
+
+_VALUE_CHECKS = (
+    (1010, CHECK_ALLOWED_VALUES_SQL), (1012, CHECK_MIN_VALUE_SQL), (1013, CHECK_MAX_VALUE_SQL),
+    (1014, CHECK_MAX_LENGTH_SQL), (1011, CHECK_DENIED_VALUES_SQL), (1015, CHECK_NOT_NULL_SQL),
+    (1016, CHECK_UNIQUE_SQL), (1017, CHECK_DATA_FORMAT_SQL),
+)
+_PRECEDENCE = (1001, 1009, 1005, 1006, 1004, 1008, 1002, 1003, 1007,
+               1010, 1012, 1013, 1014, 1011, 1015, 1016, 1017)
+_MESSAGES = {
+    0: "file passed every check",
+    1001: "path does not name a feed",
+    1002: "column not in the data dictionary",
+    1003: "dictionary column missing from the file",
+    1004: "blank or unnamed header column",
+    1005: "feed has no data dictionary",
+    1006: "file has no data rows",
+    1007: "column values do not fit the declared type",
+    1008: "column name repeated in the header",
+    1009: "file format differs from the expected format",
+    1010: "value outside the allowed list",
+    1011: "value on the denied list",
+    1012: "value below the minimum",
+    1013: "value above the maximum",
+    1014: "value longer than the maximum length",
+    1015: "null in a column that is not nullable",
+    1016: "repeated value in a unique column",
+    1017: "value does not match the declared format",
+}
+
+_value_candidates = "\nUNION ALL ".join(
+    f"SELECT v.path, {code} AS code, r.ordinal AS sort_key, v.column_name FROM ({sql}) v "
+    f"JOIN ({RESOLVE_DICTIONARY_SQL}) r USING (path, column_name) "
+    f"WHERE v.violations > 0 AND v.path IN (SELECT path FROM eligible)"
+    for code, sql in _VALUE_CHECKS
+)
+
+# The verdict of every listed file: its first failing code in precedence order, else 0.
+VALIDATE_LANDING_ZONE_SQL = f"""
+WITH routes AS ({ROUTE_FILES_SQL}),
+eligible AS ({_ELIGIBLE_SQL}),
+candidates AS (
+  SELECT path, 1001 AS code, NULL::INTEGER AS sort_key, NULL::VARCHAR AS column_name FROM routes WHERE code <> 0
+  UNION ALL SELECT path, 1009, NULL, NULL FROM ({CHECK_FILE_FORMAT_SQL})
+  UNION ALL SELECT path, 1009, NULL, NULL FROM routes WHERE code = 0 AND file_format NOT IN ('csv', 'parquet')
+  UNION ALL SELECT path, 1005, NULL, NULL FROM ({CHECK_DICTIONARY_DEFINED_SQL})
+  UNION ALL SELECT path, 1006, NULL, NULL FROM ({CHECK_EMPTY_FILES_SQL})
+  UNION ALL SELECT path, 1004, NULL, NULL FROM ({CHECK_BLANK_COLUMNS_SQL})
+  UNION ALL SELECT path, 1008, first_ordinal, column_name FROM ({CHECK_DUPLICATE_COLUMNS_SQL})
+  UNION ALL SELECT path, 1002, ordinal, column_name FROM ({CHECK_EXTRA_COLUMNS_SQL})
+  UNION ALL SELECT path, 1003, ordinal, column_name FROM ({CHECK_MISSING_COLUMNS_SQL})
+  UNION ALL SELECT t.path, 1007, CAST(q.pos AS INTEGER), t.column_name FROM ({CHECK_COLUMN_TYPES_SQL}) t
+            JOIN ({_POSITIONS_SQL}) q USING (path, column_name)
+  UNION ALL {_value_candidates}
+),
+ranked AS (
+  SELECT path, arg_min(struct_pack(code := code, column_name := column_name),
+                       [list_position({list(_PRECEDENCE)}, code), coalesce(sort_key, 0)]) AS f
+  FROM candidates GROUP BY path
+)
+SELECT r.path, r.feed, coalesce(k.f.code, 0) AS code, k.f.column_name AS column_name,
+       CASE coalesce(k.f.code, 0) {" ".join(f"WHEN {c} THEN '{m}'" for c, m in _MESSAGES.items())} END AS message
+FROM routes r LEFT JOIN ranked k USING (path)
+"""
+
+REFERENCE_SQL["validate_landing_zone"] = VALIDATE_LANDING_ZONE_SQL
