@@ -18,7 +18,6 @@ import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedcheck.functions.hashing import BOOKKEEPING_COLUMNS, record_hash
 

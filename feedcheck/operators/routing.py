@@ -6,7 +6,7 @@ metadata tables (dictionary, settings), which are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.joins import checked_broadcast
@@ -40,6 +40,23 @@ CODE_BAD_FORMAT = 1017
 CHECKABLE_FORMATS = ("csv", "parquet")
 
 
+def _path_parts(path: Column) -> tuple[Column, Column, Column]:
+    """(feed candidate, file name, routable) of a listed object path."""
+    segments = F.split(path, "/")
+    n = F.size(segments)
+    middle = F.when(n > 4, F.slice(segments, 4, n - 4)).otherwise(F.array().cast("array<string>"))
+    feed = F.array_join(middle, "_")
+    file_name = F.element_at(segments, -1)
+    routable = feed.rlike(r"^[^_]+_[^_]+_[^_]+_[^_]+$") & file_name.contains(".")
+    return feed, file_name, routable
+
+
+def feed_of_path(path: Column) -> Column:
+    """The feed a path routes to, or null when it names none."""
+    feed, _, routable = _path_parts(path)
+    return F.when(routable, feed)
+
+
 def route_files(files: DataFrame) -> DataFrame:
     """Feed, file name and format of every listed object, or code 1001.
 
@@ -48,14 +65,9 @@ def route_files(files: DataFrame) -> DataFrame:
     four non-empty tokens; the name must contain a dot. The format is the text
     after the last dot once one trailing ``.gz`` is removed, in lower case.
     """
-    segments = F.split(F.col("path"), "/")
-    n = F.size(segments)
-    middle = F.when(n > 4, F.slice(segments, 4, n - 4)).otherwise(F.array().cast("array<string>"))
-    feed = F.array_join(middle, "_")
-    file_name = F.element_at(segments, -1)
+    feed, file_name, routable = _path_parts(F.col("path"))
     unzipped = F.regexp_replace(file_name, r"(?i)\.gz$", "")
     file_format = F.lower(F.regexp_extract(unzipped, r"\.([^.]*)$", 1))
-    routable = feed.rlike(r"^[^_]+_[^_]+_[^_]+_[^_]+$") & file_name.contains(".")
     return files.select(
         "path",
         F.when(routable, feed).alias("feed"),

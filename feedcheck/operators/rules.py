@@ -26,8 +26,6 @@ from feedcheck.functions.joins import checked_broadcast
 from feedcheck.functions.text import (
     NUMBER_PATTERN,
     date_of_text,
-    is_date_text,
-    is_number_text,
     iso_day_of_text,
     matches_format,
     number_of_text,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.joins import checked_broadcast
-from feedcheck.functions.text import is_date_text, is_number_text, number_of_text, timestamp_of_text
+from feedcheck.functions.text import number_of_text, timestamp_of_text
 from feedcheck.operators import landing, routing, rules, validation
 from feedcheck.operators.landing import LandingZone
 from feedcheck.sources.sinks import VersionedTable, materialize, path_exists

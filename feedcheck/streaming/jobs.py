@@ -61,7 +61,7 @@ def feed_arrivals_hourly(spark: SparkSession, listing_folder: str, schema: T.Str
         stream.select(
             "path", "size_bytes",
             F.date_trunc("hour", F.col("modified_at")).cast("timestamp_ntz").alias("window_start"),
-            _feed_of_path(F.col("path")).alias("feed"),
+            routing.feed_of_path(F.col("path")).alias("feed"),
         )
         .groupBy("feed", "window_start")
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
@@ -75,15 +75,6 @@ def feed_arrivals_hourly(spark: SparkSession, listing_folder: str, schema: T.Str
     return table.read()
 
 
-def _feed_of_path(path):
-    segments = F.split(path, "/")
-    n = F.size(segments)
-    middle = F.when(n > 4, F.slice(segments, 4, n - 4)).otherwise(F.array().cast("array<string>"))
-    feed = F.array_join(middle, "_")
-    file_name = F.element_at(segments, -1)
-    return F.when(feed.rlike(r"^[^_]+_[^_]+_[^_]+_[^_]+$") & file_name.contains("."), feed)
-
-
 # -- first arrival of each shipment ------------------------------------------------------
 
 def first_arrivals(spark: SparkSession, extract_folder: str, schema: T.StructType, checkpoint: str,
