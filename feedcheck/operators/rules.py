@@ -31,6 +31,7 @@ from feedcheck.functions.text import (
     number_of_text,
 )
 from feedcheck.operators import routing
+from feedcheck.sources.sinks import materialize
 
 RULE_FIELDS = (
     "data_type", "data_format", "nullable", "is_unique", "allowed_values", "denied_values",
@@ -162,13 +163,7 @@ def rule_lists(zone, files: DataFrame | None) -> DataFrame:
     per_file = checkable.select("path").join(rule_lists, "path", "left").select(
         "path", F.coalesce("rules", F.array().cast(list_type)).alias("rules")
     )
-    return checked_broadcast(materialize_small(per_file))
-
-
-def materialize_small(df: DataFrame) -> DataFrame:
-    from feedcheck.sources.sinks import materialize
-
-    return materialize(df)
+    return checked_broadcast(materialize(per_file))
 
 
 def with_cell_values(cells: DataFrame) -> DataFrame:
@@ -217,7 +212,7 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
     )
     # Small (files x columns) and read twice below: written once so the pass over
     # the lines runs once.
-    counts = materialize_small(counts)
+    counts = materialize(counts)
     unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))
     checkable = zone.checkable_csv
     if files is not None:
@@ -397,7 +392,7 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
         files = checked_broadcast(
             parquet.where(F.col("feed") == feed).select(F.col("path").alias(zone.source_column)), within=zone.checkable)
         rows = zone.typed_rows.join(files, zone.source_column, "left_semi")
-        stats = materialize_small(
+        stats = materialize(
             typed_rule_stats(rows, rules, [zone.source_column]).withColumnRenamed(zone.source_column, "path"))
         # Files with no rows still get their rules, with zero violations.
         base = (
