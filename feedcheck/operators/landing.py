@@ -62,11 +62,11 @@ class LandingZone:
         return routing.resolve_dictionary(self.checkable, self.dictionary, self.rules)
 
     @cached_property
-    def rule_lists(self) -> DataFrame:
-        """``(path, rules)``: each checkable CSV file with the rules of the columns it has."""
-        from feedcheck.operators.rules import rule_lists
+    def file_layouts(self) -> DataFrame:
+        """``(path, feed, header)`` of checkable CSV files with a header line."""
+        from feedcheck.operators.rules import file_layouts
 
-        return rule_lists(self, None)
+        return file_layouts(self, None)
 
     @cached_property
     def checkable_csv(self) -> DataFrame:

@@ -116,54 +116,64 @@ def _format_ok(value: Column, pairs: list[tuple[str | None, str]]) -> Column:
 def csv_rule_cells(zone, files: DataFrame | None = None, only_unique: bool = False) -> DataFrame:
     """``(path, column_name, value, <rule fields>)`` for every data line and ruled column.
 
+    Each data line is joined to its file's header layout (one row per file)
+    and to its feed's rule list (one small row per feed, broadcast); the rules
+    of columns the header holds then yield one cell each, valued from the
+    first position holding the column's name.
+
     ``files`` optionally restricts the checkable CSV files (one ``path`` column);
     ``only_unique`` keeps only the columns declared unique. Otherwise every
     data line also yields one marker cell with a null ``column_name``, so the
     same aggregation counts each file's data lines.
     """
-    per_file = zone.rule_lists if files is None else rule_lists(zone, files)
-    rules = F.filter("rules", lambda r: r["is_unique"]) if only_unique else F.col("rules")
+    layouts = zone.file_layouts if files is None else file_layouts(zone, files)
+    feed_rules = checked_broadcast(feed_rule_lists(zone))
+
+    def applies(r):
+        holds = F.array_contains(F.col("header"), r["column_name"])
+        return (holds & r["is_unique"]) if only_unique else holds
+
     cells = F.transform(
-        rules,
+        F.filter("rules", applies),
         lambda r: F.struct(
             r["column_name"].alias("column_name"),
-            F.get(F.col("fields"), r["position"] - 1).alias("value"),
+            F.get(F.col("fields"), F.array_position(F.col("header"), r["column_name"]).cast("int") - 1).alias("value"),
             *[r[f].alias(f) for f in CELL_FIELDS],
         ),
     )
     if not only_unique:
-        element = per_file.schema["rules"].dataType.elementType
+        element = feed_rules.schema["rules"].dataType.elementType
         marker = F.struct(
             F.lit(None).cast("string").alias("column_name"),
             F.lit(None).cast("string").alias("value"),
             *[F.lit(None).cast(element[f].dataType).alias(f) for f in CELL_FIELDS],
         )
         cells = F.concat(cells, F.array(marker))
-    lines = zone.data_lines(per_file.select("path"))
-    return lines.join(per_file, "path").select("path", "line_no", F.inline(cells))
+    lines = zone.data_lines(layouts.select("path"))
+    joined = lines.join(checked_broadcast(layouts), "path").join(feed_rules, "feed", "left")
+    joined = joined.withColumn("rules", F.coalesce("rules", F.array().cast(feed_rules.schema["rules"].dataType)))
+    return joined.select("path", "line_no", F.inline(cells))
 
 
-def rule_lists(zone, files: DataFrame | None) -> DataFrame:
-    """``(path, rules)``: every checkable CSV file with the array of its ruled columns."""
-    checkable = zone.checkable_csv
-    if files is not None:
-        checkable = checkable.join(files.select("path"), "path", "left_semi")
-    resolved = routing.resolve_dictionary(checkable, zone.dictionary, zone.rules)
-    ruled = resolved.join(zone.first_positions, ["path", "column_name"]).select(
-        "*",
+def feed_rule_lists(zone) -> DataFrame:
+    """``(feed, rules)``: each feed's normalised rules, bounds parsed once per rule."""
+    ruled = zone.rules.select(
+        "feed", "column_name", *RULE_FIELDS,
         F.when(F.col("data_type") == "number", bound_number(F.col("min_value"))).alias("min_num"),
         F.when(F.col("data_type") == "number", bound_number(F.col("max_value"))).alias("max_num"),
         F.when(F.col("data_type") == "date", bound_day(F.col("min_value"))).alias("min_day"),
         F.when(F.col("data_type") == "date", bound_day(F.col("max_value"))).alias("max_day"),
     )
-    rule_lists = ruled.groupBy("path").agg(
-        F.collect_list(F.struct("column_name", "position", *CELL_FIELDS)).alias("rules")
-    )
-    list_type = rule_lists.schema["rules"].dataType
-    per_file = checkable.select("path").join(rule_lists, "path", "left").select(
-        "path", F.coalesce("rules", F.array().cast(list_type)).alias("rules")
-    )
-    return checked_broadcast(materialize(per_file))
+    return ruled.groupBy("feed").agg(F.collect_list(F.struct("column_name", *CELL_FIELDS)).alias("rules"))
+
+
+def file_layouts(zone, files: DataFrame | None) -> DataFrame:
+    """``(path, feed, header)`` of checkable CSV files that have a header line."""
+    checkable = zone.checkable_csv
+    if files is not None:
+        checkable = checkable.join(files.select("path"), "path", "left_semi")
+    layouts = zone.headers.select("path", "header").join(checkable.select("path", "feed"), "path")
+    return materialize(layouts)
 
 
 def with_cell_values(cells: DataFrame) -> DataFrame:
