@@ -55,15 +55,17 @@ def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what}: key repeated, rejected ({sample})")
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it arrives in fewer partitions.
+def spread_small(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Round-robin a DataFrame over all cores when its input arrives in fewer partitions.
 
     A small input file is read as one split, which would put CPU-heavy
     per-row work (text parsing, rule evaluation) on a single core. Large
     inputs already have at least as many splits as cores and pass unchanged,
-    so no shuffle is added at scale.
+    so no shuffle is added at scale. ``source`` names the scan ``df`` is
+    derived from; its split count is known from the file listing, without
+    running any part of ``df``.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (source if source is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

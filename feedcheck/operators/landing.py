@@ -122,7 +122,8 @@ class LandingZone:
         lines = self.lines.where(F.col("line_no") > 1).select("path", "line_no", clean.alias("line"))
         lines = lines.where(F.col("line") != "")
         keep = self.csv_files.select("path") if paths is None else paths.select("path")
-        lines = spread_small(lines.join(checked_broadcast(keep, within=self.routes), "path", "left_semi"))
+        lines = spread_small(lines.join(checked_broadcast(keep, within=self.routes), "path", "left_semi"),
+                             source=self.lines)
         return lines.select(
             "path", "line_no", "line",
             parse_csv_line(F.col("line")).alias("fields"),
