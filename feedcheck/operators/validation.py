@@ -43,14 +43,19 @@ def message_of(code_col) -> F.Column:
     return F.element_at(mapping, code_col)
 
 
-def header_problem_files(zone) -> DataFrame:
-    """Paths with a blank, repeated, extra or missing column."""
+def header_findings(zone) -> DataFrame:
+    """``(path, code, sort_key, column_name)`` of every blank, repeated, extra or missing column.
+
+    Small (one row per problem) and used twice by a validation run: to keep
+    such files out of the value findings and as verdict candidates.
+    """
     return (
-        landing.check_blank_columns(zone).select("path")
-        .unionByName(landing.check_duplicate_columns(zone).select("path"))
-        .unionByName(landing.check_extra_columns(zone).select("path"))
-        .unionByName(landing.check_missing_columns(zone).select("path"))
-        .distinct()
+        _candidate(landing.check_blank_columns(zone), routing.CODE_BLANK_COLUMN, None, None)
+        .unionByName(_candidate(landing.check_duplicate_columns(zone), routing.CODE_DUPLICATE_COLUMN,
+                                "first_ordinal", "column_name"))
+        .unionByName(_candidate(landing.check_extra_columns(zone), routing.CODE_EXTRA_COLUMN, "ordinal", "column_name"))
+        .unionByName(_candidate(landing.check_missing_columns(zone), routing.CODE_MISSING_COLUMN,
+                                "ordinal", "column_name"))
     )
 
 
@@ -59,19 +64,25 @@ def empty_files(stats: DataFrame) -> DataFrame:
     return stats.where(F.col("column_name").isNull() & (F.col("data_rows") == 0)).select("path", "feed")
 
 
-def eligible_files(zone, stats: DataFrame | None = None) -> DataFrame:
-    """Checkable, non-empty files whose header has no problem."""
+def eligible_files(zone, stats: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
+    """Checkable, non-empty files whose header has no problem.
+
+    ``stats`` and ``headers`` may pass already computed rule statistics and
+    header findings.
+    """
     empty = landing.check_empty_files(zone) if stats is None else empty_files(stats)
+    headers = header_findings(zone) if headers is None else headers
     return (
         zone.checkable.join(empty.select("path"), "path", "left_anti")
-        .join(header_problem_files(zone), "path", "left_anti")
+        .join(headers.select("path"), "path", "left_anti")
     )
 
 
-def landing_findings(zone, stats: DataFrame | None = None) -> DataFrame:
+def landing_findings(zone, stats: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
     """All rule findings of eligible files: ``(path, column_name, rule, violations, code)``."""
     stats = rules.rule_stats(zone) if stats is None else stats
-    return rules.findings(stats).join(eligible_files(zone, stats).select("path"), "path", "left_semi")
+    eligible = eligible_files(zone, stats, headers).select("path")
+    return rules.findings(stats).join(eligible, "path", "left_semi")
 
 
 def _candidate(df: DataFrame, code, sort_key, column) -> DataFrame:
@@ -84,24 +95,22 @@ def _candidate(df: DataFrame, code, sort_key, column) -> DataFrame:
     )
 
 
-def verdicts(zone, stats: DataFrame | None = None) -> DataFrame:
+def verdicts(zone, stats: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
     """``(path, feed, code, column_name, message)`` for every listed file."""
     from feedcheck.sources.sinks import materialize
 
     stats = materialize(rules.rule_stats(zone)) if stats is None else stats
+    headers = materialize(header_findings(zone)) if headers is None else headers
     routes = zone.routes
     unreadable = routes.where("code = 0").where(~F.col("file_format").isin(*routing.CHECKABLE_FORMATS))
-    value_findings = landing_findings(zone, stats).where("violations > 0 AND rule <> 'type'")
+    value_findings = landing_findings(zone, stats, headers).where("violations > 0 AND rule <> 'type'")
     candidates = [
         _candidate(routes.where("code <> 0"), routing.CODE_UNROUTABLE, None, None),
         _candidate(routing.check_file_format(routes, zone.settings), routing.CODE_WRONG_FORMAT, None, None),
         _candidate(unreadable, routing.CODE_WRONG_FORMAT, None, None),
         _candidate(routing.check_dictionary_defined(routes, zone.dictionary), routing.CODE_NO_DICTIONARY, None, None),
         _candidate(empty_files(stats), routing.CODE_EMPTY_FILE, None, None),
-        _candidate(landing.check_blank_columns(zone), routing.CODE_BLANK_COLUMN, None, None),
-        _candidate(landing.check_duplicate_columns(zone), routing.CODE_DUPLICATE_COLUMN, "first_ordinal", "column_name"),
-        _candidate(landing.check_extra_columns(zone), routing.CODE_EXTRA_COLUMN, "ordinal", "column_name"),
-        _candidate(landing.check_missing_columns(zone), routing.CODE_MISSING_COLUMN, "ordinal", "column_name"),
+        headers,
         _candidate(
             rules.check_column_types(stats).join(stats.select("path", "column_name", "position"), ["path", "column_name"]),
             routing.CODE_WRONG_TYPE, "position", "column_name",

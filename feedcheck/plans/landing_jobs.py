@@ -47,8 +47,10 @@ def validate_zone(zone: LandingZone, out_root: str) -> dict[str, DataFrame]:
         files = files.join(verdict_table.read().select("path"), "path", "left_anti")
     pending = _restricted(zone, files)
     stats = materialize(rules.rule_stats(pending))
-    findings = validation.landing_findings(pending, stats).select("path", "column_name", "rule", "violations", "code")
-    new_verdicts = materialize(validation.verdicts(pending, stats))
+    headers = materialize(validation.header_findings(pending))
+    findings = validation.landing_findings(pending, stats, headers).select(
+        "path", "column_name", "rule", "violations", "code")
+    new_verdicts = materialize(validation.verdicts(pending, stats, headers))
     written_findings = _append(findings_table, findings)
     written_verdicts = _append(verdict_table, new_verdicts)
     rejected = new_verdicts.where("code <> 0").select("path", "feed", "code", "message")
