@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedcheck.llm import host_quality, url_rules
+from feedcheck.llm import byte_pairs, host_quality, url_rules
 from feedcheck.sources.sinks import materialize
 
 #: Host, path prefix and verdict of the rules for crawled pages.
@@ -33,3 +40,20 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     measured = materialize(host_quality.measure_text(docs).drop("text"))
     return host_quality.judge_measured(measured).select("doc_id", *host_quality.MEASURES, "base_failed", "kept")
+
+
+@F.arrow_udf("string")
+def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Digest of an array of token ids as little-endian unsigned 32-bit integers."""
+    for ids in batches:
+        data, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), np.asarray(ids.offsets)
+        yield pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    vocabulary = byte_pairs.load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", byte_pairs.encode_text("text", vocabulary).alias("ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
