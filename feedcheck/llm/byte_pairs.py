@@ -8,8 +8,10 @@ merges it wherever it stands, until no word has a known pair. A word that repeat
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from feedcheck.llm.words import ranges
+
 #: How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: About how many words' ids a Python worker remembers, and the letters of the longest among them.
-KNOWN_WORDS, KNOWN_BYTES = 200_000, 64
+#: The same for text that has only the first 256 characters of Unicode, where the classes can be written out.
+_PLAIN_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d"
+    r"| ?[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+"
+    r"| ?[0-9\xb2\xb3\xb9\xbc-\xbe]+"
+    r"| ?[^A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe\t-\r \x85\xa0]+"
+    r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+"
+)
+#: A Python worker forgets the words that it has encoded when they are more, or have more ids, than this.
+KNOWN_WORDS, KNOWN_IDS = 200_000, 2_000_000
 #: Rows that are encoded or decoded together.
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 250
 
 _NEVER = np.int64(2**62)
 
@@ -44,7 +56,7 @@ class BytePairs:
         special = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
         self.special = special
         self._cut = regex.compile("(" + "|".join(regex.escape(x) for x in sorted(special, key=len, reverse=True)) + ")")
-        self._words = regex.compile(WORD_PATTERN)
+        self._words, self._plain_words = regex.compile(WORD_PATTERN), re.compile(_PLAIN_PATTERN)
         self._byte_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self._byte_ids[byte] = vocab[letter]
@@ -60,7 +72,13 @@ class BytePairs:
         for token, i in special.items():
             tokens[i] = token.encode()
         self._tokens = tokens
-        self._known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Keep only the special tokens of the words encoded so far."""
+        self._known = {token: i for i, token in enumerate(self.special)}
+        self._ids = np.array([*self.special.values()], np.int32)
+        self._counts = np.ones(len(self.special), np.int64)
 
     def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after the other, and how many each word has."""
@@ -91,36 +109,35 @@ class BytePairs:
         order = np.argsort(word, kind="stable")
         return np.concatenate(done_ids or [ids])[order], np.bincount(word, minlength=len(words))
 
-    def _learn(self, words: set[str]) -> dict[str, list[int]]:
-        new = list(words)
-        ids, counts = self._merge([w.encode() for w in new])
-        ids, ends = ids.tolist(), np.cumsum(counts).tolist()
-        return {w: ids[a:b] for w, a, b in zip(new, [0, *ends], ends)}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
+    def _cut_words(self, text: str) -> list[str]:
+        words: list[str] = []
+        for part in self._cut.split(text) if self.special else [text]:
+            if part in self.special:
+                words.append(part)
+                continue
+            try:
+                part.encode("latin-1")
+                words += self._plain_words.findall(part)
+            except UnicodeEncodeError:
+                words += self._words.findall(part)
+        return words
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after the other, and where each text's ids begin and end."""
+        cut = [self._cut_words(text) for text in texts]
+        if len(self._known) > KNOWN_WORDS or len(self._ids) > KNOWN_IDS:
+            self._forget()
         known = self._known
-        if len(known) > KNOWN_WORDS or not known:
-            known.clear()
-            known.update({token: [i] for token, i in self.special.items()})
-        cut = []
-        for text in texts:
-            words: list[str] = []
-            for part in self._cut.split(text) if self.special else [text]:
-                words += [part] if part in self.special else self._words.findall(part)
-            cut.append(words)
-        new = {w for words in cut for w in words if w not in known}
-        known.update(self._learn(new))
-        out = []
-        for words in cut:
-            ids: list[int] = []
-            for w in words:
-                ids += known[w]
-            out.append(np.array(ids, np.int32))
-        for w in new:
-            if len(w) > KNOWN_BYTES:
-                del known[w]
-        return out
+        new = list(set().union(*cut).difference(known))
+        ids, counts = self._merge([w.encode() for w in new])
+        known.update(zip(new, range(len(known), len(known) + len(new))))
+        self._ids = np.append(self._ids, ids.astype(np.int32))
+        self._counts = np.append(self._counts, counts)
+        ends = [0, *accumulate(map(len, cut))]
+        at = np.fromiter(map(known.__getitem__, chain.from_iterable(cut)), np.int64, ends[-1])
+        counts = self._counts[at]
+        return (self._ids[ranges((np.cumsum(self._counts) - self._counts)[at], counts)],
+                np.append(0, np.cumsum(counts))[ends])
 
     def decode(self, ids: list[int]) -> str:
         """Text of token ids; bytes that aren't UTF-8 become U+FFFD. An unknown id is an error."""
@@ -149,29 +166,26 @@ def encode_text(text: Column | str, vocabulary: Broadcast) -> Column:
     The text of a special token becomes that token, as the public tokenizers do by default.
     """
 
+    @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         pairs = _read(vocabulary.value)
 
         def some(texts: pa.Array) -> pa.Array:
-            ids = pairs.encode(texts.fill_null("").to_pylist())
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            ids, ends = pairs.encode(texts.fill_null("").to_pylist())
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
         return _by_rows(column, some, pa.list_(pa.int32()))
 
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(encode, batches)
-
-    return F.arrow_udf(encoded, "array<int>")(text)
+    return encode(text)
 
 
 def decode_ids(ids: Column | str, vocabulary: Broadcast) -> Column:
     """Text of a column of token ids; null and an empty array give empty text."""
 
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
         pairs = _read(vocabulary.value)
-        for column in batches:
-            yield _by_rows(column, lambda x: pa.array([pairs.decode(i or []) for i in x.to_pylist()], pa.string()),
-                           pa.string())
+        return _by_rows(column, lambda x: pa.array([pairs.decode(i or []) for i in x.to_pylist()], pa.string()),
+                        pa.string())
 
-    return F.arrow_udf(decoded, "string")(ids)
+    return decode(ids)
