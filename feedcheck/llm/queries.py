@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from feedcheck.llm import byte_pairs, host_quality, url_rules
+from feedcheck.llm import byte_pairs, host_quality, near_duplicates, repeated_passages, url_rules
 from feedcheck.sources.sinks import materialize
 
 #: Host, path prefix and verdict of the rules for crawled pages.
@@ -42,12 +42,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_quality.judge_measured(measured).select("doc_id", *host_quality.MEASURES, "base_failed", "kept")
 
 
-@F.arrow_udf("string")
-def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@F.arrow_udf(StringType())
+def _ids_sha256(ids: pa.Array) -> pa.Array:
     """Digest of an array of token ids as little-endian unsigned 32-bit integers."""
-    for ids in batches:
-        data, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), np.asarray(ids.offsets)
-        yield pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+    data, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), np.asarray(ids.offsets)
+    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +56,17 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", byte_pairs.encode_text("text", vocabulary).alias("ids")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
         F.sha2(byte_pairs.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id of its group of near-duplicates, and whether it is that one."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(docs).select("doc_id", "group_id", "first")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many repeat an earlier passage, and a digest of the others."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
