@@ -4,8 +4,10 @@ A document is a bag of phrases. BagMinHash samples it: each phrase and weight le
 process of points in time, the same in every document, and each of ``COMPONENTS`` slots keeps its
 earliest point; two bags agree in a slot with the probability of their weighted Jaccard similarity.
 Documents that agree in a whole band of slots are compared by their true bags. Equal documents are
-one node from the start, and within a bucket documents are compared with a few leaders first, so
-that a large group of copies costs a few comparisons for each of its members.
+one node from the start, and within a bucket documents are compared with a few leaders, so that a
+large group of copies costs a few comparisons for each of its members. The first leader is the member
+with the most company in all of its buckets: the text that the others were copied from, as a rule. A
+link that no leader shows is found in the buckets that its two documents share with few others.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ PHRASE_WORDS, SIMILARITY = 5, 0.8
 #: Slots of a signature. With 20 bands of 5, pairs of similarity 0.8 are missed 4 times in 10,000.
 BANDS, BAND_SLOTS = 20, 5
 COMPONENTS = BANDS * BAND_SLOTS
-#: Rounds in which the members of a bucket meet one leader each, before all that is open is compared.
+#: Rounds in which the members of a bucket meet one leader each.
 LEADER_ROUNDS = 3
+#: After that, what is still unconnected is compared pair by pair within buckets of at most this size.
+SMALL_BUCKET = 50
 
 #: Letters and digits, case ignored: what is left of a text when its layout and punctuation change.
 _WORD = np.zeros(256, bool)
@@ -170,17 +174,17 @@ def connect(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's members that no link connects yet: with one leader, or all in the last turn."""
+    """Pairs of a bucket's members that no link connects yet: with one leader, or all in small buckets."""
     rows = members.join(labels, "node")
+    rank = F.xxhash64("node", F.lit(turn)) if turn else -F.col("company")
     mixed = rows.groupBy("bucket").agg(
         F.min("label").alias("low"), F.max("label").alias("high"),
-        F.min(F.struct((F.xxhash64("node", F.lit(turn)) if turn else F.col("node")).alias("rank"), "node", "label")).alias("leader"))
-    mixed = mixed.where("low != high")
+        F.min(F.struct(rank.alias("rank"), "node", "label")).alias("leader")).where("low != high")
     if turn < LEADER_ROUNDS:
         other = mixed.select("bucket", F.col("leader.node").alias("other"), F.col("leader.label").alias("other_label"))
         pairs = rows.join(other, "bucket").where("label != other_label")
     else:
-        rest = rows.join(mixed.select("bucket"), "bucket")
+        rest = rows.where(F.col("n") <= SMALL_BUCKET).join(mixed.select("bucket"), "bucket")
         other = rest.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
         pairs = rest.join(other, "bucket").where("label < other_label")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
@@ -206,10 +210,11 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     nodes = materialize(signed.where("content is not null").groupBy("content").agg(F.min("row_key").alias("node")))
     bands = (signed.join(nodes.select(F.col("node").alias("row_key")), "row_key")
              .select(F.col("row_key").alias("node"), F.explode("bands").alias("bucket")).distinct())
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(bands.join(shared, "bucket"))
-    linked = materialize(members.select("node").distinct())
-    texts = materialize(rows.select(F.col("row_key").alias("node"), "text").join(linked, "node")
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(bands.join(shared, "bucket"))
+    linked = materialize(shared.groupBy("node").agg(F.sum("n").alias("company")))
+    members = materialize(shared.join(linked, "node"))
+    texts = materialize(rows.select(F.col("row_key").alias("node"), "text").join(linked.select("node"), "node")
                         .dropDuplicates(["node"]))
     labels, found, tried = linked.select("node", F.col("node").alias("label")), [], []
     for turn in range(LEADER_ROUNDS + 1):

@@ -7,11 +7,14 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from feedcheck.llm import byte_pairs, host_quality, near_duplicates, repeated_passages, url_rules
+from feedcheck.llm import (
+    byte_pairs, class_model, contamination, host_quality, near_duplicates, page_text,
+    repeated_passages, url_rules, word_languages, word_quality,
+)
 from feedcheck.sources.sinks import materialize
 
 #: Host, path prefix and verdict of the rules for crawled pages.
@@ -28,6 +31,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one part of ``parts`` by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -70,3 +78,44 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return repeated_passages.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(3, 1))
+    model = word_languages.train_languages(docs.where("not held_out and doc_id is not null"))
+    found = docs.select("doc_id", "held_out", word_languages.language_of(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is labelled as good, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(3, 1))
+    labels = _table(spark, tables_dir, "labels").where(~_held_out(3, 1))
+    model = word_quality.train_quality(docs.where("not held_out"), labels)
+    scored = docs.select("doc_id", "held_out", word_quality.score_quality(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that benchmark items have too, and a digest of these items' ids."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, _table(spark, tables_dir, "benchmark"))
+    ids = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a class-based model of nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = class_model.score_texts(docs, docs.where(~_held_out(10, 0)))
+    return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without its site's template."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = page_text.extract_pages(pages)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

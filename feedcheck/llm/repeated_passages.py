@@ -25,6 +25,8 @@ from feedcheck.llm.words import (
 MIN_WORDS = 20
 #: Words in an anchor. Every passage has ``MIN_WORDS - ANCHOR_WORDS + 1`` phrases of this size.
 ANCHOR_WORDS = 5
+#: Bytes of an edge's hash that travel with its path. Only edges with the same anchor are compared.
+SENT = 6
 
 _LAST = 2**63 - 1
 _PATHS = "anchor long, doc long, version int, start int, n int, edges binary"
@@ -82,8 +84,8 @@ def _paths(min_words: int):
                     # A decided span needs no anchor: any even spread will do.
                     key = mix(doc[at].astype(np.uint64) + place[at].astype(np.uint64)) if known else anchor[at]
                     data = pa.nulls(len(at), pa.binary()) if known else pa.Array.from_buffers(
-                        pa.binary(), len(at), [None, pa.py_buffer(np.append(runs, len(own)).astype(np.int32) * 8),
-                                               pa.py_buffer(edges[own])])
+                        pa.binary(), len(at), [None, pa.py_buffer(np.append(runs, len(own)).astype(np.int32) * SENT),
+                                               pa.py_buffer(edges[own].view(np.uint8).reshape(-1, 8)[:, :SENT].copy())])
                     yield pa.record_batch({
                         "anchor": key.view(np.int64), "doc": doc[at], "version": version[at],
                         "start": place[at].astype(np.int32), "n": sizes.astype(np.int32), "edges": data})
@@ -100,8 +102,10 @@ def _repeats(min_words: int):
             doc, start, n = (batch[x].to_numpy().astype(np.int64) for x in ("doc", "start", "n"))
             version, anchor = batch["version"].to_numpy(), batch["anchor"].to_numpy()
             decided = batch["edges"].is_null().to_numpy(zero_copy_only=False)
-            edges = np.frombuffer(b"".join(batch["edges"].drop_null().to_pylist()), np.uint64)
             row = np.repeat(np.flatnonzero(~decided), n[~decided])
+            edges = np.zeros((len(row), 8), np.uint8)
+            edges[:, :SENT] = np.frombuffer(b"".join(batch["edges"].drop_null().to_pylist()), np.uint8).reshape(-1, SENT)
+            edges = edges.reshape(-1).view(np.uint64) ^ mix(anchor.view(np.uint64))[row]
             place = ranges(start[~decided], n[~decided])
             before = len(held[0])
             together = [np.concatenate(x) for x in zip(held, (edges, doc[row], place))]
