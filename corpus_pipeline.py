@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.llm.byte_pairs import decode_ids, encode_text, load_vocabulary
-from feedcheck.llm.contamination import find_contamination
+from feedcheck.llm.contamination import drop_contaminated
 from feedcheck.llm.host_quality import drop_low_quality
 from feedcheck.llm.near_duplicates import drop_near_duplicates
 from feedcheck.llm.repeated_passages import remove_repeats
@@ -17,7 +17,7 @@ from feedcheck.sources.sinks import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a host that mostly does."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't give away items of the benchmark."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_contamination(docs, benchmark).where("not contaminated").select(*docs.columns)
+    return drop_contaminated(docs, benchmark).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

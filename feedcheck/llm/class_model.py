@@ -58,7 +58,7 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _unit(hashes: np.ndarray, last: np.ndarray, clustered: np.ndarray) -> np.ndarray:
     """Index of a clustered word, or that of its ending."""
     at = np.minimum(np.searchsorted(clustered, hashes), len(clustered) - 1)
-    return np.where(clustered[at] == hashes, at, len(clustered) + last % ENDINGS)
+    return np.where(clustered[at] == hashes, at, len(clustered) + last.astype(np.int64) % ENDINGS)
 
 
 def _previous(units: np.ndarray, firsts: np.ndarray, end: int) -> np.ndarray:
@@ -154,7 +154,10 @@ def _score(texts: Texts, model: Classes, word: np.ndarray, n: np.ndarray, total:
     a, b = model.classes[before], model.classes[unit]
     k = len(model.totals)
     follow = (model.follows[a, b] + ADDED) / (model.follows.sum(1)[a] + ADDED * k)
-    classed = follow * count / np.maximum(model.totals[b], 1)
+    # Only a class of endings has words that training lacks, at most as many as there are words.
+    emits = np.where(unit < len(model.words), count / np.maximum(model.totals[b], 1),
+                     (count + ADDED) / (model.totals[b] + ADDED * (size + 1)))
+    classed = follow * emits
     mixed = CLASS_SHARE * classed + (1 - CLASS_SHARE) * base
     add = lambda x: np.add.reduceat(x, firsts[:-1])
     return {"n_tokens": np.diff(firsts), "n_known": add((count > 0).astype(np.int64)),

@@ -108,3 +108,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         "items": F.coalesce(F.array_distinct(listed), F.array().cast("array<long>")),
     }).withColumn("contaminated", (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
         .drop("_row", "_hits", "_runs", "words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``find_contamination`` doesn't mark, with the columns of ``docs``."""
+    key = F.xxhash64(doc_id, text)
+    found = find_contamination(docs.select(key.alias("_key"), doc_id, text), benchmark, text, doc_id)
+    # Written before it is filtered: a filter would be pushed below the comparison and repeat it.
+    marked = materialize(found.select("_key", "contaminated")).where("contaminated").select("_key").distinct()
+    return docs.withColumn("_key", key).join(materialize(marked), "_key", "left_anti").drop("_key")

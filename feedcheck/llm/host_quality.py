@@ -119,6 +119,10 @@ def judge_measured(measured: DataFrame, host: str = "source") -> DataFrame:
             .drop("_host", "_bad"))
 
 
-def drop_low_quality(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def drop_low_quality(docs: DataFrame, text: str = "text", host: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``judge_measured`` keeps, with the columns of ``docs``."""
-    return judge_measured(measure_text(docs, text), host).where("kept").select(*docs.columns)
+    key = F.xxhash64(doc_id, host, text)
+    # Written before it is filtered: a filter would be pushed below the measures and compute them again.
+    measured = materialize(measure_text(docs.select(key.alias("_row"), host, text), text).drop(text))
+    rejected = materialize(judge_measured(measured, host).where("not kept").select("_row").distinct())
+    return docs.withColumn("_row", key).join(rejected, "_row", "left_anti").drop("_row")
