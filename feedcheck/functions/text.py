@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 # One CSV field per match, each preceded by a comma (one is prepended to the
 # line). A quoted field must end at a comma or at the end of the line; anything
 # else is read as plain text up to the next comma.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# The possessive quantifiers never step back, so a long field needs no deep stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # A number: optional sign, digits with an optional fraction or a fraction
 # alone, and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # A date: yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss with
 # an optional fraction.
-DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?)?$"
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?)?\z"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Rule texts that switch a rule off, compared in lower case.
 OFF_VALUES = ("", " ", "na", "null")
@@ -145,7 +146,7 @@ def date_format_regex(pattern: str) -> tuple[str, list[str]]:
         else:
             regex += re.escape(pattern[i])
             i += 1
-    return regex + "$", groups
+    return regex + r"\z", groups
 
 
 def matches_date_format(value: Column, pattern: str) -> Column:
@@ -174,7 +175,7 @@ def matches_date_format(value: Column, pattern: str) -> Column:
 def number_format_regex(pattern: str) -> str:
     """A regular expression for a number pattern; ``#0`` is an optional '-' and digits."""
     if pattern == "#0":
-        return r"^-?[0-9]+$"
+        return r"^-?[0-9]+\z"
     body = ""
     for ch in pattern:
         if ch in "#0":
@@ -184,7 +185,7 @@ def number_format_regex(pattern: str) -> str:
         else:
             body += re.escape(ch)
     body = re.sub(r"(\[0-9\])+", "[0-9]+", body)
-    return "^-?" + body + "$"
+    return "^-?" + body + r"\z"
 
 
 def matches_format(value: Column, data_type: str | None, pattern: str) -> Column:
@@ -193,7 +194,7 @@ def matches_format(value: Column, data_type: str | None, pattern: str) -> Column
         return matches_date_format(value, pattern)
     if data_type == "number":
         return value.rlike(number_format_regex(pattern))
-    return value.rlike("^(?:" + pattern + ")$")
+    return value.rlike("^(?:" + pattern + r")\z")
 
 
 def parse_with_date_format(value: Column, pattern: str) -> Column:

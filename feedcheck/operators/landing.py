@@ -187,9 +187,9 @@ def check_missing_columns(zone: LandingZone) -> DataFrame:
 def check_empty_files(zone: LandingZone) -> DataFrame:
     """Checkable files without data rows (1006): no non-empty CSV line after the
     header, or no typed row from the Parquet file."""
-    with_lines = zone.lines.where(F.col("line_no") > 1).where(strip_cr(F.col("line")) != "").select("path")
+    with_lines = zone.lines.where(F.col("line_no") > 1).where(strip_cr(F.col("line")) != "").select("path").distinct()
     csv_empty = zone.checkable.where("file_format = 'csv'").join(with_lines, "path", "left_anti")
-    typed = zone.typed_rows.select(F.col(zone.source_column).alias("path"))
+    typed = zone.typed_rows.select(F.col(zone.source_column).alias("path")).distinct()
     parquet_empty = zone.checkable.where("file_format = 'parquet'").join(typed, "path", "left_anti")
     return csv_empty.unionByName(parquet_empty).select(
         "path", "feed", F.lit(routing.CODE_EMPTY_FILE).alias("code")

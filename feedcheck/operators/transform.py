@@ -127,22 +127,27 @@ def apply_config(df: DataFrame, config: dict, mappings: list[dict]) -> DataFrame
 
 
 def run_order(configs: list[dict]) -> list[dict]:
-    """Configs ordered so that each runs after the one it depends on, then by config order."""
-    by_transformation = {c["transformation"]: c for c in configs}
+    """Configs ordered so that each runs after the one it depends on, then by config order.
+
+    Several outputs may share a transformation; one that depends on it gets the first of them.
+    """
+    by_transformation: dict[str, dict] = {}
+    for config in sorted(configs, key=lambda c: (c["config_order"], c["output_table"])):
+        by_transformation.setdefault(config["transformation"], config)
     done, ordered = set(), []
 
     def visit(config, trail=()):
-        name = config["transformation"]
-        if name in done:
+        if id(config) in done:
             return
-        if name in trail:
+        name = config["transformation"]
+        if id(config) in trail:
             raise ValueError(f"transformation dependency cycle through {name!r}")
         dep = config["dependent_transformation"]
         if dep:
             if dep not in by_transformation:
                 raise ValueError(f"{name!r} depends on unknown transformation {dep!r}")
-            visit(by_transformation[dep], trail + (name,))
-        done.add(name)
+            visit(by_transformation[dep], (*trail, id(config)))
+        done.add(id(config))
         ordered.append(config)
 
     for config in sorted(configs, key=lambda c: (c["config_order"], c["output_table"])):

@@ -53,5 +53,5 @@ def run_feed(
         else:
             written = VersionedTable(spark, f"{out_root}/tables/{config['output_table']}").write(result)
         outputs[config["output_table"]] = written
-        by_transformation[config["transformation"]] = written
+        by_transformation.setdefault(config["transformation"], written)
     return outputs

@@ -43,18 +43,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers below ``root`` whose write has committed."""
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders below ``root`` whose write has committed, by version number.
+
+    Each attempt to write a version has a folder of its own, so what a failed one left is never in
+    the way. Of two attempts that both committed, the first by name counts.
+    """
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[1:]))
-    return sorted(versions)
+        return {}
+    versions: dict[int, str] = {}
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()):
+        number = name[len(_VERSION_PREFIX):].partition("-")[0]
+        if name.startswith(_VERSION_PREFIX) and number.isdigit() and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            versions.setdefault(int(number), f"{root}/{name}")
+    return versions
 
 
 class VersionedTable:
@@ -66,20 +69,16 @@ class VersionedTable:
         self.fmt = fmt
 
     def versions(self) -> list[int]:
-        return committed_versions(self.spark, self.root)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/{_VERSION_PREFIX}{version:06d}"
+        return sorted(committed_versions(self.spark, self.root))
 
     def exists(self) -> bool:
         return bool(self.versions())
 
     def read(self, version: int | None = None) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        folders = committed_versions(self.spark, self.root)
+        if not folders:
             raise FileNotFoundError(f"no committed version below {self.root}")
-        chosen = versions[-1] if version is None else version
-        return self.spark.read.format(self.fmt).load(self.version_path(chosen))
+        return self.spark.read.format(self.fmt).load(folders[max(folders) if version is None else version])
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return the written table.
@@ -87,8 +86,8 @@ class VersionedTable:
         The previous version stays untouched and current until this write
         commits. Reading the result back cuts the lineage of ``df``.
         """
-        versions = self.versions()
-        target = self.version_path((versions[-1] + 1) if versions else 1)
+        number = max(self.versions(), default=0) + 1
+        target = f"{self.root}/{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
