@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from feedcheck.sources.sinks import VersionedTable
 from feedcheck.operators import validation
 from feedcheck.plans import landing_jobs, shipment_jobs
 from test_landing_verdicts import CASES, ROOT, build_zone
@@ -70,5 +71,7 @@ def test_upsert_keeps_latest_and_applies_each_file_once(spark):
     assert got == {1: "DELIVERED", 2: "BOOKED", 3: None}
     again = shipment_jobs.upsert_latest(spark, rows, root, columns=["extracted_at", "status"], files_per_batch=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
-    applied = spark.read.parquet(f"{root}/applied_files/v{len([1, 2, 3]):06d}")
+    table = VersionedTable(spark, f"{root}/applied_files")
+    assert table.versions() == [1, 2, 3]
+    applied = table.read()
     assert applied.count() == 3
