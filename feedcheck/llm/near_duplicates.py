@@ -3,17 +3,17 @@
 A document is a bag of phrases. BagMinHash samples it: each phrase and weight level has a Poisson
 process of points in time, the same in every document, and each of ``COMPONENTS`` slots keeps its
 earliest point; two bags agree in a slot with the probability of their weighted Jaccard similarity.
-Documents that agree in a whole band of slots are compared by their true bags. Equal documents are
-one node from the start, and within a bucket documents are compared with a few leaders, so that a
-large group of copies costs a few comparisons for each of its members. The first leader is the member
-with the most company in all of its buckets: the text that the others were copied from, as a rule. A
-link that no leader shows is found in the buckets that its two documents share with few others.
+Documents that agree in a whole band of slots (a bucket) are compared by their true bags. Equal
+documents are one node from the start. Each member of a bucket first meets its leader, the member with
+the most company in all of its buckets: the text that the others were copied from, as a rule. That
+connects a large group of copies with one comparison for each of its members. What a bucket holds
+besides its largest group is then compared with all of its members, in blocks of bounded size that
+return no more links than it takes to connect them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,10 @@ PHRASE_WORDS, SIMILARITY = 5, 0.8
 #: Slots of a signature. With 20 bands of 5, pairs of similarity 0.8 are missed 4 times in 10,000.
 BANDS, BAND_SLOTS = 20, 5
 COMPONENTS = BANDS * BAND_SLOTS
-#: Rounds in which the members of a bucket meet one leader each.
-LEADER_ROUNDS = 3
-#: After that, what is still unconnected is compared pair by pair within buckets of at most this size.
-SMALL_BUCKET = 50
+#: Bytes of text in a part of a bucket; two parts are compared in one piece. A short text counts as ``LEAST_BYTES``.
+PART_BYTES, LEAST_BYTES = 2_000_000, 1_000
+#: Numbers in a piece of the matrix of texts and phrases.
+MATRIX_SIZE = 4_000_000
 
 #: Letters and digits, case ignored: what is left of a text when its layout and punctuation change.
 _WORD = np.zeros(256, bool)
@@ -173,21 +173,66 @@ def connect(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's members that no link connects yet: with one leader, or all in small buckets."""
-    rows = members.join(labels, "node")
-    rank = F.xxhash64("node", F.lit(turn)) if turn else -F.col("company")
-    mixed = rows.groupBy("bucket").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"),
-        F.min(F.struct(rank.alias("rank"), "node", "label")).alias("leader")).where("low != high")
-    if turn < LEADER_ROUNDS:
-        other = mixed.select("bucket", F.col("leader.node").alias("other"), F.col("leader.label").alias("other_label"))
-        pairs = rows.join(other, "bucket").where("label != other_label")
-    else:
-        rest = rows.where(F.col("n") <= SMALL_BUCKET).join(mixed.select("bucket"), "bucket")
-        other = rest.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
-        pairs = rest.join(other, "bucket").where("label < other_label")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+def _common(hashes: np.ndarray, row: np.ndarray, n_rows: int, of: np.ndarray) -> np.ndarray:
+    """How many phrases each of the rows ``of`` shares with every row, repeated ones as often as both have them."""
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])))
+    occurrence = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
+    _, phrase, count = np.unique(mix(hashes + mix(occurrence.astype(np.uint64))), return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1
+    shared = count[phrase] > 1
+    phrase, row = number[phrase[shared]], row[shared]
+    order = np.argsort(phrase, kind="stable")
+    phrase, row = phrase[order], row[order]
+    out = np.zeros((len(of), n_rows), np.float32)
+    width = max(1, MATRIX_SIZE // n_rows)
+    for begin in range(0, int(phrase[-1]) + 1 if len(phrase) else 0, width):
+        own = slice(*np.searchsorted(phrase, [begin, begin + width]))
+        has = np.zeros((n_rows, min(width, int(phrase[-1]) + 1 - begin)), np.float32)
+        has[row[own], phrase[own] - begin] = 1
+        out += has[of] @ has.T
+    return out
+
+
+def _connecting_links(block: pa.Table) -> pa.Table:
+    """Links of similarity ``SIMILARITY`` that connect the labels of a block, from its ``open`` rows to all."""
+    node = block["node"].to_numpy()
+    _, label = np.unique(block["label"].to_numpy(), return_inverse=True)
+    of = np.flatnonzero(block["open"].to_numpy())
+    hashes, row, _ = _phrases(next(texts_of(block["text"], 2**62)))
+    total = np.bincount(row, minlength=len(node))
+    both = _common(hashes, row, len(node), of)
+    a, b, group = [], [], np.arange(len(node))
+    for i, shared in zip(of, both.astype(np.float64)):
+        near = np.flatnonzero(shared / np.maximum(total[i] + total - shared, 1) >= SIMILARITY)
+        groups, at = np.unique(group[label[near]], return_index=True)
+        new = groups != group[label[i]]
+        if new.any():
+            a.append(np.full(new.sum(), node[i]))
+            b.append(node[near[at[new]]])
+            group[np.isin(group, groups[new])] = group[label[i]]
+    return pa.table({"a": np.concatenate([node[:0], *a]), "b": np.concatenate([node[:0], *b])})
+
+
+def _link_rest(followers: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of a bucket that have different labels so far.
+
+    A bucket is dealt into parts by its bytes, and every two parts meet in one block. Only rows outside
+    the bucket's most frequent label are compared, with all rows of the block.
+    """
+    rows = materialize(followers.join(labels, "node").join(texts.select("node", "size"), "node"))
+    mixed = (rows.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+             .groupBy("bucket").agg(F.count("*").alias("labels"), F.max(F.struct("n", "label")).alias("main"),
+                                    F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts"))
+             .where("labels > 1"))
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    blocks = (rows.join(mixed, "bucket")
+              .select("bucket", "node", "label", (F.col("label") != F.col("main.label")).alias("open"),
+                      part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+              .join(texts.select("node", "text"), "node"))
+    return (blocks.groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            .applyInArrow(_connecting_links, "a long, b long"))
 
 
 def row_key_of(text: str = "text", doc_id: str = "doc_id") -> Column:
@@ -213,21 +258,23 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(bands.join(shared, "bucket"))
     linked = materialize(shared.groupBy("node").agg(F.sum("n").alias("company")))
-    members = materialize(shared.join(linked, "node"))
     texts = materialize(rows.select(F.col("row_key").alias("node"), "text").join(linked.select("node"), "node")
-                        .dropDuplicates(["node"]))
-    labels, found, tried = linked.select("node", F.col("node").alias("label")), [], []
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = reduce(lambda x, y: x.join(y, ["a", "b"], "left_anti"), tried, _open_pairs(members, labels, turn))
-        compared = materialize(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", bag_similarity("text_a", "text_b").alias("similarity")))
-        tried.append(compared.select("a", "b"))
-        links = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        if not links.isEmpty():
-            found.append(links)
-            labels = connect(linked, reduce(DataFrame.union, found))
+                        .dropDuplicates(["node"])
+                        .withColumn("size", F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).cast("long")))
+    members = shared.join(linked, "node")
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node")).alias("first"))
+    followers = materialize(shared.join(leaders.select("bucket", F.col("first.node").alias("leader")), "bucket")
+                            .where("node != leader").select("bucket", "node", "leader"))
+    pairs = followers.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = materialize(
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", bag_similarity("text_a", "text_b").alias("similarity"))
+    ).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    labels = connect(linked, links)
+    rest = materialize(_link_rest(followers, labels, texts))
+    if not rest.isEmpty():
+        labels = connect(linked, links.union(rest))
     grouped = materialize(
         signed.drop("bands").join(nodes, "content", "left").join(labels, "node", "left")
         .select("doc_id", "row_key", F.coalesce("label", "node", "row_key").alias("group")))
