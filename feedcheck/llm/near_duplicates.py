@@ -30,7 +30,7 @@ PHRASE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SLOTS = 20, 5
 COMPONENTS = BANDS * BAND_SLOTS
 #: Bytes of text in a part of a bucket; two parts are compared in one piece. A short text counts as ``LEAST_BYTES``.
-PART_BYTES, LEAST_BYTES = 2_000_000, 1_000
+PART_BYTES, LEAST_BYTES = 500_000, 1_000
 #: Numbers in a piece of the matrix of texts and phrases.
 MATRIX_SIZE = 4_000_000
 

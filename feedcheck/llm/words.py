@@ -7,14 +7,13 @@ the words of a few thousand texts together, and a word or phrase is known by a 6
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled together; only a text that is longer by itself exceeds it.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE, _STEP = 0x9E3779B97F4A7C15 | 1, 0xD6E8FEB86659FD93
 
@@ -73,19 +72,20 @@ def find_words(texts: Texts, is_word: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, texts.offsets))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``base`` and of its inverse, modulo 2 ** 64."""
-    out = []
-    for x in (base, pow(base, -1, 2**64)):
-        powers = np.full(size, x, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+#: For each base, the longest powers computed so far in this process.
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _powers_for(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(1 << (size - 1).bit_length(), 1 << 16) if size > 1 else 1 << 16, base)
+    """At least ``size`` powers of ``base`` and of its inverse, modulo 2 ** 64."""
+    if base not in _powers or len(_powers[base][0]) < size:
+        out = []
+        for x in (base, pow(base, -1, 2**64)):
+            powers = np.full(max(1 << (size - 1).bit_length(), 1 << 16), x, np.uint64)
+            powers[0] = 1
+            out.append(np.multiply.accumulate(powers))
+        _powers[base] = out[0], out[1]
+    return _powers[base]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
