@@ -114,9 +114,14 @@ def rule_text(text: Column) -> Column:
     return F.when(text.isNull() | F.lower(text).isin(*OFF_VALUES), F.lit(None).cast("string")).otherwise(text)
 
 
+def stripped(text: Column | str) -> Column:
+    """A text without the white space around it, tabs and line ends included."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def trimmed_order(text: Column) -> Column:
     """A run order: the trimmed text read as a whole number, else 1."""
-    trimmed = F.trim(text)
+    trimmed = stripped(text)
     return F.coalesce(
         F.when(trimmed.rlike(WHOLE_NUMBER_PATTERN), trimmed.try_cast("int")), F.lit(1)
     )
@@ -214,7 +219,8 @@ def parse_with_date_format(value: Column, pattern: str) -> Column:
 def timestamp_of_text(value: Column) -> Column:
     """The moment a ``yyyy-MM-dd[( |T)HH:mm:ss[.f]]`` text names, else null."""
     day = F.regexp_extract(value, DATE_PATTERN, 1)
-    rest = F.regexp_extract(value, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]?(.*)$", 1)
+    # Spark keeps microseconds; further digits are cut.
+    rest = F.regexp_extract(value, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]?([0-9:]*(?:\.[0-9]{1,6})?)", 1)
     stamp = F.try_to_timestamp(
         F.concat(day, F.lit(" "), F.when(rest == "", F.lit("00:00:00")).otherwise(rest)),
         F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"),

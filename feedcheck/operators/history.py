@@ -28,9 +28,9 @@ def business_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in BOOKKEEPING_COLUMNS]
 
 
-def with_record_hash(df: DataFrame) -> DataFrame:
-    """``df`` with ``record_hash`` (re)computed over its business columns."""
-    return df.withColumn(HASH, record_hash(df))
+def with_record_hash(df: DataFrame, untracked: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with ``record_hash`` (re)computed over its business columns other than ``untracked``."""
+    return df.withColumn(HASH, record_hash(df, (*BOOKKEEPING_COLUMNS, *untracked)))
 
 
 def align(history: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -51,10 +51,10 @@ def align(history: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame
     return history, snapshot, columns
 
 
-def _prepare(history: DataFrame, snapshot: DataFrame):
+def _prepare(history: DataFrame, snapshot: DataFrame, untracked: tuple[str, ...] = ()):
     history, snapshot, columns = align(history, snapshot)
-    h = with_record_hash(history.select(*columns, F.col(FROM).cast("date"), F.col(UPTO).cast("date")))
-    s = with_record_hash(snapshot.select(*columns)).dropDuplicates([HASH])
+    h = with_record_hash(history.select(*columns, F.col(FROM).cast("date"), F.col(UPTO).cast("date")), untracked)
+    s = with_record_hash(snapshot.select(*columns), untracked).dropDuplicates([HASH])
     return h, s, columns
 
 
@@ -87,9 +87,14 @@ def unchanged_rows(history: DataFrame, snapshot: DataFrame, day: datetime.date |
     return _output(h.join(s.select(HASH), HASH, "left_semi"), columns)
 
 
-def merge_snapshot(history: DataFrame, snapshot: DataFrame, day: datetime.date) -> DataFrame:
-    """The new history after merging a full snapshot taken on ``day`` (one join)."""
-    h, s, columns = _prepare(history, snapshot)
+def merge_snapshot(history: DataFrame, snapshot: DataFrame, day: datetime.date,
+                   untracked: tuple[str, ...] = ()) -> DataFrame:
+    """The new history after merging a full snapshot taken on ``day`` (one join).
+
+    A change in ``untracked`` columns alone, such as a load time, opens no new version: the row keeps
+    the values it has there.
+    """
+    h, s, columns = _prepare(history, snapshot, untracked)
     closed = h.where(F.col(UPTO).isNotNull())
     open_ = h.where(F.col(UPTO).isNull()).select(
         *[F.col(c).alias(f"h_{c}") for c in columns], F.col(FROM).alias("h_from"), HASH, F.lit(True).alias("in_h")

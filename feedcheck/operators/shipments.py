@@ -7,7 +7,7 @@ holds a large share of the rows is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,8 +67,7 @@ def first_versions(shipments: DataFrame, key: str = "shipment_id", version: str
 
 def late_rows(shipments: DataFrame, max_lag_hours: float = 72.0) -> DataFrame:
     """Rows extracted more than ``max_lag_hours`` after booking."""
-    lag = (F.unix_micros(F.col("extracted_at").cast("timestamp")) -
-           F.unix_micros(F.col("booked_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    lag = (F.col("extracted_at") - F.col("booked_at")).cast("interval second").cast("decimal(20,6)").cast("double") / 3600
     return (
         shipments.where(F.col("booked_at").isNotNull())
         .select("shipment_id", "booked_at", "extracted_at", lag.alias("lag_hours"))
@@ -76,6 +75,25 @@ def late_rows(shipments: DataFrame, max_lag_hours: float = 72.0) -> DataFrame:
     )
 
 
+def status_transitions(shipments: DataFrame, key: str = "shipment_id", version: str = "extracted_at",
+                       status: str = "status") -> DataFrame:
+    """Changes of status between consecutive extracts of a key, and how many keys have each.
+
+    An extract is all rows of a key with one ``version``. Each of its statuses, null included, pairs
+    with each different one of the next extract.
+    """
+    extracts = shipments.groupBy(key, version).agg(F.collect_set(F.struct(F.col(status).alias("status"))).alias("new"))
+    order = Window.partitionBy(key).orderBy(version)
+    return (
+        extracts.withColumn("old", F.lag("new").over(order))
+        .select(key, F.explode("old").alias("old"), "new")
+        .select(key, F.col("old.status").alias("from_status"), F.explode("new.status").alias("to_status"))
+        .where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+        .groupBy(key, "from_status", "to_status").agg(F.count("*").alias("n"))
+        .groupBy("from_status", "to_status").agg(F.sum("n").alias("transitions"), F.count("*").alias("shipments"))
+    )
+
+
 def volume_by_carrier_day(shipments: DataFrame) -> DataFrame:
     """Rows, distinct shipments and weight per carrier and booking day.
 

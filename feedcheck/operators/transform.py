@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedcheck.functions.text import parse_with_date_format, trimmed_order
+from feedcheck.functions.text import parse_with_date_format, stripped, trimmed_order
 from feedcheck.operators.shipments import pick_one_per_key
 
 KNOWN_COMMANDS = ("EXPR", "REFORMAT")
@@ -21,12 +21,12 @@ KNOWN_COMMANDS = ("EXPR", "REFORMAT")
 def clean_configs(configs: DataFrame) -> DataFrame:
     """Configs with names trimmed and ``config_order`` defaulted to 1."""
     return configs.select(
-        F.trim("file_config_name").alias("file_config_name"),
-        F.trim("output_table").alias("output_table"),
-        F.trim("transformation").alias("transformation"),
-        F.trim("dependent_transformation").alias("dependent_transformation"),
+        stripped("file_config_name").alias("file_config_name"),
+        stripped("output_table").alias("output_table"),
+        stripped("transformation").alias("transformation"),
+        stripped("dependent_transformation").alias("dependent_transformation"),
         "null_columns", "primary_columns",
-        F.trim("source_table").alias("source_table"),
+        stripped("source_table").alias("source_table"),
         "output_columns", "output_file",
         trimmed_order(F.col("run_order")).alias("config_order"),
     ).distinct()
@@ -35,7 +35,7 @@ def clean_configs(configs: DataFrame) -> DataFrame:
 def clean_mappings(mappings: DataFrame) -> DataFrame:
     """Mappings with the transformation trimmed and ``mapping_order`` defaulted to 1."""
     return mappings.select(
-        F.trim("transformation").alias("transformation"),
+        stripped("transformation").alias("transformation"),
         "command", "existing_format", "logic", "dependent_column", "output_column", "required_format",
         trimmed_order(F.col("run_order")).alias("mapping_order"),
     ).distinct()

@@ -20,12 +20,13 @@ def seed_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history
 
 
-def merge_into(table: VersionedTable, snapshot: DataFrame, day: datetime.date) -> DataFrame:
+def merge_into(table: VersionedTable, snapshot: DataFrame, day: datetime.date,
+               untracked: tuple[str, ...] = ()) -> DataFrame:
     """Merge one snapshot into the current version and write the result as a new version.
 
     The old version stays current until the new one has committed.
     """
-    return table.write(h.merge_snapshot(table.read(), snapshot, day))
+    return table.write(h.merge_snapshot(table.read(), snapshot, day, untracked))
 
 
 def snapshot_dates(snapshots: DataFrame, date_col: str = "snapshot_date") -> list[datetime.date]:
@@ -39,16 +40,17 @@ def replay_snapshots(
     snapshots: DataFrame,
     table_root: str,
     date_col: str = "snapshot_date",
+    untracked: tuple[str, ...] = (),
 ) -> DataFrame:
     """Merge every snapshot date in ascending order, writing the history after each merge.
 
     Each merge reads the version written by the previous one, so the plan of a
-    step never grows with the number of earlier steps.
+    step never grows with the number of earlier steps. Changes in ``untracked`` columns open no version.
     """
     table = VersionedTable(spark, table_root)
     seeded = seed_history(history, snapshots)
-    current = table.write(h.with_record_hash(seeded))
+    current = table.write(h.with_record_hash(seeded, untracked))
     for day in snapshot_dates(snapshots, date_col):
         snap = snapshots.where(F.col(date_col) == F.lit(day)).drop(date_col)
-        current = merge_into(table, snap, day)
+        current = merge_into(table, snap, day, untracked)
     return current

@@ -164,9 +164,10 @@ def quarantine(zone: LandingZone, out_root: str) -> DataFrame:
     spark = zone.spark
     eligible = validation.eligible_files(zone).where("file_format = 'csv'").select("path")
     eligible = materialize(eligible)
-    bad = quarantine_flags(zone, eligible)
+    lines = zone.data_lines(eligible).select("path", "line_no", "line")
+    bad = lines.join(quarantine_flags(zone, eligible), ["path", "line_no"])
     written = VersionedTable(spark, f"{out_root}/quarantined").write(bad)
-    clean = zone.data_lines(eligible).select("path", "line_no", "line").join(
+    clean = lines.join(
         written.select("path", "line_no"), ["path", "line_no"], "left_anti")
     VersionedTable(spark, f"{out_root}/clean_lines").write(clean)
     return written

@@ -252,6 +252,16 @@ def replay_carrier_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_snapshots(spark, t.carrier_history, t.carrier_snapshots, new_work_dir(spark, "carrier_history"))
 
 
+def replay_tracked_carrier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier history rebuilt so that a new contact address alone opens no new version."""
+    from feedcheck.plans.history_jobs import replay_snapshots
+    from feedcheck.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    return replay_snapshots(spark, t.carrier_history, t.carrier_snapshots,
+                            new_work_dir(spark, "tracked_carrier_history"), untracked=("contact_email",))
+
+
 def carrier_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier versions valid on 2024-03-15 in the rebuilt history."""
     from feedcheck.operators.history import as_of, business_columns
@@ -288,6 +298,13 @@ def shipment_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(Tables(spark, tables_dir).shipments, columns=LATEST_COLUMNS)
 
 
+def shipment_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often shipments go from one status to another between consecutive extracts."""
+    from feedcheck.operators.shipments import status_transitions
+
+    return status_transitions(Tables(spark, tables_dir).shipments)
+
+
 def late_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment rows extracted more than 72 hours after booking."""
     from feedcheck.operators.shipments import late_rows
@@ -528,7 +545,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedcheck.plans.landing_jobs import quarantine
     from feedcheck.session import new_work_dir
 
-    return quarantine(landing_zone(spark, tables_dir), new_work_dir(spark, "quarantine"))
+    bad = quarantine(landing_zone(spark, tables_dir), new_work_dir(spark, "quarantine"))
+    return bad.select("path", "line_no", "codes")
 
 
 def run_order_transformations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,18 @@ WHERE booked_at IS NOT NULL AND (epoch_us(extracted_at) - epoch_us(booked_at)) /
 """
 
 # Rows, distinct shipments and weight per carrier and booking day.
+SHIPMENT_STATUS_TRANSITIONS_SQL = """
+WITH extracts AS (
+    SELECT DISTINCT shipment_id, status, extracted_at,
+           dense_rank() OVER (PARTITION BY shipment_id ORDER BY extracted_at) AS n
+    FROM shipments)
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
+       count(DISTINCT a.shipment_id) AS shipments
+FROM extracts a JOIN extracts b ON a.shipment_id = b.shipment_id AND b.n = a.n + 1
+WHERE a.status IS DISTINCT FROM b.status
+GROUP BY a.status, b.status
+"""
+
 CARRIER_VOLUME_DAILY_SQL = """
 SELECT carrier_code, CAST(booked_at AS DATE) AS booked_date, count(*) AS row_count,
        count(DISTINCT shipment_id) AS shipments,
@@ -129,6 +141,7 @@ REFERENCE_SQL = {
     "feed_arrivals_daily": FEED_ARRIVALS_DAILY_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "file_row_counts": FILE_ROW_COUNTS_SQL,
+    "shipment_status_transitions": SHIPMENT_STATUS_TRANSITIONS_SQL,
     "late_shipments": LATE_SHIPMENTS_SQL,
     "carrier_volume_daily": CARRIER_VOLUME_DAILY_SQL,
     "unknown_carriers": UNKNOWN_CARRIERS_SQL,

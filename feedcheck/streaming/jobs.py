@@ -163,36 +163,38 @@ def verdicts_on_arrival(spark: SparkSession, listing_folder: str, schema: T.Stru
 # -- history as snapshots arrive ----------------------------------------------------------
 
 def history_on_arrival(spark: SparkSession, snapshot_folder: str, schema: T.StructType, history: DataFrame,
-                       checkpoint: str, out_root: str, date_col: str = "snapshot_date") -> DataFrame:
-    """Merge each arriving snapshot date into a versioned history, once per date.
-
-    The merged dates are recorded in a ledger written after each merge; a date
-    at or before the last recorded one is skipped, so a restart resumes at the
-    next date without merging any date twice.
+                       checkpoint: str, out_root: str, date_col: str = "snapshot_date",
+                       files_per_batch: int = 1) -> DataFrame:
+    """Keep a type-2 history up to date while the files of full snapshots arrive.
+
+    The history after each snapshot date is a table of its own, so its commit also records that the
+    date is merged. When more files of a date arrive, the date is merged anew, with all of its rows,
+    into the history of the date before it, and so are the dates after it. A replayed batch does the
+    same again; no date counts twice and no late file is left out.
     """
-    from feedcheck.operators.history import with_record_hash
-    from feedcheck.plans.history_jobs import merge_into, seed_history
+    from feedcheck.operators.history import merge_snapshot, with_record_hash
+    from feedcheck.plans.history_jobs import seed_history, snapshot_dates
+
+    received = f"{out_root}/received"
 
-    table = VersionedTable(spark, f"{out_root}/history")
-    ledger = VersionedTable(spark, f"{out_root}/merged_dates")
+    def history_after(day) -> VersionedTable:
+        return VersionedTable(spark, f"{out_root}/history/{day}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.write(with_record_hash(seed_history(history, batch.drop(date_col))))
-        last = None
-        if ledger.exists():
-            last = ledger.read().agg(F.max(date_col)).first()[0]
-        dates = [r[0] for r in batch.select(date_col).distinct().orderBy(date_col).collect()]
-        for day in dates:
-            if last is not None and day <= last:
-                continue
-            merge_into(table, batch.where(F.col(date_col) == F.lit(day)).drop(date_col), day)
-            done = spark.createDataFrame([(day,)], f"{date_col} date")
-            if ledger.exists():
-                done = ledger.read().unionByName(done)
-            ledger.write(done)
-            last = day
-
-    stream = read_arrivals(spark, snapshot_folder, schema, 1)
+        _write_batch(batch, received, batch_id)
+        rows = spark.read.parquet(received)
+        first = rows.where(F.col("batch_id") == batch_id).agg(F.min(date_col)).first()[0]
+        rows = rows.drop("batch_id")
+        current, days = with_record_hash(seed_history(history, rows.drop(date_col))), snapshot_dates(rows, date_col)
+        for day in days:
+            if first is None or day < first:
+                current = history_after(day).read()
+            else:
+                snapshot = rows.where(F.col(date_col) == F.lit(day)).drop(date_col)
+                current = history_after(day).write(merge_snapshot(current, snapshot, day))
+
+    stream = read_arrivals(spark, snapshot_folder, schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
-    return table.read()
+    if not path_exists(spark, received):
+        return with_record_hash(history)
+    return history_after(snapshot_dates(spark.read.parquet(received), date_col)[-1]).read()

@@ -96,3 +96,13 @@ def test_history_integrity(spark):
     df = spark.createDataFrame(rows, "carrier_code string, effective_from date, effective_upto date")
     got = {(r["carrier_code"], r["problem"], r["versions"]) for r in h.history_integrity(df).collect()}
     assert got == {("c1", "multiple_open", 2), ("c1", "overlap", 2), ("c2", "overlap", 2), ("c3", "inverted", 1)}
+
+
+def test_untracked_columns_open_no_version(spark):
+    schema = "a string, loaded string"
+    history = h.with_record_hash(_history(spark, [("x", "monday"), ("y", "monday")], schema), ("loaded",))
+    snapshot = spark.createDataFrame([("x", "tuesday"), ("z", "tuesday"), ("z", "noon")], schema)
+    merged = h.merge_snapshot(history, snapshot, D, untracked=("loaded",))
+    rows = {r.a: r for r in merged.collect()}
+    assert merged.count() == 3 and rows["x"].loaded == "monday" and rows["x"].effective_upto is None
+    assert rows["y"].effective_upto == datetime.date(2024, 1, 30) and rows["z"].effective_from == D

@@ -71,3 +71,15 @@ def test_latest_and_first_versions_pick_whole_rows(spark):
         low = min(versions, key=lambda r: r[1])
         assert (latest[sid]["extracted_at"], latest[sid]["mode"]) == (top[1], top[2])
         assert (first[sid]["extracted_at"], first[sid]["mode"]) == (low[1], low[2])
+
+
+def test_lag_does_not_depend_on_the_session_time_zone(spark):
+    # Made-up row around the change to summer time in New York.
+    rows = spark.sql("SELECT 1L AS shipment_id, timestamp_ntz'2024-03-08 12:00:00' AS booked_at, "
+                     "timestamp_ntz'2024-03-11 12:30:00' AS extracted_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.lag_hours for r in ops.late_rows(rows).collect()] == [72.5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

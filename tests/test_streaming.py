@@ -68,3 +68,20 @@ def test_history_on_arrival_equals_batch_merges(spark):
     for day, rows in ((d1, [("a", "A2"), ("b", "B")]), (d2, [("a", "A2")])):
         batch = merge_snapshot(batch, spark.createDataFrame(rows, "code string, name string"), day)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_a_snapshot_in_several_files_keeps_all_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    arrivals, snap_schema = f"{work}/in", "snapshot_date date, code string, name string"
+    history = spark.createDataFrame([("a", "A", datetime.date(2023, 1, 1), None)],
+                                    "code string, name string, effective_from date, effective_upto date")
+    d1, d2 = datetime.date(2024, 1, 31), datetime.date(2024, 2, 29)
+    schema = spark.createDataFrame([], snap_schema).schema
+    # The second file of the first date comes after the next date, and after a restart.
+    for rows in ([(d1, "a", "A")], [(d1, "b", "B")], [(d2, "a", "A"), (d2, "c", "C")], [(d1, "c", "C")]):
+        _arrive(spark, arrivals, rows, snap_schema)
+        streamed = jobs.history_on_arrival(spark, arrivals, schema, history, f"{work}/ckpt", f"{work}/out")
+    batch = with_record_hash(history)
+    for day, rows in ((d1, [("a", "A"), ("b", "B"), ("c", "C")]), (d2, [("a", "A"), ("c", "C")])):
+        batch = merge_snapshot(batch, spark.createDataFrame(rows, "code string, name string"), day)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)

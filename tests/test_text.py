@@ -71,3 +71,11 @@ def test_run_order_defaults_to_one(spark):
     assert _one(spark, text.trimmed_order, " 2") == 2
     assert _one(spark, text.trimmed_order, "x") == 1
     assert _one(spark, text.trimmed_order, None) == 1
+
+
+def test_long_fractions_and_tabs(spark):
+    from feedcheck.functions.text import timestamp_of_text, trimmed_order
+
+    row = spark.createDataFrame([("2024-01-02 03:04:05.123456789", "2\t")], "t string, n string").select(
+        timestamp_of_text(F.col("t")).cast("string").alias("t"), trimmed_order(F.col("n")).alias("n")).first()
+    assert row.t == "2024-01-02 03:04:05.123456" and row.n == 2
