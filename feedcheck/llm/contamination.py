@@ -42,9 +42,13 @@ def _fingerprints(rows: DataFrame, phrase: int, window: int) -> DataFrame:
     """``rows`` with ``fingerprints``: the least phrase hash, with its place, of each window of phrases in ``words``."""
     hashed = F.transform(_from("words", phrase - 1), lambda _, i: F.xxhash64(
         F.lit(phrase), *[F.get("words", i + k) for k in range(phrase)]).bitwiseAND(-(2**_PLACE_BITS)).bitwiseOR(i.cast("long")))
-    rows = rows.withColumn("_phrases", hashed)
-    least = F.transform(_from("_phrases", window - 1), lambda x, i: F.array_min(F.slice("_phrases", i + 1, window)))
-    return rows.withColumn("fingerprints", F.array_distinct(least)).drop("_phrases")
+    rows, width = rows.withColumn("_least", hashed), 1
+    while width < window:
+        # The least of a window is the lesser of two shorter windows' that cover it.
+        step = min(width, window - width)
+        rows = rows.withColumn("_least", F.transform("_least", lambda x, i: F.least(x, F.get("_least", i + step))))
+        width += step
+    return rows.withColumn("fingerprints", F.array_distinct(_from("_least", window - 1))).drop("_least")
 
 
 def _exploded(rows: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
