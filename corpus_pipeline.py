@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.llm.byte_pairs import decode_ids, encode_text, load_vocabulary
+from feedcheck.llm.byte_pairs import load_vocabulary, map_tokens
 from feedcheck.llm.contamination import drop_contaminated
 from feedcheck.llm.host_quality import drop_low_quality
 from feedcheck.llm.near_duplicates import drop_near_duplicates
@@ -40,11 +41,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids, which decode to the text."""
     vocabulary = load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.withColumn("ids", encode_text("text", vocabulary))
-    return encoded.withColumns({
-        "n_tokens": F.size("ids").cast("long"),
-        "round_trip": decode_ids("ids", vocabulary) == F.coalesce("text", F.lit("")),
-    })
+    tokens = map_tokens("text", vocabulary, lambda ids, texts: pa.StructArray.from_arrays([ids, texts], ["ids", "back"]),
+                        "ids array<int>, back string")
+    return docs.withColumn("_tokens", tokens).withColumns({
+        "ids": F.col("_tokens.ids"),
+        "n_tokens": F.size("_tokens.ids").cast("long"),
+        "round_trip": F.col("_tokens.back") == F.coalesce("text", F.lit("")),
+    }).drop("_tokens")
 
 
 STAGES = [

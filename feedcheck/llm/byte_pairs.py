@@ -15,6 +15,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -149,9 +150,19 @@ def _read(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def _by_rows(column: pa.Array, do: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
-    parts = [do(column.slice(i, ROWS_AT_ONCE)) for i in range(0, len(column), ROWS_AT_ONCE)]
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+def _by_rows(column: pa.Array, do: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    return pa.concat_arrays([do(column.slice(i, ROWS_AT_ONCE)) for i in range(0, max(len(column), 1), ROWS_AT_ONCE)])
+
+
+def _encode(texts: pa.Array, pairs: BytePairs) -> pa.Array:
+    ids, ends = pairs.encode(texts.fill_null("").to_pylist())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+
+def _decode(ids: pa.Array, pairs: BytePairs) -> pa.Array:
+    flat = ids.flatten().to_numpy(zero_copy_only=False).tolist()
+    ends = [0, *accumulate(pc.list_value_length(ids).fill_null(0).to_pylist())]
+    return pa.array([pairs.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -169,12 +180,7 @@ def encode_text(text: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         pairs = _read(vocabulary.value)
-
-        def some(texts: pa.Array) -> pa.Array:
-            ids, ends = pairs.encode(texts.fill_null("").to_pylist())
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-
-        return _by_rows(column, some, pa.list_(pa.int32()))
+        return _by_rows(column, lambda texts: _encode(texts, pairs))
 
     return encode(text)
 
@@ -185,7 +191,27 @@ def decode_ids(ids: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         pairs = _read(vocabulary.value)
-        return _by_rows(column, lambda x: pa.array([pairs.decode(i or []) for i in x.to_pylist()], pa.string()),
-                        pa.string())
+        return _by_rows(column, lambda some: _decode(some, pairs))
 
     return decode(ids)
+
+
+def map_tokens(text: Column | str, vocabulary: Broadcast, do: Callable[[pa.Array, pa.Array], pa.Array],
+               kind: str) -> Column:
+    """What ``do`` makes of the token ids of texts and of the texts decoded from these ids, as type ``kind``.
+
+    Null counts as empty text. Each text is encoded once here, while Spark would encode it anew for
+    every Python function that takes the column of ``encode_text``.
+    """
+
+    @F.arrow_udf(kind)
+    def apply(column: pa.Array) -> pa.Array:
+        pairs = _read(vocabulary.value)
+
+        def some(texts: pa.Array) -> pa.Array:
+            ids = _encode(texts, pairs)
+            return do(ids, _decode(ids, pairs))
+
+        return _by_rows(column, some)
+
+    return apply(text)

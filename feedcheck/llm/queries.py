@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from feedcheck.llm import (
     byte_pairs, class_model, contamination, host_quality, near_duplicates, page_text,
@@ -50,20 +49,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_quality.judge_measured(measured).select("doc_id", *host_quality.MEASURES, "base_failed", "kept")
 
 
-@F.arrow_udf(StringType())
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """Digest of an array of token ids as little-endian unsigned 32-bit integers."""
+def _digests(ids: pa.Array, texts: pa.Array) -> pa.Array:
+    """Number of token ids, and digests of them as little-endian unsigned 32-bit integers and of the texts."""
     data, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), np.asarray(ids.offsets)
-    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+    return pa.StructArray.from_arrays([
+        pa.array(np.diff(ends), pa.int64()),
+        pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string()),
+        pa.array([hashlib.sha256(x.encode()).hexdigest() for x in texts.to_pylist()], pa.string()),
+    ], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     vocabulary = byte_pairs.load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return docs.select("doc_id", byte_pairs.encode_text("text", vocabulary).alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
+    found = byte_pairs.map_tokens("text", vocabulary, _digests,
+                                  "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _table(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
