@@ -156,8 +156,9 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang")
     Rows without a language or text are left out. Without any, the model knows no language.
     """
     known = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
-    # One row for each language; twice the texts that are wanted, as copies are dropped.
-    shares = F.broadcast(known.groupBy("lang").agg((2 * TRAIN_DOCS / F.count("*")).alias("share")))
+    # One row for each language, from its different texts, however often each is copied. Twice the texts that are wanted.
+    different = known.select("lang", F.xxhash64("text").alias("rank")).distinct()
+    shares = F.broadcast(different.groupBy("lang").agg((2 * TRAIN_DOCS / F.count("*")).alias("share")))
     some = (known.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < 10**6 * F.col("share"))
             .select("lang", "text").distinct().withColumn("rank", F.xxhash64("text")))
     texts: dict[str, list[str]] = {}
