@@ -19,7 +19,7 @@ from feedcheck.llm.words import Hasher, Texts, find_words, mix, texts_of
 
 #: Rows of the table of weights; a feature's row is its hash.
 FEATURES = 2**18
-#: Documents of each language to learn from at most, those with the smallest hash, and words of each.
+#: Documents of each language to learn from at most, those with the smallest hash, and words of each, from all its parts.
 TRAIN_DOCS, TRAIN_WORDS = 300, 400
 #: Words in a chain. Longer texts are several chains, whose words count alike.
 CHAIN = 64
@@ -110,6 +110,8 @@ def fit(texts: list[str], languages: list[str]) -> Model:
         return model
     fixed, grams, word, rows = _describe(next(texts_of(pa.array(texts), 2**62)))
     chains, text = _chains(rows)
+    # Chains from anywhere in a text, by hash: its opening may be a notice that many texts share.
+    chains = chains[np.lexsort((mix(np.arange(len(chains), dtype=np.uint64)), text))]
     chains = chains[np.arange(len(chains)) - np.searchsorted(text, text) < -(-TRAIN_WORDS // CHAIN)]
     truth = np.repeat(label, np.diff(rows))
     random = np.random.default_rng(7)
