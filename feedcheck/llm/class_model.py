@@ -1,13 +1,14 @@
 """Brown class-based bigram language model: how likely a text is, by classes of words.
 
 Every word belongs to a class. A class follows another with a learned probability, and a class emits
-its words by their counts. The most frequent words start in classes by their rank and are moved by
-exchange: each round, Spark counts which classes stand beside each word, and a word goes to the class
-that raises the likelihood of the corpus most. All other words belong to the class of their last
-letter. The class model is mixed with smoothed word counts, so unseen words have a probability too.
-
-Words are 64-bit hashes throughout. The vocabulary grows with the corpus and is never broadcast:
-documents are dealt to blocks of bounded size, and each block gets the counts of its own words.
+its words by their counts. Words find their classes by exchange: each round, Spark counts which
+classes stand beside each word, and a word goes to the class that raises the likelihood of the corpus
+most. The most frequent words begin, while all others stand in the class of their last letter; then
+every word of the corpus takes part. The class model is mixed with smoothed word counts, so unseen
+words have a probability too.
+
+Words are 64-bit hashes throughout. The vocabulary grows with the corpus and is never broadcast: the
+classes of all words are a table, and each block of texts, of bounded size, gets those of its own words.
 """
 
 from __future__ import annotations
@@ -17,33 +18,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.llm.words import NOT_SPACE, Texts, find_words, hash_words, texts_of
 from feedcheck.sources.sinks import materialize
 
-#: Frequent words that are clustered, their classes, and rounds of exchange.
+#: Frequent words that are clustered first, their classes, and rounds of exchange among them.
 CLUSTERED, CLASSES, ROUNDS = 2000, 40, 4
-#: Classes of the other words, by their last byte.
-ENDINGS = 16
+#: Classes in which the other words start, by their last byte, and rounds of exchange for all words.
+ENDINGS, WHOLE_ROUNDS = 16, 2
+#: Words whose classes are chosen together.
+PART_WORDS = 50_000
 #: Weight of the class model beside the word counts, and what is added to each count.
 CLASS_SHARE, ADDED = 0.9, 0.1
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 4_000_000
 
 _END = np.uint64(1)
+#: The class of the end of a text, and the number of classes.
+_END_CLASS, _ALL = CLASSES - 1, CLASSES + ENDINGS
+#: How often a class stands before a word, or after it if ``_ALL`` is added to the class.
+_BESIDE = np.dtype([("class", "u1"), ("n", "<u4")])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
 class Classes(NamedTuple):
-    """Sorted hashes of the clustered words (and the end) with their classes, and log-free probabilities."""
+    """Class of unseen words by their ending, and how often each class follows another."""
 
-    words: np.ndarray
-    classes: np.ndarray
+    endings: np.ndarray
     follows: np.ndarray
-    totals: np.ndarray
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,41 +68,63 @@ def _unit(hashes: np.ndarray, last: np.ndarray, clustered: np.ndarray) -> np.nda
     return np.where(clustered[at] == hashes, at, len(clustered) + last.astype(np.int64) % ENDINGS)
 
 
-def _previous(units: np.ndarray, firsts: np.ndarray, end: int) -> np.ndarray:
-    """The unit before each token; before a text's first there is an end."""
-    before = np.append(end, units[:-1])
-    before[firsts[:-1]] = end
-    return before
+def encode_blocks(docs: DataFrame) -> DataFrame:
+    """``block, word, last, at``: the block's sorted words, their last bytes, and each token's place among them.
+
+    Every text ends with an end, so the last end of a block also stands for the one before its first text.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for texts in texts_of(batch["text"], BLOCK_BYTES):
+                hashes, last, _ = tokens(texts)
+                word, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+                yield pa.record_batch({"block": [block], "word": [word.tobytes()], "last": [last[first].tobytes()],
+                                       "at": [at.astype(np.uint32).tobytes()]})
+                block += 1
+
+    return docs.select("text").mapInArrow(encode, "block long, word binary, last binary, at binary")
+
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words, last bytes and tokens of each block."""
+    for batch in batches:
+        for word, last, at in zip(batch["word"], batch["last"], batch["at"]):
+            yield (np.frombuffer(word.as_py(), np.uint64), np.frombuffer(last.as_py(), np.uint8),
+                   np.frombuffer(at.as_py(), np.uint32))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, the end of a text included."""
+def count_words(blocks: DataFrame) -> DataFrame:
+    """``word, last, n`` over all texts, the end of a text included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in texts_of(batch["text"]):
-                word, n = np.unique(tokens(texts)[0], return_counts=True)
-                yield pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64)})
+        for word, last, at in _decoded(batches):
+            yield pa.record_batch({"word": word.view(np.int64), "last": last.astype(np.int32), "n": np.bincount(at)})
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (blocks.mapInArrow(count, "word long, last int, n long")
+            .groupBy("word").agg(F.max("last").alias("last"), F.sum("n").alias("n")))
 
 
-def _count_pairs(docs: DataFrame, clustered: np.ndarray) -> DataFrame:
+def _count_pairs(blocks: DataFrame, clustered: np.ndarray) -> DataFrame:
     """``a, b, n``: how often unit ``b`` follows ``a``."""
-    shared = docs.sparkSession.sparkContext.broadcast(clustered)
+    shared = blocks.sparkSession.sparkContext.broadcast(clustered)
     size = len(clustered) + ENDINGS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        for batch in batches:
-            for texts in texts_of(batch["text"]):
-                hashes, last, firsts = tokens(texts)
-                unit = _unit(hashes, last, words)
-                before = _previous(unit, firsts, int(np.searchsorted(words, _END)))
-                pair, n = np.unique(before * size + unit, return_counts=True)
-                yield pa.record_batch({"a": pair // size, "b": pair % size, "n": n.astype(np.int64)})
+        for word, last, at in _decoded(batches):
+            unit = _unit(word, last, shared.value)[at]
+            pair, n = np.unique(np.roll(unit, 1) * size + unit, return_counts=True)
+            yield pa.record_batch({"a": pair // size, "b": pair % size, "n": n.astype(np.int64)})
+
+    return blocks.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+def _fit(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each word's neighbours if it were in each class, as the others are now."""
+    follow = np.log((counts + ADDED) / (counts.sum(1, keepdims=True) + ADDED * len(counts)))
+    lead = np.log((counts + ADDED) / (counts.sum(0, keepdims=True) + ADDED * len(counts)))
+    return after @ follow.T + before @ lead
 
 
 def _exchange(pairs: DataFrame, classes: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,24 +143,20 @@ def _exchange(pairs: DataFrame, classes: np.ndarray, free: int) -> tuple[np.ndar
     after, before = sides
     counts = np.zeros((k, k))
     np.add.at(counts, classes, after)
-    # Log-likelihood of a word's neighbours if it were in each class, as the others are now.
-    follow = np.log((counts + ADDED) / (counts.sum(1, keepdims=True) + ADDED * k))
-    lead = np.log((counts + ADDED) / (counts.sum(0, keepdims=True) + ADDED * k))
-    better = (after @ follow.T + before @ lead)[:free, : k - ENDINGS].argmax(1)
-    return better, counts
+    return _fit(before, after, counts)[:free, : k - ENDINGS].argmax(1), counts
 
 
-def train_classes(docs: DataFrame, counts: DataFrame) -> Classes:
-    """Cluster the ``CLUSTERED`` most frequent words of ``counts``; see ``count_words``."""
+def cluster_frequent(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """``word, class`` of the ``CLUSTERED`` most frequent words of ``counts`` and of the end of a text."""
     top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
     hashes = np.append(top["word"].to_numpy().view(np.uint64), _END)
     order = np.argsort(hashes)
-    pairs = materialize(_count_pairs(docs, hashes[order]))
+    pairs = materialize(_count_pairs(blocks, hashes[order]))
     rank = np.argsort(order)
     # The end of a text has a class of its own, the endings have the last ones.
     classes = np.empty(len(hashes) + ENDINGS, np.int64)
     classes[rank[:-1]] = np.arange(len(hashes) - 1) % (CLASSES - 1)
-    classes[rank[-1]] = CLASSES - 1
+    classes[rank[-1]] = _END_CLASS
     classes[len(hashes):] = CLASSES + np.arange(ENDINGS)
     free = np.setdiff1d(np.arange(len(hashes)), rank[-1:])
     for turn in range(ROUNDS):
@@ -139,24 +164,106 @@ def train_classes(docs: DataFrame, counts: DataFrame) -> Classes:
         # Half of the words move at a time: neighbours that change together would chase each other.
         moving = free[(free + turn) % 2 == 0]
         classes[moving] = np.minimum(better[moving], CLASSES - 2)
-    _, follows = _exchange(pairs, classes, len(hashes))
-    return Classes(hashes[order], classes, follows, follows.sum(0))
+    return blocks.sparkSession.createDataFrame(
+        list(zip(hashes[order].view(np.int64).tolist(), classes.tolist())), "word long, class int")
+
 
+def _look_beside(blocks: DataFrame, classes: DataFrame) -> DataFrame:
+    """``word, class, beside`` for each word of each block: its class, and those of its neighbours as ``_BESIDE``."""
 
-def _score(texts: Texts, model: Classes, word: np.ndarray, n: np.ndarray, total: int, size: int) -> dict:
-    """Measures of each text, from the sorted words of the block and their counts."""
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch["block"].to_pylist(), batch["word"]):
+                word = np.frombuffer(words.as_py(), np.int64)
+                yield pa.record_batch({"block": np.full(len(word), block), "word": word})
+
+    def look(own: pa.Table, placed: pa.Table) -> pa.Table:
+        word, _, at = next(_decoded(own.to_batches()))
+        # The block's words are sorted as unsigned numbers, and each of them has a class.
+        kind = placed["class"].to_numpy()[np.argsort(placed["word"].to_numpy().view(np.uint64))]
+        token, first = kind[at], at.astype(np.int64) * (2 * _ALL)
+        found, n = np.unique(np.concatenate([first + np.roll(token, 1), first + _ALL + np.roll(token, -1)]),
+                             return_counts=True)
+        beside = np.empty(len(found), _BESIDE)
+        beside["class"], beside["n"] = found % (2 * _ALL), n
+        ends = np.searchsorted(found, np.arange(len(word) + 1) * (2 * _ALL)) * _BESIDE.itemsize
+        packed = pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(beside.tobytes())])
+        return pa.table({"word": word.view(np.int64), "class": kind, "beside": packed})
+
+    placed = blocks.select("block", "word").mapInArrow(words_of, "block long, word long").join(classes, "word")
+    return blocks.groupBy("block").cogroup(placed.select("block", "word", "class").groupBy("block")).applyInArrow(
+        look, "word long, class int, beside binary")
+
+
+def _add_up(rows: pa.Table | pa.RecordBatch, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class stands before and after each of ``size`` things; ``of`` names the thing of each row."""
+    beside = np.frombuffer(b"".join(rows["beside"].to_pylist()), _BESIDE)
+    at = np.repeat(of, pc.binary_length(rows["beside"]).to_numpy() // _BESIDE.itemsize).astype(np.int64)
+    table = np.bincount(at * (2 * _ALL) + beside["class"], beside["n"], size * 2 * _ALL).reshape(size, 2 * _ALL)
+    return table[:, :_ALL], table[:, _ALL:]
+
+
+def _count_classes(seen: DataFrame) -> np.ndarray:
+    """How often each class follows another."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((_ALL, _ALL))
+        for batch in batches:
+            total += _add_up(batch, batch["class"].to_numpy(), _ALL)[1]
+        a, b = total.nonzero()
+        yield pa.record_batch({"a": a, "b": b, "n": total[a, b].astype(np.int64)})
+
+    rows = seen.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((_ALL, _ALL))
+    counts[rows["a"].to_numpy(), rows["b"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def _exchange_all(seen: DataFrame, parts: int, turn: int) -> DataFrame:
+    """``word, class`` after a round in which half of all words may go to a better class."""
+    counts = _count_classes(seen)
+
+    def choose(rows: pa.Table) -> pa.Table:
+        word, first, at = np.unique(rows["word"].to_numpy(), return_index=True, return_inverse=True)
+        fit = _fit(*_add_up(rows, at, len(word)), counts)
+        fit[:, _END_CLASS] = -np.inf
+        moving = ((word >> 32) % 2 == turn % 2) & (word != int(_END))
+        kind = np.where(moving, fit.argmax(1), rows["class"].to_numpy()[first])
+        return pa.table({"word": word, "class": kind.astype(np.int32)})
+
+    return seen.groupBy(F.pmod("word", F.lit(parts))).applyInArrow(choose, "word long, class int")
+
+
+def train_classes(blocks: DataFrame, counts: DataFrame) -> tuple[DataFrame, Classes]:
+    """``word, class`` of all words of ``counts``, and what the classes tell; see ``count_words``."""
+    started = F.coalesce("class", F.lit(CLASSES) + F.col("last") % ENDINGS).alias("class")
+    classes = materialize(counts.join(F.broadcast(cluster_frequent(blocks, counts)), "word", "left").select("word", started))
+    parts = counts.count() // PART_WORDS + 1
+    for turn in range(WHOLE_ROUNDS):
+        classes = materialize(_exchange_all(materialize(_look_beside(blocks, classes)), parts, turn))
+    # An unseen word counts as one of the class that has most of the words with its ending.
+    endings = CLASSES + np.arange(ENDINGS)
+    most = counts.where(F.col("word") != int(_END)).join(classes, "word").groupBy((F.col("last") % ENDINGS).alias("ending"), "class").count()
+    for row in most.groupBy("ending").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
+        endings[row.ending] = row["class"]
+    return classes, Classes(endings, _count_classes(_look_beside(blocks, classes)))
+
+
+def _score(texts: Texts, model: Classes, word: np.ndarray, n: np.ndarray, kind: np.ndarray, total: int, size: int) -> dict:
+    """Measures of each text, from the sorted words of the block, their counts and classes."""
     hashes, last, firsts = tokens(texts)
     at = np.minimum(np.searchsorted(word, hashes), max(len(word) - 1, 0))
-    count = np.where(word[at] == hashes, n[at], 0) if len(word) else np.zeros(len(hashes), np.int64)
+    known = word[at] == hashes if len(word) else np.zeros(len(hashes), bool)
+    count, b = np.zeros(len(hashes), np.int64), np.where(hashes == _END, _END_CLASS, model.endings[last % ENDINGS])
+    count[known], b[known] = n[at[known]], kind[at[known]]
     base = (count + ADDED) / (total + ADDED * (size + 1))
-    unit = _unit(hashes, last, model.words)
-    before = _previous(unit, firsts, int(np.searchsorted(model.words, _END)))
-    a, b = model.classes[before], model.classes[unit]
-    k = len(model.totals)
-    follow = (model.follows[a, b] + ADDED) / (model.follows.sum(1)[a] + ADDED * k)
-    # Only a class of endings has words that training lacks, at most as many as there are words.
-    emits = np.where(unit < len(model.words), count / np.maximum(model.totals[b], 1),
-                     (count + ADDED) / (model.totals[b] + ADDED * (size + 1)))
+    a = np.append(_END_CLASS, b[:-1])
+    a[firsts[:-1]] = _END_CLASS
+    totals = model.follows.sum(0)
+    follow = (model.follows[a, b] + ADDED) / (model.follows.sum(1)[a] + ADDED * _ALL)
+    # Only the classes of endings have words that training lacks, at most as many as there are words.
+    emits = np.where(np.isin(b, model.endings), (count + ADDED) / (totals[b] + ADDED * (size + 1)),
+                     count / np.maximum(totals[b], 1))
     classed = follow * emits
     mixed = CLASS_SHARE * classed + (1 - CLASS_SHARE) * base
     add = lambda x: np.add.reduceat(x, firsts[:-1])
@@ -173,9 +280,11 @@ def score_texts(docs: DataFrame, train: DataFrame, text: str = "text", doc_id: s
     nothing is known and the scores are those of a single unknown word's share.
     """
     train = train.select(F.col(text).alias("text"))
-    counts = materialize(count_words(train))
+    blocks = materialize(encode_blocks(train))
+    counts = materialize(count_words(blocks))
     total, size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = docs.sparkSession.sparkContext.broadcast(train_classes(train, counts))
+    classes, learned = train_classes(blocks, counts)
+    model = docs.sparkSession.sparkContext.broadcast(learned)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
     n_blocks = int(n_bytes // BLOCK_BYTES) + 1
@@ -192,12 +301,13 @@ def score_texts(docs: DataFrame, train: DataFrame, text: str = "text", doc_id: s
                 new = np.append(True, (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1]))
                 yield pa.record_batch({"block": block[new], "word": hashes[new].view(np.int64)})
 
-    needed = rows.mapInArrow(words_of, "block int, word long").join(counts, "word").distinct()
+    needed = rows.mapInArrow(words_of, "block int, word long").distinct().join(
+        counts.join(classes, "word").select("word", "n", "class"), "word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        word, n = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy()
+        word, n, kind = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy(), words["class"].to_numpy()
         order = np.argsort(word)
-        parts = [_score(x, model.value, word[order], n[order], total, size) for x in texts_of(texts["text"])]
+        parts = [_score(x, model.value, word[order], n[order], kind[order], total, size) for x in texts_of(texts["text"])]
         columns = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]} if parts else {}
         return pa.table({"doc_id": texts["doc_id"], **columns}) if parts else pa.table(
             {"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "n_known": pa.array([], pa.int64()),
