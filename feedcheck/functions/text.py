@@ -21,7 +21,8 @@ _QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # A number: optional sign, digits with an optional fraction or a fraction
 # alone, and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = rf"^{NUMBER}\z"
 # A date: yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss with
 # an optional fraction.
 DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?)?\z"
@@ -35,7 +36,7 @@ FAMILIES = ("number", "text", "date")
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:
@@ -72,7 +73,7 @@ def parse_csv_header(line: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for an empty or white-space-only text."""
-    return text.rlike(r"^\s*$")
+    return text.rlike(r"^\s*\z")
 
 
 def is_number_text(value: Column) -> Column:

@@ -18,12 +18,16 @@ individual checks are projections of it.
 
 from __future__ import annotations
 
+import datetime
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcheck.functions.joins import checked_broadcast
 from feedcheck.functions.text import (
+    NUMBER,
     NUMBER_PATTERN,
     date_of_text,
     iso_day_of_text,
@@ -272,20 +276,13 @@ def _is_floating(data_type: T.DataType) -> bool:
 
 
 def _parse_number(text: str | None) -> float | None:
-    import re
-
-    from feedcheck.functions.text import NUMBER_PATTERN as pattern
-
-    if text is None or not re.match(pattern, text):
+    if text is None or not re.fullmatch(NUMBER, text):
         return None
     return float(text)
 
 
-def _parse_day(text: str | None):
-    import datetime
-    import re
-
-    if text is None or not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", text):
+def _parse_day(text: str | None) -> datetime.date | None:
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
         return None
     try:
         return datetime.date.fromisoformat(text)
