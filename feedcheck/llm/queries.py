@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.llm import (
-    byte_pairs, class_model, contamination, host_quality, near_duplicates, page_text,
+    byte_pairs, class_model, contamination, host_quality, license_texts, near_duplicates, page_text,
     repeated_passages, url_rules, word_languages, word_quality,
 )
 from feedcheck.sources.sinks import materialize
@@ -120,3 +120,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = page_text.extract_pages(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Names of licences that the report counts by themselves.
+LICENSE_NAMES = ["gnu general public license", "apache license", "cc by", "mit license"]
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and how often and where it has the most common names."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = license_texts.find_licenses(docs, license_texts.known_wordings(spark))
+    named = F.filter("licenses", lambda x: x["wording"].isin(LICENSE_NAMES))
+
+    def joined(items: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(items, lambda x: x["label"]))), ",")
+
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.aggregate("named", F.lit(0).cast("long"), lambda n, x: n + x["places"]).alias("n_base"),
+        F.array_min("named.first").alias("first_word"), F.array_max("named.last").alias("last_word"),
+        joined(F.col("named")).alias("base_labels"), joined(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))
