@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.llm import (
-    byte_pairs, class_model, contamination, host_quality, license_texts, near_duplicates, page_text,
+    byte_pairs, class_model, collocations, contamination, host_quality, license_texts, near_duplicates, page_text,
     repeated_passages, url_rules, word_languages, word_quality,
 )
 from feedcheck.sources.sinks import materialize
@@ -140,3 +140,8 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("named.first").alias("first_word"), F.array_max("named.last").alias("last_word"),
         joined(F.col("named")).alias("base_labels"), joined(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations.find_collocations(_table(spark, tables_dir, "documents").select("lang", "text"))
