@@ -33,8 +33,8 @@ WHOLE = 1_000_000
 REACH, FURTHER = 2 * BEST, 8
 #: Bits in a table of hashes, as a power of 2. Such a table has 8 MB.
 TABLE_BITS = 26
-#: Bytes of text whose phrases are counted together before they are sent on.
-BLOCK_BYTES = 8_000_000
+#: Words whose phrases are counted together before they are sent on.
+BLOCK_WORDS = 1_500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -68,18 +68,15 @@ def _count(docs: DataFrame, size: int, counted: Callable[..., np.ndarray]) -> Da
     names = [f"w{i}" for i in range(size)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch["key"].to_numpy().view(np.uint64)
-            for texts in texts_of(batch["text"], BLOCK_BYTES):
-                hashes, piece, _ = _read(texts, langs)
-                first = np.flatnonzero(piece[: max(len(piece) - size + 1, 0)] == piece[size - 1 :])
-                phrase = [hashes[first + i] for i in range(size)]
-                own = counted(*phrase)
-                phrase, key = [x[own] for x in phrase], np.zeros(int(own.sum()), np.uint64)
-                for x in phrase:
-                    key = mix(key + x)
-                _, at, n = np.unique(key, return_index=True, return_counts=True)
-                yield pa.record_batch({**{k: x[at].view(np.int64) for k, x in zip(names, phrase)}, "n": n.astype(np.int64)})
+        for hashes, piece in _blocks(batches):
+            first = np.flatnonzero(piece[: max(len(piece) - size + 1, 0)] == piece[size - 1 :])
+            phrase = [hashes[first + i] for i in range(size)]
+            own = counted(*phrase)
+            phrase, key = [x[own] for x in phrase], np.zeros(int(own.sum()), np.uint64)
+            for x in phrase:
+                key = mix(key + x)
+            _, at, n = np.unique(key, return_index=True, return_counts=True)
+            yield pa.record_batch({**{k: x[at].view(np.int64) for k, x in zip(names, phrase)}, "n": n.astype(np.int64)})
 
     found = docs.select("key", "text").mapInArrow(count, ", ".join(f"{x} long" for x in [*names, "n"]))
     return found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
@@ -95,13 +92,45 @@ def _read(texts, langs: np.ndarray):
     return mix(hash_words(texts, words) ^ langs[texts.first + row]), piece, (texts, words)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words' hashes and pieces of many texts together. Texts are hashed few at a time, which takes far more memory."""
+    hashes, pieces, size, following = [], [], 0, 0
+    for batch in batches:
+        langs = batch["key"].to_numpy().view(np.uint64)
+        for texts in texts_of(batch["text"]):
+            own, piece, _ = _read(texts, langs)
+            if len(own):
+                hashes.append(own)
+                pieces.append(piece + following)
+                size, following = size + len(own), pieces[-1][-1] + 1
+            if size >= BLOCK_WORDS:
+                yield np.concatenate(hashes), np.concatenate(pieces)
+                hashes, pieces, size = [], [], 0
+    if size:
+        yield np.concatenate(hashes), np.concatenate(pieces)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang, word, hash, n`` for all words of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for part in count_parts(batches):
+            parts, size = [*parts, part], size + len(part)
+            if size >= BLOCK_WORDS // 4:
+                yield from together(parts)
+                parts, size = [], 0
+        if parts:
+            yield from together(parts)
+
+    def together(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        found = pa.Table.from_batches(parts).group_by(["lang", "word", "hash"], use_threads=False).aggregate([("n", "sum")])
+        return found.rename_columns({"n_sum": "n"}).select(["lang", "word", "hash", "n"]).to_batches()
+
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["key"].to_numpy().view(np.uint64)
-            for part in texts_of(batch["text"], BLOCK_BYTES):
+            for part in texts_of(batch["text"]):
                 hashes, _, (texts, words) = _read(part, langs)
                 known, at, n = np.unique(hashes, return_index=True, return_counts=True)
                 row = np.searchsorted(words.rows, at, "right") - 1
