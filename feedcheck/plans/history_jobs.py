@@ -1,4 +1,4 @@
-"""History jobs: merge snapshots into a versioned type-2 history table."""
+"""History jobs: merge snapshots into a type-2 history table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.operators import history as h
-from feedcheck.sources.sinks import VersionedTable
+from feedcheck.sources.table_group import Folders, TableGroup
 
 
 def seed_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -20,13 +20,26 @@ def seed_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history
 
 
-def merge_into(table: VersionedTable, snapshot: DataFrame, day: datetime.date,
-               untracked: tuple[str, ...] = ()) -> DataFrame:
-    """Merge one snapshot into the current version and write the result as a new version.
+def _stage(table: TableGroup, rows: DataFrame) -> Folders:
+    part = F.when(F.col(h.UPTO).isNull(), "open").otherwise("closed")
+    return table.stage(rows.withColumn("part", part), "history", "part")
 
-    The old version stays current until the new one has committed.
+
+def start_history(spark: SparkSession, history: DataFrame, root: str, untracked: tuple[str, ...] = ()) -> TableGroup:
+    """A history table below ``root`` with the rows of ``history``, open and closed ones apart."""
+    table = TableGroup(spark, root)
+    table.publish(_stage(table, h.with_record_hash(history, untracked)))
+    return table
+
+
+def merge_into(table: TableGroup, snapshot: DataFrame, day: datetime.date, untracked: tuple[str, ...] = ()) -> None:
+    """Merge one snapshot into a history table.
+
+    Only open versions are read and written again; those that end are added to the closed ones. The old
+    state stays current until the new one is published.
     """
-    return table.write(h.merge_snapshot(table.read(), snapshot, day, untracked))
+    merged = h.merge_snapshot(table.read("history", ["open"]), snapshot, day, untracked)
+    table.publish(_stage(table, merged), replaced=[("history", "open")])
 
 
 def snapshot_dates(snapshots: DataFrame, date_col: str = "snapshot_date") -> list[datetime.date]:
@@ -44,13 +57,11 @@ def replay_snapshots(
 ) -> DataFrame:
     """Merge every snapshot date in ascending order, writing the history after each merge.
 
-    Each merge reads the version written by the previous one, so the plan of a
-    step never grows with the number of earlier steps. Changes in ``untracked`` columns open no version.
+    Each merge reads what the previous one wrote, so the plan of a step never grows with the number of
+    earlier steps. Changes in ``untracked`` columns open no version.
     """
-    table = VersionedTable(spark, table_root)
-    seeded = seed_history(history, snapshots)
-    current = table.write(h.with_record_hash(seeded, untracked))
+    table = start_history(spark, seed_history(history, snapshots), table_root, untracked)
     for day in snapshot_dates(snapshots, date_col):
-        snap = snapshots.where(F.col(date_col) == F.lit(day)).drop(date_col)
-        current = merge_into(table, snap, day, untracked)
-    return current
+        merge_into(table, snapshots.where(F.col(date_col) == F.lit(day)).drop(date_col), day, untracked)
+    table.drop_replaced()
+    return table.read("history")

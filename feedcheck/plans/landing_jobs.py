@@ -1,11 +1,11 @@
 """Landing-zone jobs: validate files, quarantine bad rows, load accepted files.
 
-State lives in versioned tables below an output root:
+State lives in tables below an output root:
 
-* ``verdicts`` and ``findings``: one row per judged file / evaluated rule. A
-  run judges only listed paths without a verdict, so a stopped run resumes
-  where it left off and no path is judged twice.
-* ``rejected``: paths whose code is not 0, for quarantine.
+* ``verdicts`` and ``findings``: one row per judged file / evaluated rule, and
+  ``rejected``: paths whose code is not 0, for quarantine. A run judges only
+  listed paths without a verdict and publishes the three tables in one step, so
+  a stopped run leaves nothing half done and no path is judged twice.
 * ``loaded_files``: the load ledger. Loads read only code-0 verdicts and skip
   ledger paths, so rejected files never load and reruns load nothing twice.
 """
@@ -22,6 +22,7 @@ from feedcheck.functions.text import number_of_text, timestamp_of_text
 from feedcheck.operators import landing, routing, rules, validation
 from feedcheck.operators.landing import LandingZone
 from feedcheck.sources.sinks import VersionedTable, materialize, path_exists
+from feedcheck.sources.table_group import TableGroup
 
 
 def _restricted(zone: LandingZone, files: DataFrame) -> LandingZone:
@@ -37,25 +38,21 @@ def _append(table: VersionedTable, rows: DataFrame) -> DataFrame:
 
 
 def validate_zone(zone: LandingZone, out_root: str) -> dict[str, DataFrame]:
-    """Judge every listed path that has no verdict yet; write findings, verdicts and rejects."""
-    spark = zone.spark
-    verdict_table = VersionedTable(spark, f"{out_root}/verdicts")
-    findings_table = VersionedTable(spark, f"{out_root}/findings")
-    rejected_table = VersionedTable(spark, f"{out_root}/rejected")
-    files = zone.files
-    if verdict_table.exists():
-        files = files.join(verdict_table.read().select("path"), "path", "left_anti")
+    """Judge every listed path that has no verdict yet; publish findings, verdicts and rejects together."""
+    tables = TableGroup(zone.spark, f"{out_root}/judged")
+    files, judged = zone.files, tables.read("verdicts")
+    if judged is not None:
+        files = files.join(judged.select("path"), "path", "left_anti")
     pending = _restricted(zone, files)
     stats = materialize(rules.rule_stats(pending))
     headers = materialize(validation.header_findings(pending))
     findings = validation.landing_findings(pending, stats, headers).select(
         "path", "column_name", "rule", "violations", "code")
-    new_verdicts = materialize(validation.verdicts(pending, stats, headers))
-    written_findings = _append(findings_table, findings)
-    written_verdicts = _append(verdict_table, new_verdicts)
-    rejected = new_verdicts.where("code <> 0").select("path", "feed", "code", "message")
-    written_rejected = _append(rejected_table, rejected)
-    return {"verdicts": written_verdicts, "findings": written_findings, "rejected": written_rejected}
+    verdicts = materialize(validation.verdicts(pending, stats, headers))
+    rejected = verdicts.where("code <> 0").select("path", "feed", "code", "message")
+    tables.publish(tables.stage(findings, "findings"), tables.stage(verdicts, "verdicts"),
+                   tables.stage(rejected, "rejected"))
+    return {name: tables.read(name) for name in ("verdicts", "findings", "rejected")}
 
 
 def csv_typed_rows(zone: LandingZone, feed_rules: list[dict], files: DataFrame) -> DataFrame:

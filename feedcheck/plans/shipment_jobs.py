@@ -1,47 +1,91 @@
-"""Current-state table of shipments, upserted file by file."""
+"""Tables of shipments that take extract files as they arrive, in any order.
+
+The tables are kept in buckets of neighbouring keys. New files hold mostly new shipments, so they
+touch few buckets, and only those are written again. The rows and the names of the applied files
+are published together, so a stopped run applies no file twice and none by half.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedcheck.functions.joins import checked_broadcast
 from feedcheck.operators.shipments import latest_versions
-from feedcheck.sources.sinks import VersionedTable
-
-
-def upsert_latest(
-    spark: SparkSession,
-    rows: DataFrame,
-    state_root: str,
-    key: str = "shipment_id",
-    version: str = "extracted_at",
-    source: str = "source_file",
-    columns: list[str] | None = None,
-    files_per_batch: int = 64,
-) -> DataFrame:
-    """Apply every not-yet-applied source file, in ascending name order, to the state table.
-
-    A row replaces the stored row of its key when its ``version`` is later; a
-    new key is inserted. Keeping the latest version is associative and
-    commutative, so up to ``files_per_batch`` pending files are merged in one
-    step: the step unions the current state with the new rows and keeps the
-    latest row per key (a partially aggregated reduction), then writes the
-    state and the applied file names together as one new version. A rerun
-    skips every file recorded as applied.
+from feedcheck.sources.sinks import materialize
+from feedcheck.sources.table_group import TableGroup
+
+#: Neighbouring keys in one bucket, and the number of buckets, whose folders the log names.
+BUCKET_KEYS, BUCKETS = 1_000_000, 1024
+
+
+def bucket_of(key: str) -> Column:
+    return F.expr(f"cast(coalesce(pmod(`{key}` div {BUCKET_KEYS}, {BUCKETS}), 0) AS string)")
+
+
+def apply_files(tables: TableGroup, rows: DataFrame, source: str, key: str, state: str,
+                reduce: Callable[[DataFrame], DataFrame],
+                derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Bring the rows of files not applied yet into the table ``state`` and all tables ``derived`` from it.
+
+    ``reduce`` makes the table's rows from those of files. It must give the same result when it runs over
+    its own output and more rows, and keep ``key``, a whole number.
     """
+    applied = tables.read("applied_files")
+    if applied is not None:
+        rows = rows.join(checked_broadcast(applied), source, "left_anti")
+    files = materialize(rows.select(source).distinct())
+    if files.isEmpty():
+        return
+    new = materialize(reduce(rows.drop(source)).withColumn("bucket", bucket_of(key)))
+    buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+    old = tables.read(state, buckets)
+    new = new.drop("bucket")
+    merged = new if old is None else reduce(old.unionByName(new))
+    staged = [tables.stage(merged.withColumn("bucket", bucket_of(key)), state, "bucket")]
+    for name, derive in (derived or {}).items():
+        stored = tables.spark.read.parquet(*[x for folders in staged[0].values() for x in folders])
+        staged.append(tables.stage(derive(stored).withColumn("bucket", bucket_of(key)), name, "bucket"))
+    replaced = [(name, bucket) for name in (state, *(derived or {})) for bucket in buckets]
+    tables.publish(*staged, tables.stage(files, "applied_files"), replaced=replaced)
+
+
+def upsert_latest(spark: SparkSession, rows: DataFrame, state_root: str, key: str = "shipment_id",
+                  version: str = "extracted_at", source: str = "source_file",
+                  columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every key, after the files of ``rows`` that weren't applied before."""
     columns = columns or [c for c in rows.columns if c not in (key, source)]
-    state = VersionedTable(spark, f"{state_root}/state")
-    applied = VersionedTable(spark, f"{state_root}/applied_files")
-    done = applied.read() if applied.exists() else spark.createDataFrame([], f"{source} string")
-    pending = [r[0] for r in rows.select(source).distinct().join(done, source, "left_anti").orderBy(source).collect()]
-    for start in range(0, len(pending), files_per_batch):
-        names = pending[start:start + files_per_batch]
-        batch = rows.where(F.col(source).isin(*names)).select(key, *columns)
-        current = state.read() if state.exists() else None
-        merged = batch if current is None else current.unionByName(batch)
-        state.write(latest_versions(merged, key, version, columns))
-        names_df = spark.createDataFrame([(n,) for n in names], f"{source} string")
-        applied.write(names_df if not applied.exists() else applied.read().unionByName(names_df))
-    if not state.exists():
-        return rows.select(key, *columns).limit(0)
-    return state.read()
+    tables = TableGroup(spark, state_root)
+    apply_files(tables, rows.select(source, key, *columns), source, key, "state",
+                lambda x: latest_versions(x, key, version, columns))
+    state = tables.read("state")
+    return rows.select(key, *columns).limit(0) if state is None else state
+
+
+def status_versions(extracts: DataFrame, key: str, at: str, status: str) -> DataFrame:
+    """``key, status, valid_from, valid_upto, extracts``: how long each status lasted, from one row per extract."""
+    order = Window.partitionBy(key).orderBy(at)
+    starts = F.coalesce(~F.lag(F.struct(status)).over(order).eqNullSafe(F.struct(status)), F.lit(True))
+    numbered = extracts.withColumn("_starts", starts.cast("int")).withColumn("_version", F.sum("_starts").over(order))
+    versions = numbered.groupBy(key, "_version").agg(
+        F.max(status).alias("status"), F.min(at).alias("valid_from"), F.count("*").alias("extracts"))
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return versions.select(key, "status", "valid_from", following.alias("valid_upto"), "extracts")
+
+
+def update_status_history(spark: SparkSession, rows: DataFrame, root: str, key: str = "shipment_id",
+                          at: str = "extracted_at", status: str = "status", source: str = "source_file") -> DataFrame:
+    """The status history of every key, after the files of ``rows`` that weren't applied before.
+
+    A version lasts from its first extract to that of the next version, which has another status; the last
+    one stays open. Where rows of one extract differ, the greatest status counts, and null is smallest.
+    Late files split or join versions as if they had come in time.
+    """
+    tables = TableGroup(spark, root)
+    apply_files(tables, rows.select(source, key, at, status), source, key, "extracts",
+                lambda x: x.groupBy(key, at).agg(F.max(status).alias(status)),
+                {"history": lambda x: status_versions(x, key, at, status)})
+    history = tables.read("history")
+    return status_versions(rows.select(key, at, status).limit(0), key, at, status) if history is None else history

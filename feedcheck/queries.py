@@ -232,15 +232,13 @@ def scd2_unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_carrier_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The carrier history after merging the January snapshot, written as a new version."""
-    from feedcheck.operators.history import with_record_hash
-    from feedcheck.plans.history_jobs import merge_into
+    from feedcheck.plans.history_jobs import merge_into, start_history
     from feedcheck.session import new_work_dir
-    from feedcheck.sources.sinks import VersionedTable
 
     history, snapshot = _history_inputs(spark, tables_dir, FIRST_SNAPSHOT_DAY)
-    table = VersionedTable(spark, new_work_dir(spark, "carrier_history"))
-    table.write(with_record_hash(history))
-    return merge_into(table, snapshot, FIRST_SNAPSHOT_DAY)
+    table = start_history(spark, history, new_work_dir(spark, "carrier_history"))
+    merge_into(table, snapshot, FIRST_SNAPSHOT_DAY)
+    return table.read("history")
 
 
 def replay_carrier_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -600,3 +598,11 @@ def upsert_shipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     shipments = Tables(spark, tables_dir).shipments
     rows = shipments.select("shipment_id", "source_file", *LATEST_COLUMNS)
     return upsert_latest(spark, rows, new_work_dir(spark, "shipment_state"), columns=LATEST_COLUMNS)
+
+
+def shipment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of every shipment with the time it held, from all extract files."""
+    from feedcheck.plans.shipment_jobs import update_status_history
+    from feedcheck.session import new_work_dir
+
+    return update_status_history(spark, Tables(spark, tables_dir).shipments, new_work_dir(spark, "shipment_status"))

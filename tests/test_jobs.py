@@ -6,11 +6,12 @@ All files, paths and values here are made up for the test.
 import datetime
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedcheck.sources.sinks import VersionedTable
 from feedcheck.operators import validation
 from feedcheck.plans import landing_jobs, shipment_jobs
+from feedcheck.sources.table_group import TableGroup
 from test_landing_verdicts import CASES, ROOT, build_zone
 
 
@@ -53,25 +54,84 @@ def test_quarantine_lists_codes_per_line(spark):
     assert (f"{ROOT}/A/B/C/D/ok.csv", 2) not in bad
 
 
-def test_upsert_keeps_latest_and_applies_each_file_once(spark):
-    t = datetime.datetime
-    rows = spark.createDataFrame(
-        [
-            (1, "f1", t(2024, 1, 1), "BOOKED"),
-            (1, "f2", t(2024, 1, 3), "DELIVERED"),
-            (2, "f2", t(2024, 1, 2), "BOOKED"),
-            (1, "f3", t(2024, 1, 2), "IN_TRANSIT"),
-            (3, "f3", t(2024, 1, 5), None),
-        ],
-        "shipment_id bigint, source_file string, extracted_at timestamp, status string",
-    )
+EXTRACTS = [
+    (1, "f1", 1, "BOOKED"),
+    (1, "f2", 3, "DELIVERED"),
+    (2, "f2", 2, "BOOKED"),
+    (1, "f3", 2, "IN_TRANSIT"),
+    (3, "f3", 5, None),
+    (3, "f3", 5, None),
+    (3, "f4", 6, None),
+    (3, "f4", 4, "BOOKED"),
+    (3, "f4", 4, "booked"),
+    (2_000_000, "f1", 1, "BOOKED"),
+    (2_000_000, "f4", 3, "BOOKED"),
+    (2_000_000, "f5", 2, "LOST"),
+]
+
+
+def _extracts(spark):
+    return spark.createDataFrame(
+        [(k, f, datetime.datetime(2024, 1, d), s) for k, f, d, s in EXTRACTS],
+        "shipment_id bigint, source_file string, extracted_at timestamp_ntz, status string")
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("order", [["f1", "f2", "f3", "f4", "f5"], ["f5", "f4", "f1", "f3", "f2"]])
+def test_files_may_arrive_in_any_order(spark, order):
+    rows, latest, history = _extracts(spark), _new_root(), _new_root()
+    for i in (1, 3, 5, 5):
+        arrived = rows.where(F.col("source_file").isin(order[:i]))
+        state = shipment_jobs.upsert_latest(spark, arrived, latest, columns=["extracted_at", "status"])
+        versions = shipment_jobs.update_status_history(spark, arrived, history)
+    assert {r["shipment_id"]: r["status"] for r in state.collect()} == {
+        1: "DELIVERED", 2: "BOOKED", 3: None, 2_000_000: "BOOKED"}
+    day = lambda d: d and datetime.datetime(2024, 1, d)
+    assert _rows(versions) == sorted([
+        (1, "BOOKED", day(1), day(2), 1), (1, "IN_TRANSIT", day(2), day(3), 1), (1, "DELIVERED", day(3), None, 1),
+        (2, "BOOKED", day(2), None, 1),
+        (3, "booked", day(4), day(5), 1), (3, None, day(5), None, 2),
+        (2_000_000, "BOOKED", day(1), day(2), 1), (2_000_000, "LOST", day(2), day(3), 1),
+        (2_000_000, "BOOKED", day(3), None, 1)], key=repr)
+    assert TableGroup(spark, history).read("applied_files").count() == 5
+
+
+def test_a_file_rewrites_only_its_buckets(spark):
     root = _new_root()
-    state = shipment_jobs.upsert_latest(spark, rows, root, columns=["extracted_at", "status"], files_per_batch=1)
-    got = {r["shipment_id"]: r["status"] for r in state.collect()}
-    assert got == {1: "DELIVERED", 2: "BOOKED", 3: None}
-    again = shipment_jobs.upsert_latest(spark, rows, root, columns=["extracted_at", "status"], files_per_batch=1)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
-    table = VersionedTable(spark, f"{root}/applied_files")
-    assert table.versions() == [1, 2, 3]
-    applied = table.read()
-    assert applied.count() == 3
+    rows = _extracts(spark)
+    shipment_jobs.update_status_history(spark, rows.where("source_file <> 'f5'"), root)
+    before = TableGroup(spark, root).folders()
+    shipment_jobs.update_status_history(spark, rows, root)
+    after = TableGroup(spark, root).folders()
+    assert {k for k in after if k[0] != "applied_files" and before[k] != after[k]} == {("extracts", "2"), ("history", "2")}
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("write", range(4))
+def test_validation_stopped_between_writes_leaves_nothing_half_done(spark, monkeypatch, write):
+    zone, root = build_zone(spark), _new_root()
+    whole = landing_jobs.validate_zone(zone, _new_root())
+    done = []
+
+    def stop(method):
+        def run(*args, **kwargs):
+            if len(done) == write:
+                raise Stopped
+            done.append(method)
+            return method(*args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableGroup, "stage", stop(TableGroup.stage))
+        patch.setattr(TableGroup, "publish", stop(TableGroup.publish))
+        with pytest.raises(Stopped):
+            landing_jobs.validate_zone(zone, root)
+    again = landing_jobs.validate_zone(zone, root)
+    for name, table in whole.items():
+        assert _rows(again[name]) == _rows(table)
