@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions.hashing import BOOKKEEPING_COLUMNS, record_hash
+from feedcheck.functions.joins import checked_broadcast
+from feedcheck.operators.shipments import pick_one_per_key
 
 FROM, UPTO, HASH = "effective_from", "effective_upto", "record_hash"
 
@@ -218,3 +221,86 @@ def valid_versions_for(facts: DataFrame, history: DataFrame, key: str, day_col:
     )
     joined = facts.join(checked_broadcast(versions), cond, "left")
     return joined.select(*facts.columns, *[F.col(f"_v_{a}").alias(a) for a in attributes]).drop("_day")
+
+
+#: Day number of a validity that never ends.
+NO_END = 2**31 - 1
+
+
+def _winning_runs(versions: pd.DataFrame) -> pd.DataFrame:
+    """The runs of days of one key on which each version is the last one to have started."""
+    found, below, day = [], [], 0
+
+    def until(end: int) -> None:
+        nonlocal day
+        while below and day < end:
+            start, last = below[-1]
+            if last >= day:
+                found.append((start, day, min(last, end - 1)))
+                day = found[-1][2] + 1
+            if last < end:
+                below.pop()
+
+    for start, last in versions.sort_values("_start")[["_start", "_end"]].itertuples(index=False):
+        until(start)
+        below.append((start, last))
+        day = start
+    until(NO_END + 1)
+    runs = pd.DataFrame(found, columns=["_start", "_first", "_last"])
+    runs.insert(0, "_key", versions["_key"].iloc[0])
+    return runs
+
+
+def repair_history(history: DataFrame, key: str = "carrier_code") -> DataFrame:
+    """A history in which every key has at most one valid version a day.
+
+    On each day the valid version that started last wins, then the one that ends last; a version that another
+    one interrupts is split in two. Rows that end before they start, or have no start, are valid on no day.
+    Of versions with one start only the longest can win, so a key never has more than one a day to compare.
+    Keys without overlaps, most of them as a rule, keep their rows without that comparison.
+    """
+    columns = [c for c in business_columns(history) if c != key]
+    end = F.coalesce(F.unix_date(UPTO), F.lit(NO_END))
+    valid = history.withColumn("_start", F.unix_date(FROM)).withColumn("_end", end).where("_end >= _start")
+    best = pick_one_per_key(valid, [key, "_start"], [F.col("_end")], ["_end", *columns])
+    earlier = Window.partitionBy(key).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    best = best.withColumn("_overlap", F.coalesce(F.max("_end").over(earlier) >= F.col("_start"), F.lit(False)))
+    best = best.withColumn("_overlap", F.max("_overlap").over(Window.partitionBy(key)))
+    runs = best.where("_overlap").select(F.col(key).alias("_key"), "_start", "_end").groupBy("_key").applyInPandas(
+        _winning_runs, f"_key {history.schema[key].dataType.simpleString()}, _start int, _first int, _last int")
+    split = best.where("_overlap").join(runs.withColumnRenamed("_start", "_own"), F.col(key).eqNullSafe(F.col("_key")) & (
+        F.col("_start") == F.col("_own")))
+    whole = best.where("NOT _overlap").withColumns({"_first": F.col("_start"), "_last": F.col("_end")})
+    runs = whole.unionByName(split.select(*whole.columns))
+    names = business_columns(history)
+    return runs.select(*names, F.date_from_unix_date("_first").alias(FROM),
+                       F.when(F.col("_last") < NO_END, F.date_from_unix_date("_last")).alias(UPTO))
+
+
+def changed_columns(snapshots: DataFrame, columns: list[str], date_col: str = "snapshot_date",
+                    key: str = "carrier_code") -> DataFrame:
+    """Columns whose values differ between consecutive snapshots, for every key in both.
+
+    A column's values at a date are those of all of the key's rows, null included. Every row counts for its
+    own date and, as an old one, for the next, so one grouping compares all dates.
+    """
+    following = Window.orderBy(date_col)
+    dates = snapshots.select(date_col).distinct().withColumns(
+        {"_next": F.lead(date_col).over(following), "_first": F.lag(date_col).over(following).isNull()})
+    uses = F.array(F.struct(F.when(~F.col("_first"), F.col(date_col)).alias("day"), F.lit(False).alias("old")),
+                   F.struct(F.col("_next").alias("day"), F.lit(True).alias("old")))
+    texts = [F.struct(F.col(c).cast("string").alias("value")).alias(c) for c in columns]
+    rows = snapshots.join(checked_broadcast(dates), date_col).select(key, *texts, F.inline(uses)).where("day IS NOT NULL")
+    sides = rows.groupBy("day", key).agg(
+        F.countDistinct("old").alias("_sides"),
+        *[F.sort_array(F.collect_set(F.when(F.col("old") == old, F.col(c)))).alias(f"{c}_{old}")
+          for c in columns for old in (True, False)]).where("_sides = 2")
+
+    def trimmed(values: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.transform(values, lambda x: F.rtrim(x["value"]))))
+
+    changes = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_True").alias("old"),
+                                          F.col(f"{c}_False").alias("new")) for c in columns]))
+    return sides.select(F.col("day").alias(date_col), key, changes).where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        date_col, key, "column_name", trimmed(F.col("old")).eqNullSafe(trimmed(F.col("new"))).alias("trailing_space_only"),
+        F.array_compact("old.value").alias("old_values"), F.array_compact("new.value").alias("new_values"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcheck.functions.joins import checked_broadcast, require_unique
+from feedcheck.functions.text import iso_day_of_text, number_of_text
 
 
 def _orderable(data_type: T.DataType) -> bool:
@@ -222,6 +223,48 @@ def normalize_labels(facts: DataFrame, label_map: DataFrame, label: str = "curre
     )
 
 
+def latest_by_day(facts: DataFrame, versions: DataFrame, key: str, day: str, since: str, columns: list[str]) -> DataFrame:
+    """``facts`` with the ``columns`` of their key's latest version ``since`` their day or before; null without one.
+
+    ``versions`` has one row for each key and day. Only the different keys and days of the facts are sorted in
+    with them, however many facts share one, and the result is joined back by equal values.
+    """
+    asked = facts.select(key, F.col(day).alias("_day")).where(F.col(key).isNotNull() & F.col("_day").isNotNull()).distinct()
+    known = versions.select(key, F.col(since).alias("_day"), F.struct(since, *columns).alias("_found"))
+    order = Window.partitionBy(key).orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = asked.unionByName(known, allowMissingColumns=True).withColumn("_asked", F.col("_found").isNull())
+    latest = latest.withColumn("_found", F.last("_found", ignorenulls=True).over(order)).where("_asked AND _found IS NOT NULL")
+    names = [c for c in facts.columns]
+    return facts.join(latest.withColumnRenamed("_day", day).drop("_asked"), [key, day], "left").select(
+        *names, "_found.*")
+
+
+def daily_rates(lines: DataFrame, label_map: DataFrame) -> DataFrame:
+    """``currency_code, rate_date, rate`` from texts ``rate_date, currency, rate_to_usd`` of delivered files.
+
+    Of several rates for one currency and day the last delivered counts: by ``modified_at``, then ``path``
+    and ``line_no``. Lines without a currency, a real day or a rate above zero are left out.
+    """
+    parsed = normalize_labels(lines, label_map).withColumns(
+        {"rate_date": iso_day_of_text(F.col("rate_date")), "rate": number_of_text(F.col("rate_to_usd"))})
+    usable = parsed.where("currency_code IS NOT NULL AND rate_date IS NOT NULL AND rate > 0")
+    order = [F.col(c) for c in ("modified_at", "path", "line_no")]
+    return pick_one_per_key(usable, ["currency_code", "rate_date"], order, ["rate"])
+
+
+def freight_in_usd(shipments: DataFrame, rates: DataFrame, label_map: DataFrame) -> DataFrame:
+    """Every shipment row's freight amount in US dollars, at the latest rate on or before its booking day.
+
+    Dollars need no rate. The result is null without an amount or a rate.
+    """
+    facts = shipments.select("shipment_id", "extracted_at", "currency", "freight_amount", F.to_date("booked_at").alias("day"))
+    priced = latest_by_day(normalize_labels(facts, label_map), rates.where("currency_code <> 'USD'"),
+                           "currency_code", "day", "rate_date", ["rate"])
+    rate = F.when(F.col("currency_code") == "USD", 1.0).otherwise(F.col("rate"))
+    return priced.select("shipment_id", "extracted_at", "currency_code", "rate_date",
+                         (F.col("freight_amount") * rate).alias("freight_usd"))
+
+
 def unmapped_labels(labels: DataFrame, label_map: DataFrame) -> DataFrame:
     """``(source, label, row_count)`` of labels that match no map key."""
     keys = checked_broadcast(label_map.select(F.col("key").alias("label")).distinct())

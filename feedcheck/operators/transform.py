@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedcheck.functions.hashing import plain_text
+from feedcheck.functions.numbers import number_format, reformat_number
 from feedcheck.functions.text import parse_with_date_format, stripped, trimmed_order
 from feedcheck.operators.shipments import pick_one_per_key
 
+#: Format of numbers that name none: no marks between thousands, and up to 18 decimals after a point.
+PLAIN_NUMBER = "0.##################"
 KNOWN_COMMANDS = ("EXPR", "REFORMAT")
 
 
@@ -62,7 +66,16 @@ def split_list(text: str | None) -> list[str]:
 
 
 def reformat(col: Column, data_type: T.DataType, existing: str | None, required: str) -> Column:
-    """A date rewritten from ``existing`` to ``required`` format; null when the input does not fit."""
+    """A date or number rewritten from ``existing`` to ``required`` format; null when the input does not fit.
+
+    Formats of numbers are described in ``feedcheck.functions.numbers``.
+    """
+    number = number_format(required)
+    if number is not None:
+        known = number_format(existing or PLAIN_NUMBER)
+        if known is None:
+            raise ValueError(f"{existing!r} is no format of numbers, but {required!r} is")
+        return reformat_number(plain_text(col, data_type), known, number)
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         parsed = col
     else:

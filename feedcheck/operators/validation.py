@@ -7,7 +7,7 @@ a partially aggregated reduction with no per-file grouping of raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.operators import landing, routing, rules
@@ -139,3 +139,24 @@ def verdict_summary(verdict_rows: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("feed", "code")
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
     )
+
+
+def blocking_rules(findings: DataFrame, routes: DataFrame) -> DataFrame:
+    """Files judged by each rule of a feed, those that break it, and those that break nothing else."""
+    broken = (F.col("violations") > 0).cast("int")
+    # A file has no more findings than its dictionary has rules.
+    problems = F.sum("broken").over(Window.partitionBy("path"))
+    rows = findings.withColumn("broken", broken).withColumn("sole", F.col("broken") * (problems == 1).cast("int"))
+    return rows.join(routes.select("path", "feed"), "path").groupBy("feed", "column_name", "rule").agg(
+        F.count("*").alias("files"), F.sum("broken").alias("broken_files"), F.sum("sole").alias("sole_files"),
+        F.sum("violations").alias("violations"))
+
+
+def rule_trend(findings: DataFrame, files: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """Violations of each rule of a feed by arrival day, with the files and rows checked.
+
+    ``files`` has ``path, feed, modified_at``, and ``row_counts`` has ``path, data_rows``.
+    """
+    days = files.select("path", "feed", F.to_date("modified_at").alias("arrival_date")).join(row_counts, "path")
+    return findings.join(days, "path").groupBy("feed", "arrival_date", "column_name", "rule").agg(
+        F.count("*").alias("files"), F.sum("data_rows").alias("rows_checked"), F.sum("violations").alias("violations"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.operators import landing, routing, rules, validation
 from feedcheck.operators.landing import LandingZone
+from feedcheck.sources.sinks import materialize
 from feedcheck.sources.tables import Tables
 
 SHIPMENT_FEED = "GLOBAL_TMS_SHIPMENTS_DAILY"
@@ -555,8 +556,6 @@ def run_order_transformations(spark: SparkSession, tables_dir: str) -> DataFrame
 
     t = Tables(spark, tables_dir)
     zone = landing_zone(spark, tables_dir)
-    from feedcheck.sources.sinks import materialize
-
     accepted = validation.verdicts(zone).where((F.col("code") == 0) & (F.col("feed") == ORDER_FEED))
     accepted = materialize(accepted.join(zone.csv_files.select("path"), "path", "left_semi"))
     columns = [r["column_name"] for r in zone.rules.where(F.col("feed") == ORDER_FEED).orderBy("ordinal").collect()]
@@ -572,8 +571,6 @@ def suggest_dictionary_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draft dictionary rules per feed column from the CSV files that passed validation."""
     from feedcheck.operators.profiling import suggest_rules
 
-    from feedcheck.sources.sinks import materialize
-
     zone = landing_zone(spark, tables_dir)
     accepted = materialize(validation.verdicts(zone).where("code = 0").select("path"))
     return suggest_rules(zone, accepted)
@@ -583,8 +580,6 @@ def detect_anomalous_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkable CSV files whose row count, null rate or violation rate is far from their feed's norm."""
     from feedcheck.operators.profiling import anomalous_files
 
-    from feedcheck.sources.sinks import materialize
-
     zone = landing_zone(spark, tables_dir)
     stats = materialize(rules.rule_stats(zone))
     return anomalous_files(zone, materialize(validation.verdicts(zone, stats)), stats)
@@ -606,3 +601,68 @@ def shipment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedcheck.session import new_work_dir
 
     return update_status_history(spark, Tables(spark, tables_dir).shipments, new_work_dir(spark, "shipment_status"))
+
+
+RATE_FEED = "AMER_FIN_FX_RATES"
+
+
+def shipment_freight_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shipment row's freight amount in US dollars, at the rates delivered to the landing zone."""
+    from feedcheck.operators.landing import feed_rows
+    from feedcheck.operators.shipments import daily_rates, freight_in_usd
+
+    t = Tables(spark, tables_dir)
+    zone = landing_zone(spark, tables_dir)
+    lines = feed_rows(zone, ["rate_date", "currency", "rate_to_usd"], zone.csv_files.where(F.col("feed") == RATE_FEED))
+    lines = lines.join(t.landing_files.select("path", "modified_at"), "path")
+    return freight_in_usd(t.shipments, daily_rates(lines, t.currency_map), t.currency_map)
+
+
+def repair_carrier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored carrier history with at most one valid version of a carrier on each day, as a new version."""
+    from feedcheck.operators.history import repair_history
+    from feedcheck.session import new_work_dir
+    from feedcheck.sources.sinks import VersionedTable
+
+    table = VersionedTable(spark, new_work_dir(spark, "repaired_history"))
+    return table.write(repair_history(Tables(spark, tables_dir).carrier_history))
+
+
+def carrier_changes_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business columns of each carrier that changed from one snapshot to the next."""
+    from feedcheck.operators.history import changed_columns
+
+    columns = ["carrier_name", "country", "mode", "payment_terms", "credit_limit", "contact_email"]
+    return changed_columns(Tables(spark, tables_dir).carrier_snapshots, columns)
+
+
+#: Plain numbers with up to two decimals, and European notation with exactly two.
+PLAIN_AMOUNT, EUROPEAN_AMOUNT = "0.##", "#.##0,00"
+
+
+def reformat_order_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights and amounts of the EMEA order feed in European notation (null when they do not fit)."""
+    from feedcheck.operators.landing import feed_rows
+    from feedcheck.operators.transform import derive_columns as derive
+
+    zone = landing_zone(spark, tables_dir)
+    names = {"weight_kg": "weight_text", "amount": "amount_text"}
+    rows = feed_rows(zone, list(names), zone.csv_files.where(F.col("feed") == ORDER_FEED))
+    mappings = [{"command": "REFORMAT", "mapping_order": 1, "dependent_column": source, "output_column": output,
+                 "existing_format": PLAIN_AMOUNT, "required_format": EUROPEAN_AMOUNT} for source, output in names.items()]
+    return derive(rows, mappings).select("path", "line_no", "weight_kg", "weight_text", "amount", "amount_text")
+
+
+def rules_blocking_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that break each dictionary rule, and those that break nothing else."""
+    zone = landing_zone(spark, tables_dir)
+    return validation.blocking_rules(validation.landing_findings(zone, materialize(rules.rule_stats(zone))), zone.routes)
+
+
+def feed_rule_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per feed, arrival day, column and rule, with the rows checked."""
+    zone = landing_zone(spark, tables_dir)
+    stats = materialize(rules.rule_stats(zone))
+    files = zone.files.select("path", "modified_at").join(zone.routes.select("path", "feed"), "path")
+    row_counts = stats.where("column_name IS NULL").select("path", "data_rows")
+    return validation.rule_trend(validation.landing_findings(zone, stats), files, row_counts)

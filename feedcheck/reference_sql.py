@@ -730,3 +730,77 @@ FROM routes r LEFT JOIN ranked k USING (path)
 """
 
 REFERENCE_SQL["validate_landing_zone"] = VALIDATE_LANDING_ZONE_SQL
+
+# Every status of every shipment with the time it held and its number of extracts.
+SHIPMENT_STATUS_HISTORY_SQL = """
+WITH e AS (SELECT shipment_id, extracted_at, max(status) AS status FROM shipments GROUP BY 1, 2),
+m AS (SELECT *, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS starts FROM e
+      WINDOW w AS (PARTITION BY shipment_id ORDER BY extracted_at)),
+v AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY shipment_id ORDER BY extracted_at) AS version FROM m),
+g AS (SELECT shipment_id, max(status) AS status, min(extracted_at) AS valid_from, count(*) AS extracts
+      FROM v GROUP BY shipment_id, version)
+SELECT shipment_id, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY shipment_id ORDER BY valid_from) AS valid_upto, extracts
+FROM g
+"""
+
+# Freight amounts in US dollars at the latest delivered rate on or before the booking day.
+SHIPMENT_FREIGHT_USD_SQL = f"""
+WITH c AS ({PARSE_LANDING_ROWS_SQL}),
+w AS (
+  SELECT path, line_no,
+         first(value ORDER BY ordinal) FILTER (WHERE column_name = 'rate_date') AS rate_date,
+         first(value ORDER BY ordinal) FILTER (WHERE column_name = 'currency') AS currency,
+         first(value ORDER BY ordinal) FILTER (WHERE column_name = 'rate_to_usd') AS rate
+  FROM c WHERE path IN (SELECT path FROM ({ROUTE_FILES_SQL}) WHERE feed = 'AMER_FIN_FX_RATES')
+  GROUP BY path, line_no
+),
+r AS (
+  SELECT coalesce(m.preferred, w.currency) AS code, TRY_CAST(w.rate_date AS DATE) AS rate_date,
+         TRY_CAST(w.rate AS DOUBLE) AS rate, f.modified_at, w.path, w.line_no
+  FROM w JOIN landing_files f USING (path) LEFT JOIN currency_map m ON w.currency = m.key
+  WHERE w.currency IS NOT NULL AND regexp_full_match(w.rate_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND regexp_full_match(w.rate, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+),
+best AS (
+  SELECT code, rate_date, rate FROM r WHERE rate_date IS NOT NULL AND rate > 0 AND code <> 'USD'
+  QUALIFY row_number() OVER (PARTITION BY code, rate_date ORDER BY modified_at DESC, path DESC, line_no DESC) = 1
+),
+s AS (
+  SELECT shipment_id, extracted_at, coalesce(m.preferred, s.currency) AS code, freight_amount,
+         CAST(booked_at AS DATE) AS booked_on
+  FROM shipments s LEFT JOIN currency_map m ON s.currency = m.key
+)
+SELECT s.shipment_id, s.extracted_at, s.code AS currency_code, b.rate_date,
+       s.freight_amount * CASE WHEN s.code = 'USD' THEN 1 ELSE b.rate END AS freight_usd
+FROM s ASOF LEFT JOIN best b ON s.code = b.code AND s.booked_on >= b.rate_date
+"""
+
+_CHANGED = ("carrier_name", "country", "mode", "payment_terms", "credit_limit", "contact_email")
+_cells = "\nUNION ALL ".join(
+    f"SELECT DISTINCT snapshot_date, carrier_code, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM carrier_snapshots"
+    for c in _CHANGED)
+
+# Columns of each carrier whose values differ from those of the snapshot before.
+CARRIER_CHANGES_BY_COLUMN_SQL = f"""
+WITH cells AS ({_cells}),
+sets AS (
+  SELECT snapshot_date, carrier_code, column_name, bool_or(value IS NULL) AS has_null,
+         coalesce(list(DISTINCT value ORDER BY value) FILTER (WHERE value IS NOT NULL), []) AS vals,
+         coalesce(list(DISTINCT rtrim(value, ' ') ORDER BY rtrim(value, ' ')) FILTER (WHERE value IS NOT NULL), []) AS trimmed
+  FROM cells GROUP BY ALL
+),
+dates AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+          FROM (SELECT DISTINCT snapshot_date FROM carrier_snapshots))
+SELECT n.snapshot_date, n.carrier_code, n.column_name,
+       o.trimmed = n.trimmed AND o.has_null = n.has_null AS trailing_space_only, o.vals AS old_values, n.vals AS new_values
+FROM sets n JOIN dates d USING (snapshot_date)
+JOIN sets o ON o.snapshot_date = d.prev AND o.carrier_code = n.carrier_code AND o.column_name = n.column_name
+WHERE o.vals <> n.vals OR o.has_null <> n.has_null
+"""
+
+REFERENCE_SQL.update({
+    "shipment_status_history": SHIPMENT_STATUS_HISTORY_SQL,
+    "shipment_freight_usd": SHIPMENT_FREIGHT_USD_SQL,
+    "carrier_changes_by_column": CARRIER_CHANGES_BY_COLUMN_SQL,
+})

@@ -32,7 +32,7 @@ def test_report_matches_reference_sql(spark, data_root, name, size):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = sorted((tuple(_norm(v) for v in row) for row in con.execute(REFERENCE_SQL[name]).fetchall()),
                       key=repr)
-    if name == "normalize_shipment_currency" and size == "odd":
+    if name in ("normalize_shipment_currency", "shipment_freight_usd") and size == "odd":
         # this copy of the map repeats keys, which the report must reject
         with pytest.raises(ValueError):
             getattr(queries, name)(spark, folder)
