@@ -111,7 +111,7 @@ def parquet_layouts(files: DataFrame) -> list[tuple[StructType, list[tuple[str,
 
     def layout(row) -> StructType | None:
         try:
-            return spark.read.parquet(_reader_path(spark, row["file"])).schema
+            return spark.read.option("ignoreCorruptFiles", True).parquet(_reader_path(spark, row["file"])).schema
         except AnalysisException:
             return None
 

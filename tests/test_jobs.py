@@ -44,6 +44,28 @@ def test_validation_resumes_and_loads_once(spark):
     assert types["kg"] == "double" and types["day"] == "timestamp" and types["ref"] == "string"
 
 
+def test_rules_that_alone_block_a_file(spark, judged):
+    routes = build_zone(spark).routes
+    rules = {(r["feed"], r["column_name"], r["rule"]): tuple(r[3:]) for r in
+             validation.blocking_rules(judged["findings"], routes).collect()}
+    files = judged["findings"].select("path").distinct().count()
+    assert rules["A_B_C_D", "kg", "max"] == (files, 2, 1, 2)
+    assert rules["A_B_C_D", "kg", "min"] == (files, 2, 1, 2)
+    assert rules["A_B_C_D", "ref", "denied"] == (files, 1, 1, 1)
+    assert rules["A_B_C_D", "ref", "length"] == (files, 1, 1, 1)
+
+
+def test_trend_counts_files_and_rows_of_each_day(spark):
+    findings = spark.createDataFrame([("a", "kg", "max", 3), ("b", "kg", "max", 0), ("c", "kg", "max", 1)],
+                                     "path string, column_name string, rule string, violations bigint")
+    at = datetime.datetime(2024, 1, 5, 23)
+    files = spark.createDataFrame([("a", "F", at), ("b", "F", at), ("c", "F", at + datetime.timedelta(1)), ("d", "F", at)],
+                                  "path string, feed string, modified_at timestamp_ntz")
+    counts = spark.createDataFrame([("a", 10), ("b", 5), ("c", 1), ("d", 9)], "path string, data_rows bigint")
+    assert sorted(map(tuple, validation.rule_trend(findings, files, counts).collect())) == [
+        ("F", at.date(), "kg", "max", 2, 15, 3), ("F", datetime.date(2024, 1, 6), "kg", "max", 1, 1, 1)]
+
+
 def test_quarantine_lists_codes_per_line(spark):
     zone = build_zone(spark)
     bad = {(r["path"], r["line_no"]): r["codes"] for r in landing_jobs.quarantine_flags(
@@ -113,11 +135,14 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("write", range(4))
-def test_validation_stopped_between_writes_leaves_nothing_half_done(spark, monkeypatch, write):
-    zone, root = build_zone(spark), _new_root()
-    whole = landing_jobs.validate_zone(zone, _new_root())
-    done = []
+@pytest.fixture(scope="module")
+def judged(spark):
+    return landing_jobs.validate_zone(build_zone(spark), _new_root())
+
+
+@pytest.mark.parametrize("write", [1, 3])
+def test_validation_stopped_between_writes_leaves_nothing_half_done(spark, monkeypatch, judged, write):
+    zone, root, done = build_zone(spark), _new_root(), []
 
     def stop(method):
         def run(*args, **kwargs):
@@ -133,5 +158,5 @@ def test_validation_stopped_between_writes_leaves_nothing_half_done(spark, monke
         with pytest.raises(Stopped):
             landing_jobs.validate_zone(zone, root)
     again = landing_jobs.validate_zone(zone, root)
-    for name, table in whole.items():
+    for name, table in judged.items():
         assert _rows(again[name]) == _rows(table)

@@ -5,6 +5,8 @@ The files written here are made up for the test.
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from feedcheck.sources.files import scan_files, scan_text_lines
 from feedcheck.sources.sinks import VersionedTable, overwrite_table
 
@@ -22,6 +24,16 @@ def test_scan_files_reads_header_and_tags_source(spark):
     assert len(lines) == 3
 
 
+def test_scan_files_matches_columns_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    texts = {"a.csv": "id,mode,kg\n1,AIR,1.5\n", "b.csv": "kg,id,mode\n2,2,SEA\n", "c.csv": "mode,id\nRAIL,x3\n"}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    rows = scan_files(spark, [f"{folder}/{name}" for name in texts], "csv").select("id", "mode", F.col("kg").cast("double"))
+    assert sorted(map(tuple, rows.collect())) == [("1", "AIR", 1.5), ("2", "SEA", 2.0), ("x3", "RAIL", None)]
+
+
 def test_versioned_table_keeps_old_version_until_commit(spark):
     root = tempfile.mkdtemp(prefix="run-") + "/t"
     table = VersionedTable(spark, root)
