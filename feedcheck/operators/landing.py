@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.functions.joins import checked_broadcast, spread_small
@@ -58,6 +58,14 @@ class LandingZone:
     def checkable(self) -> DataFrame:
         return materialize(routing.checkable_files(self.routes, self.dictionary, self.settings))
 
+    def with_rules(self, rules: DataFrame) -> LandingZone:
+        """The same files judged by only these normalised rules, without the feeds that have none of them."""
+        zone = LandingZone(self.spark, self.files, self.lines, self.typed_rows, self.dictionary, self.settings,
+                           self.source_column)
+        zone.routes, zone.rules = self.routes, materialize(rules)
+        zone.checkable = materialize(self.checkable.join(checked_broadcast(zone.rules.select("feed").distinct()), "feed", "left_semi"))
+        return zone
+
     def resolved(self) -> DataFrame:
         return routing.resolve_dictionary(self.checkable, self.dictionary, self.rules)
 
@@ -102,6 +110,8 @@ class LandingZone:
         csv = self.header_cells.where(~is_blank(F.col("column_name"))).join(
             checked_broadcast(self.checkable_csv.select("path"), within=self.checkable_csv), "path", "left_semi"
         )
+        if not self.typed_columns:
+            return csv
         layout = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"))
                            for i, c in enumerate(self.typed_columns, start=1)])
         typed = self.checkable.where("file_format = 'parquet'").select("path", "feed", F.inline(layout))
@@ -243,17 +253,17 @@ def feed_arrivals_daily(files: DataFrame) -> DataFrame:
     )
 
 
-def late_files(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
-    """Files modified more than ``max_lag_days`` after the business date in their name.
-
-    The business date is the first maximal run of digits of the file name when
-    that run has exactly eight digits forming a real ``yyyyMMdd`` date.
-    """
-    name = F.element_at(F.split("path", "/"), -1)
+def business_date(path: str) -> Column:
+    """The date in a file's name: its first run of digits, if these are eight and form a real ``yyyyMMdd`` date."""
+    name = F.element_at(F.split(path, "/"), -1)
     run = F.regexp_extract(name, r"([0-9]+)", 1)
-    business = F.when(F.length(run) == 8, F.to_date(F.try_to_timestamp(run, F.lit("yyyyMMdd"))))
+    return F.when(F.length(run) == 8, F.to_date(F.try_to_timestamp(run, F.lit("yyyyMMdd"))))
+
+
+def late_files(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
+    """Files modified more than ``max_lag_days`` after the business date in their name."""
     out = files.select(
-        "path", business.alias("business_date"), F.col("modified_at").cast("timestamp_ntz").alias("modified_at")
+        "path", business_date("path").alias("business_date"), F.col("modified_at").cast("timestamp_ntz").alias("modified_at")
     ).where(F.col("business_date").isNotNull())
     out = out.withColumn("lag_days", F.datediff(F.to_date("modified_at"), "business_date"))
     return out.where(F.col("lag_days") > max_lag_days)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.joins import checked_broadcast
 from feedcheck.functions.text import is_date_text, is_number_text, number_of_text
 from feedcheck.operators.landing import LandingZone
+from feedcheck.sources.sinks import materialize
 
 # Largest number of distinct values for which a column gets an allowed list.
 MAX_ALLOWED_VALUES = 12
@@ -58,7 +59,11 @@ def suggest_rules(zone: LandingZone, accepted: DataFrame) -> DataFrame:
     )
 
 
-def file_metrics(zone: LandingZone, stats: DataFrame) -> DataFrame:
+#: Least spread of each metric of a file: a tenth of its rows, and one cell in a hundred.
+LEAST_SPREAD = {"log_rows": 0.1, "null_rate": 0.01, "violation_rate": 0.01}
+
+
+def file_metrics(stats: DataFrame) -> DataFrame:
     """Per checkable CSV file: log of its data rows, null rate and rule-violation rate."""
     csv_stats = stats.where(F.col("file_format") == "csv")
     value_violations = (F.col("v_allowed") + F.col("v_min") + F.col("v_max") + F.col("v_length")
@@ -78,20 +83,21 @@ def file_metrics(zone: LandingZone, stats: DataFrame) -> DataFrame:
     )
 
 
-def anomalous_files(zone: LandingZone, verdicts: DataFrame, stats: DataFrame, threshold: float = 3.5) -> DataFrame:
+def anomalous_files(verdicts: DataFrame, stats: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Files whose metrics sit more than ``threshold`` robust z-scores from their feed's norm.
 
     The norm of a feed is learned from its accepted files: the median and the
     median absolute deviation (scaled by 1.4826) of each metric, computed with
-    mergeable quantile summaries. A metric with no spread flags any file that
-    differs from the median.
+    mergeable quantile summaries. Accepted files have no violations and often no
+    nulls, so a metric has at least the spread of ``LEAST_SPREAD``: smaller
+    differences than that are nothing unusual in a file of another day.
     """
-    metrics = file_metrics(zone, stats)
+    metrics = file_metrics(stats)
     long = metrics.select(
         "path", "feed",
         F.inline(F.array(*[
             F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
-            for name in ("log_rows", "null_rate", "violation_rate")
+            for name in LEAST_SPREAD
         ])),
     ).where(F.col("value").isNotNull())
     accepted = long.join(verdicts.where("code = 0").select("path"), "path", "left_semi")
@@ -103,11 +109,28 @@ def anomalous_files(zone: LandingZone, verdicts: DataFrame, stats: DataFrame, th
         .agg(F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 10_000).alias("mad"))
     )
     norm = medians.join(spread, ["feed", "metric"])
-    scale = F.col("mad") * 1.4826
-    score = F.when(scale > 0, F.abs(F.col("value") - F.col("median")) / scale).when(
-        F.col("value") != F.col("median"), F.lit(float("inf"))).otherwise(F.lit(0.0))
+    least = F.create_map(*[F.lit(x) for pair in LEAST_SPREAD.items() for x in pair])
+    score = F.abs(F.col("value") - F.col("median")) / F.greatest(F.col("mad") * 1.4826, F.element_at(least, F.col("metric")))
     return (
         long.join(checked_broadcast(norm), ["feed", "metric"])
         .select("path", "feed", "metric", "value", "median", F.col("mad"), score.alias("robust_z"), "baseline_files")
         .where(F.col("robust_z") > threshold)
     )
+
+
+def column_references(cells: DataFrame, min_percent: int = 90) -> DataFrame:
+    """Ordered pairs of columns of which the first has at least ``min_percent`` of its values in the second too.
+
+    ``cells`` has ``feed, column_name, value``; nulls and repeated values don't count. Each value is reduced to the
+    set of columns that have it, and these sets are counted before they are taken apart into pairs. So pairs
+    are made once for each different set of columns, not for each value.
+    """
+    column = F.struct("feed", "column_name")
+    sets = cells.where("value IS NOT NULL").groupBy("value").agg(F.sort_array(F.collect_set(column)).alias("columns"))
+    sets = materialize(sets.groupBy("columns").agg(F.count("*").alias("n")))
+    sizes = sets.select(F.explode("columns").alias("a"), "n").groupBy("a").agg(F.sum("n").alias("distinct_values"))
+    pairs = sets.select("columns", F.explode("columns").alias("a"), "n").select("a", F.explode("columns").alias("b"), "n")
+    shared = pairs.where("a <> b").groupBy("a", "b").agg(F.sum("n").alias("matched_values"))
+    return shared.join(sizes, "a").where(F.col("matched_values") * 100 >= F.col("distinct_values") * min_percent).select(
+        "a.feed", "a.column_name", F.col("b.feed").alias("ref_feed"), F.col("b.column_name").alias("ref_column"),
+        "distinct_values", "matched_values")

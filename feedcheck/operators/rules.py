@@ -211,12 +211,15 @@ def csv_violation_flags(value: Column, format_pairs) -> dict[str, Column]:
     return {k: F.coalesce(v, F.lit(False)) for k, v in flags.items()}
 
 
-def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
-    """Rule statistics of checkable CSV files (see module docstring)."""
+def csv_rule_stats(zone, files: DataFrame | None = None, only: str | None = None) -> DataFrame:
+    """Rule statistics of checkable CSV files (see module docstring), of all rules or ``only`` one."""
     pairs = _format_checks(zone.rules)
-    cells = with_cell_values(csv_rule_cells(zone, files))
+    cells = with_cell_values(csv_rule_cells(zone, files, only_unique=only == "unique"))
     value = F.col("value")
     flags = csv_violation_flags(value, pairs)
+    if only is not None:
+        counted = {column for name, _, column in VALUE_RULES if name == only}
+        flags = {name: flag if name in counted else F.lit(False) for name, flag in flags.items()}
     counts = cells.groupBy("path", "column_name").agg(
         F.count("*").alias("cells"),
         F.count(value).alias("non_null"),
@@ -227,7 +230,10 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
     # Small (files x columns) and read twice below: written once so the pass over
     # the lines runs once.
     counts = materialize(counts)
-    unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))
+    if only in (None, "unique"):
+        unique = csv_unique_violations(csv_rule_cells(zone, files, only_unique=True))
+    else:
+        unique = zone.spark.createDataFrame([], "path string, column_name string, v_unique long")
     checkable = zone.checkable_csv
     if files is not None:
         checkable = checkable.join(files.select("path"), "path", "left_semi")
@@ -249,11 +255,24 @@ def csv_rule_stats(zone, files: DataFrame | None = None) -> DataFrame:
     return stats.unionByName(file_rows, allowMissingColumns=True)
 
 
+def surplus_copies(values: DataFrame, keys: list[str]) -> DataFrame:
+    """``v_unique`` for each of ``keys``: values of the column ``value`` minus the different ones among them.
+
+    Only hashes of 8 bytes are shuffled for all values. Those whose hash occurs once differ from all others;
+    the rest, few in a column that is nearly unique, are compared in full. Keys without copies may be missing.
+    """
+    kind = values.schema["value"].dataType
+    # Both zeros count as one value, but their hashes differ.
+    hashed = F.xxhash64(*keys, F.col("value") + 0.0 if _is_floating(kind) else F.col("value"))
+    values = values.where(F.col("value").isNotNull()).select(*keys, "value", hashed.alias("_hash"))
+    repeated = materialize(values.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash"))
+    per_value = values.join(checked_broadcast(repeated), "_hash", "left_semi").groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    return per_value.groupBy(*keys).agg((F.sum("n") - F.count("*")).alias("v_unique"))
+
+
 def csv_unique_violations(cells: DataFrame) -> DataFrame:
-    """Surplus non-null copies per file and unique column: values minus distinct values."""
-    values = cells.where(F.col("is_unique") & F.col("value").isNotNull())
-    per_value = values.groupBy("path", "column_name", "value").agg(F.count("*").alias("n"))
-    return per_value.groupBy("path", "column_name").agg((F.sum("n") - F.count("*")).alias("v_unique"))
+    """Surplus non-null copies per file and unique column."""
+    return surplus_copies(cells.where("is_unique").select("path", "column_name", "value"), ["path", "column_name"])
 
 
 # ---------------------------------------------------------------------------
@@ -373,8 +392,7 @@ def typed_rule_stats(typed_rows: DataFrame, rules: list[dict], group_cols: list[
     for rule in rules:
         if rule["is_unique"]:
             c = F.col(f"`{rule['column_name']}`")
-            per_value = typed_rows.where(c.isNotNull()).groupBy(*group_cols, c.alias("_v")).agg(F.count("*").alias("n"))
-            summary = per_value.groupBy(*group_cols).agg((F.sum("n") - F.count("*")).alias("v_unique"))
+            summary = surplus_copies(typed_rows.select(*group_cols, c.alias("value")), group_cols)
             unique_parts.append(summary.withColumn("column_name", F.lit(rule["column_name"])))
     if unique_parts:
         unique = unique_parts[0]
@@ -430,14 +448,32 @@ def typed_rule_stats_for_files(zone) -> DataFrame | None:
     return out
 
 
-def rule_stats(zone) -> DataFrame:
+def _only(rules: DataFrame, rule: str) -> DataFrame:
+    """Dictionary rows on which ``rule`` is on, with all others switched off."""
+    off = {"nullable": F.lit(True), "is_unique": F.lit(False)}
+    fields = {"allowed": ["allowed_values"], "denied": ["denied_values"], "length": ["max_length"], "not_null": ["nullable"],
+              "unique": ["is_unique"], "format": ["data_format", "data_type"], "min": ["min_value", "data_type"],
+              "max": ["max_value", "data_type"]}[rule]
+    types = {field.name: field.dataType for field in rules.schema}
+    return rules.where(rule_active(rule)).withColumns(
+        {name: off.get(name, F.lit(None).cast(types[name])) for name in RULE_FIELDS if name not in fields})
+
+
+def check_rule(zone, rule: str) -> DataFrame:
+    """``(path, column_name, violations, code)`` of one value rule; only feeds and columns that have it are read."""
+    part = zone.with_rules(_only(zone.rules, rule))
+    return check_rows(rule_stats(part, rule), rule)
+
+
+def rule_stats(zone, only: str | None = None) -> DataFrame:
     """Rule statistics of every checkable file, CSV and Parquet.
 
     Besides one row per file and ruled column, every checkable file has one
     *file row* (null ``column_name``, all rules null) whose ``data_rows``
-    counts its data lines or typed rows; rule filters never select it.
+    counts its data lines or typed rows; rule filters never select it. With
+    ``only`` one value rule, other violations aren't counted.
     """
-    csv = csv_rule_stats(zone)
+    csv = csv_rule_stats(zone, only=only)
     typed = typed_rule_stats_for_files(zone)
     columns = ["path", "feed", "file_format", "column_name", "ordinal", "position", *RULE_FIELDS,
                *COUNT_FIELDS, "v_unique", "found", "data_rows"]

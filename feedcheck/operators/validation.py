@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedcheck.functions.joins import checked_broadcast
 from feedcheck.operators import landing, routing, rules
+from feedcheck.sources.sinks import materialize
 
 MESSAGES = {
     0: "file passed every check",
@@ -97,8 +99,6 @@ def _candidate(df: DataFrame, code, sort_key, column) -> DataFrame:
 
 def verdicts(zone, stats: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
     """``(path, feed, code, column_name, message)`` for every listed file."""
-    from feedcheck.sources.sinks import materialize
-
     stats = materialize(rules.rule_stats(zone)) if stats is None else stats
     headers = materialize(header_findings(zone)) if headers is None else headers
     routes = zone.routes
@@ -160,3 +160,43 @@ def rule_trend(findings: DataFrame, files: DataFrame, row_counts: DataFrame) ->
     days = files.select("path", "feed", F.to_date("modified_at").alias("arrival_date")).join(row_counts, "path")
     return findings.join(days, "path").groupBy("feed", "arrival_date", "column_name", "rule").agg(
         F.count("*").alias("files"), F.sum("data_rows").alias("rows_checked"), F.sum("violations").alias("violations"))
+
+
+def delivery_gaps(verdict_rows: DataFrame) -> DataFrame:
+    """Longest runs of days for which a feed has no accepted file, by the dates in the files' names.
+
+    Days count from the feed's first date to the last one of any feed. ``rejected_files`` are the feed's files
+    of these days.
+    """
+    files = verdict_rows.where("feed IS NOT NULL").select("feed", "code", landing.business_date("path").alias("day"))
+    days = files.where("day IS NOT NULL").groupBy("feed", "day").agg(
+        F.count("*").alias("files"), F.count_if(F.col("code") == 0).alias("accepted"))
+    last = days.agg(F.max("day").alias("last"))
+    calendar = days.groupBy("feed").agg(F.min("day").alias("first")).join(F.broadcast(last)).select(
+        "feed", F.explode(F.sequence("first", "last")).alias("day"))
+    covered = F.coalesce(F.col("accepted") > 0, F.lit(False))
+    earlier = F.count_if(covered).over(Window.partitionBy("feed").orderBy("day"))
+    open_days = calendar.join(days, ["feed", "day"], "left").withColumn("run", earlier).where(~covered)
+    return open_days.groupBy("feed", "run").agg(
+        F.min("day").alias("gap_from"), F.max("day").alias("gap_upto"), F.coalesce(F.sum("files"), F.lit(0)).alias("rejected_files")
+    ).drop("run")
+
+
+def changed_verdicts(zone, proposed: DataFrame) -> DataFrame:
+    """Files that get another verdict with the dictionary ``proposed``; nothing is published.
+
+    Only files of feeds whose rules differ are judged, once with each dictionary.
+    """
+    new = routing.normalize_dictionary(proposed)
+    differing = zone.rules.subtract(new).unionByName(new.subtract(zone.rules)).select("feed").distinct()
+    files = materialize(zone.files.join(zone.routes.select("path", "feed"), "path").join(
+        checked_broadcast(materialize(differing)), "feed", "left_semi").drop("feed"))
+
+    def judged(dictionary: DataFrame, prefix: str) -> DataFrame:
+        part = landing.LandingZone(zone.spark, files, zone.lines, zone.typed_rows, dictionary, zone.settings, zone.source_column)
+        return verdicts(part).select("path", "feed", F.col("code").alias(f"{prefix}_code"),
+                                     F.col("column_name").alias(f"{prefix}_column"))
+
+    both = judged(zone.dictionary, "old").join(judged(proposed, "new").drop("feed"), "path")
+    return both.where(~F.struct("old_code", "old_column").eqNullSafe(F.struct(
+        F.col("new_code").alias("old_code"), F.col("new_column").alias("old_column"))))

@@ -20,6 +20,11 @@ def seed_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history
 
 
+def empty_history(snapshot: DataFrame) -> DataFrame:
+    """A history of the snapshot's columns without any version."""
+    return snapshot.limit(0).withColumns({c: F.lit(None).cast("date") for c in (h.FROM, h.UPTO)})
+
+
 def _stage(table: TableGroup, rows: DataFrame) -> Folders:
     part = F.when(F.col(h.UPTO).isNull(), "open").otherwise("closed")
     return table.stage(rows.withColumn("part", part), "history", "part")
@@ -28,18 +33,23 @@ def _stage(table: TableGroup, rows: DataFrame) -> Folders:
 def start_history(spark: SparkSession, history: DataFrame, root: str, untracked: tuple[str, ...] = ()) -> TableGroup:
     """A history table below ``root`` with the rows of ``history``, open and closed ones apart."""
     table = TableGroup(spark, root)
-    table.publish(_stage(table, h.with_record_hash(history, untracked)))
+    rows = h.with_record_hash(history, untracked).select(*h.business_columns(history), h.FROM, h.UPTO, h.HASH)
+    table.publish(_stage(table, rows))
     return table
 
 
-def merge_into(table: TableGroup, snapshot: DataFrame, day: datetime.date, untracked: tuple[str, ...] = ()) -> None:
-    """Merge one snapshot into a history table.
+def merge_into(table: TableGroup, snapshot: DataFrame, day: datetime.date, untracked: tuple[str, ...] = (),
+               also: Folders | None = None) -> None:
+    """Merge one snapshot into a history table, new or not, and publish the staged folders ``also`` in the same step.
 
     Only open versions are read and written again; those that end are added to the closed ones. The old
     state stays current until the new one is published.
     """
-    merged = h.merge_snapshot(table.read("history", ["open"]), snapshot, day, untracked)
-    table.publish(_stage(table, merged), replaced=[("history", "open")])
+    current = table.read("history", ["open"])
+    if current is None:
+        current = empty_history(snapshot)
+    merged = h.merge_snapshot(current, snapshot, day, untracked)
+    table.publish(_stage(table, merged), also or {}, replaced=[("history", "open")])
 
 
 def snapshot_dates(snapshots: DataFrame, date_col: str = "snapshot_date") -> list[datetime.date]:

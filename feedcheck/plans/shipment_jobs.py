@@ -33,9 +33,9 @@ def apply_files(tables: TableGroup, rows: DataFrame, source: str, key: str, stat
     ``reduce`` makes the table's rows from those of files. It must give the same result when it runs over
     its own output and more rows, and keep ``key``, a whole number.
     """
-    applied = tables.read("applied_files")
-    if applied is not None:
-        rows = rows.join(checked_broadcast(applied), source, "left_anti")
+    for done in (tables.read("applied_files"), tables.read("recalled_files")):
+        if done is not None:
+            rows = rows.join(checked_broadcast(done), source, "left_anti")
     files = materialize(rows.select(source).distinct())
     if files.isEmpty():
         return
@@ -64,6 +64,39 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, state_root: str, key: st
     return rows.select(key, *columns).limit(0) if state is None else state
 
 
+def recall_files(spark: SparkSession, rows: DataFrame, recalled: DataFrame, state_root: str, key: str = "shipment_id",
+                 version: str = "extracted_at", source: str = "source_file", columns: list[str] | None = None) -> None:
+    """Take files back out of the table that ``upsert_latest`` keeps; later runs won't apply them.
+
+    ``rows`` are those of all files. Buckets with rows of a ``recalled`` file are built again from the others,
+    which restores the versions that it had replaced.
+    """
+    columns = columns or [c for c in rows.columns if c not in (key, source)]
+    tables = TableGroup(spark, state_root)
+    recalled = materialize(recalled.select(source).distinct())
+    known = tables.read("recalled_files")
+    gone = recalled if known is None else known.unionByName(recalled).distinct()
+    applied, rows = tables.read("applied_files"), rows.withColumn("bucket", bucket_of(key))
+    buckets = [r[0] for r in rows.join(checked_broadcast(recalled), source, "left_semi").select("bucket").distinct().collect()]
+    kept = rows.where(F.col("bucket").isin(buckets)).join(checked_broadcast(gone), source, "left_anti")
+    if applied is not None:
+        kept = kept.join(checked_broadcast(applied), source, "left_semi")
+    state = latest_versions(kept.select(key, *columns), key, version, columns).withColumn("bucket", bucket_of(key))
+    tables.publish(tables.stage(state, "state", "bucket"), tables.stage(gone, "recalled_files"),
+                   replaced=[("recalled_files", ""), *(("state", x) for x in buckets)])
+
+
+def recall_effects(rows: DataFrame, recalled: DataFrame, key: str = "shipment_id", version: str = "extracted_at",
+                   status: str = "status", source: str = "source_file") -> DataFrame:
+    """What a recall does to each key with a row in a ``recalled`` file; those without any other row leave the table."""
+    gone = checked_broadcast(recalled.select(source, F.lit(True).alias("_gone")).distinct())
+    rows = rows.join(gone, source, "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
+    left = F.max(F.when(~F.col("_gone"), F.struct(version, status)))
+    effects = rows.groupBy(key).agg(F.max("_gone").alias("_gone"), F.max(version).alias("old"), left.alias("new")).where("_gone")
+    return effects.select(key, F.col("old").alias(f"old_{version}"), F.col(f"new.{version}").alias(f"new_{version}"),
+                          F.col(f"new.{status}").alias(f"new_{status}"))
+
+
 def status_versions(extracts: DataFrame, key: str, at: str, status: str) -> DataFrame:
     """``key, status, valid_from, valid_upto, extracts``: how long each status lasted, from one row per extract."""
     order = Window.partitionBy(key).orderBy(at)

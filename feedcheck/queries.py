@@ -134,8 +134,7 @@ def profile_landing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- rule checks ------------------------------------------------------------------------
 
 def _check(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
-    zone = landing_zone(spark, tables_dir)
-    return rules.check_rows(rules.rule_stats(zone), rule)
+    return rules.check_rule(landing_zone(spark, tables_dir), rule)
 
 
 def check_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,7 +581,7 @@ def detect_anomalous_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     zone = landing_zone(spark, tables_dir)
     stats = materialize(rules.rule_stats(zone))
-    return anomalous_files(zone, materialize(validation.verdicts(zone, stats)), stats)
+    return anomalous_files(materialize(validation.verdicts(zone, stats)), stats)
 
 
 def upsert_shipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -666,3 +665,39 @@ def feed_rule_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = zone.files.select("path", "modified_at").join(zone.routes.select("path", "feed"), "path")
     row_counts = stats.where("column_name IS NULL").select("path", "data_rows")
     return validation.rule_trend(validation.landing_findings(zone, stats), files, row_counts)
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a feed delivered no file that passes validation."""
+    return validation.delivery_gaps(materialize(validation.verdicts(landing_zone(spark, tables_dir))))
+
+
+def find_column_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of all feeds whose values nearly all occur in another column."""
+    from feedcheck.functions.text import is_blank
+    from feedcheck.operators.profiling import column_references
+
+    zone = landing_zone(spark, tables_dir)
+    landed = zone.parsed_rows().where(~is_blank(F.col("column_name"))).join(zone.csv_files, "path").select(
+        "feed", "column_name", "value")
+    texts = [c for c, kind in zone.typed_rows.dtypes if kind == "string" and c != zone.source_column]
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts]))
+    return column_references(landed.unionByName(zone.typed_rows.select(F.lit(SHIPMENT_FEED).alias("feed"), cells)))
+
+
+#: Business dates of the shipment files that the sender recalled.
+RECALLED_DAYS = datetime.date(2024, 3, 11), datetime.date(2024, 3, 17)
+
+
+def recall_shipment_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments with a row in the recalled files, and the version each has after the recall."""
+    from feedcheck.operators.landing import business_date
+    from feedcheck.plans.shipment_jobs import recall_effects, recall_files, upsert_latest
+    from feedcheck.session import new_work_dir
+
+    rows = Tables(spark, tables_dir).shipments.select("shipment_id", "source_file", *LATEST_COLUMNS)
+    recalled = materialize(rows.select("source_file").distinct().where(business_date("source_file").between(*RECALLED_DAYS)))
+    root = new_work_dir(spark, "shipment_state")
+    upsert_latest(spark, rows, root, columns=LATEST_COLUMNS)
+    recall_files(spark, rows, recalled, root, columns=LATEST_COLUMNS)
+    return recall_effects(rows, recalled)

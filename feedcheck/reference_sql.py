@@ -804,3 +804,47 @@ REFERENCE_SQL.update({
     "shipment_freight_usd": SHIPMENT_FREIGHT_USD_SQL,
     "carrier_changes_by_column": CARRIER_CHANGES_BY_COLUMN_SQL,
 })
+
+
+def _business_date(path: str) -> str:
+    """SQL for the date in a file's name, or null."""
+    run = f"regexp_extract(string_split({path}, '/')[-1], '[0-9]+')"
+    return f"CASE WHEN length({run}) = 8 THEN CAST(try_strptime({run}, '%Y%m%d') AS DATE) END"
+
+
+# Runs of days for which a feed has no accepted file.
+DELIVERY_GAPS_SQL = f"""
+WITH v AS (SELECT feed, code, {_business_date('path')} AS day FROM ({VALIDATE_LANDING_ZONE_SQL}) WHERE feed IS NOT NULL),
+f AS (SELECT feed, min(day) AS first FROM v GROUP BY feed HAVING min(day) IS NOT NULL),
+c AS (SELECT feed, CAST(unnest(generate_series(first, (SELECT max(day) FROM v), INTERVAL 1 DAY)) AS DATE) AS day FROM f),
+o AS (SELECT feed, day FROM c WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.feed = c.feed AND v.day = c.day AND v.code = 0)),
+r AS (SELECT feed, day, day - CAST(row_number() OVER (PARTITION BY feed ORDER BY day) AS INTEGER) AS run FROM o)
+SELECT feed, min(day) AS gap_from, max(day) AS gap_upto,
+       (SELECT count(*) FROM v WHERE v.feed = r.feed AND v.day BETWEEN min(r.day) AND max(r.day)) AS rejected_files
+FROM r GROUP BY feed, run
+"""
+
+_shipment_texts = "\nUNION ALL ".join(
+    f"SELECT 'GLOBAL_TMS_SHIPMENTS_DAILY', '{c}', {c} FROM shipments"
+    for c in ("carrier_code", "mode", "origin_port", "dest_port", "currency", "status", "customer_ref", "remarks"))
+
+# Columns that have at least nine tenths of their values in common with another.
+FIND_COLUMN_REFERENCES_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT * FROM (
+    SELECT r.feed, p.column_name, p.value FROM ({PARSE_LANDING_ROWS_SQL}) p JOIN ({ROUTE_FILES_SQL}) r USING (path)
+    WHERE NOT regexp_full_match(p.column_name, '\\s*')
+    UNION ALL {_shipment_texts}
+  ) WHERE value IS NOT NULL
+),
+n AS (SELECT feed, column_name, count(*) AS distinct_values FROM c GROUP BY ALL),
+m AS (SELECT a.feed, a.column_name, b.feed AS ref_feed, b.column_name AS ref_column, count(*) AS matched_values
+      FROM c a JOIN c b ON a.value = b.value AND (a.feed, a.column_name) <> (b.feed, b.column_name) GROUP BY ALL)
+SELECT m.feed, m.column_name, ref_feed, ref_column, distinct_values, matched_values
+FROM m JOIN n USING (feed, column_name) WHERE 10 * matched_values >= 9 * distinct_values
+"""
+
+REFERENCE_SQL.update({
+    "delivery_gaps": DELIVERY_GAPS_SQL,
+    "find_column_references": FIND_COLUMN_REFERENCES_SQL,
+})

@@ -121,6 +121,30 @@ def test_files_may_arrive_in_any_order(spark, order):
     assert TableGroup(spark, history).read("applied_files").count() == 5
 
 
+def test_recalled_files_leave_the_table_for_good(spark):
+    rows, root = _extracts(spark), _new_root()
+    columns = ["extracted_at", "status"]
+    shipment_jobs.upsert_latest(spark, rows.where("source_file <> 'f5'"), root, columns=columns)
+    recalled = spark.createDataFrame([("f2",), ("f5",)], "source_file string")
+    for _ in range(2):
+        shipment_jobs.recall_files(spark, rows, recalled, root, columns=columns)
+        state = shipment_jobs.upsert_latest(spark, rows, root, columns=columns)
+        assert {r["shipment_id"]: r["status"] for r in state.collect()} == {1: "IN_TRANSIT", 3: None, 2_000_000: "BOOKED"}
+    day = lambda d: datetime.datetime(2024, 1, d)
+    assert _rows(shipment_jobs.recall_effects(rows, recalled)) == [
+        (1, day(3), day(2), "IN_TRANSIT"), (2, day(2), None, None), (2_000_000, day(3), day(3), "BOOKED")]
+
+
+def test_a_changed_dictionary_changes_only_its_files(spark):
+    zone = build_zone(spark)
+    assert validation.changed_verdicts(zone, zone.dictionary).isEmpty()
+    limit = F.when(F.col("column_name") == "kg", "99").otherwise(F.col("max_value"))
+    changed = validation.changed_verdicts(zone, zone.dictionary.withColumn("max_value", limit))
+    rows = {r["path"].rpartition("/")[2]: tuple(r[2:]) for r in changed.collect()}
+    assert rows["ok.csv"] == (0, None, 1013, "kg") and rows["long.csv"] == (1014, "ref", 1013, "kg")
+    assert "min.csv" not in rows and "json" not in rows
+
+
 def test_a_file_rewrites_only_its_buckets(spark):
     root = _new_root()
     rows = _extracts(spark)
