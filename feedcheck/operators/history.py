@@ -128,8 +128,6 @@ def history_integrity(history: DataFrame, key: str = "carrier_code") -> DataFram
     (open ends count as unbounded). The window is partitioned by the key, whose
     rows number the versions of one entity.
     """
-    from pyspark.sql import Window
-
     far = F.lit(datetime.date(9999, 12, 31))
     valid = history.where(F.col(UPTO).isNull() | (F.col(UPTO) >= F.col(FROM)))
     w = Window.partitionBy(key).orderBy(FROM, F.coalesce(UPTO, far)).rowsBetween(Window.unboundedPreceding, -1)
@@ -161,10 +159,6 @@ def snapshot_changes(snapshots: DataFrame, date_col: str = "snapshot_date", key:
     snapshot date; a join of consecutive pairs on ``(date, hash)`` then counts
     what appeared and vanished, with no per-date collection of rows.
     """
-    from pyspark.sql import Window
-
-    from feedcheck.functions.joins import checked_broadcast
-
     hashed = with_record_hash(snapshots)
     dates = hashed.select(date_col).distinct()
 
@@ -203,12 +197,9 @@ def valid_versions_for(facts: DataFrame, history: DataFrame, key: str, day_col:
     """Each fact row with every history version of its key valid on its day.
 
     A fact without a valid version (or with a null key or day) appears once
-    with null attributes. The history side is broadcast after a size check;
-    beyond the bound this is a shuffle join on the key whose hot keys adaptive
-    execution splits.
+    with null attributes. Adaptive execution broadcasts a small history, and
+    otherwise splits the hot keys of the shuffle join.
     """
-    from feedcheck.functions.joins import checked_broadcast
-
     versions = history.select(
         F.col(key).alias("_vkey"), F.col(FROM).alias("_vfrom"), F.col(UPTO).alias("_vupto"),
         *[F.col(a).alias(f"_v_{a}") for a in attributes],
@@ -219,7 +210,7 @@ def valid_versions_for(facts: DataFrame, history: DataFrame, key: str, day_col:
         & (F.col("_vfrom") <= F.col("_day"))
         & (F.col("_vupto").isNull() | (F.col("_vupto") >= F.col("_day")))
     )
-    joined = facts.join(checked_broadcast(versions), cond, "left")
+    joined = facts.join(versions, cond, "left")
     return joined.select(*facts.columns, *[F.col(f"_v_{a}").alias(a) for a in attributes]).drop("_day")
 
 

@@ -135,8 +135,9 @@ def apply_config(df: DataFrame, config: dict, mappings: list[dict]) -> DataFrame
         )
     df = derive_columns(df, mappings)
     df = add_null_columns(df, split_list(config["null_columns"]))
-    df = dedupe_on(df, split_list(config["primary_columns"]))
-    return project(df, split_list(config["output_columns"]))
+    keys, output = split_list(config["primary_columns"]), split_list(config["output_columns"])
+    # Columns that nobody will see aren't shuffled to find the rows to keep.
+    return project(dedupe_on(project(df, list(dict.fromkeys([*keys, *output])) if output else []), keys), output)
 
 
 def run_order(configs: list[dict]) -> list[dict]:

@@ -470,7 +470,7 @@ def dedupe_primary_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     keys = split_list(_config(t, "shipment_clean")["primary_columns"])
-    return dedupe_on(t.shipments, keys).select(*keys, "extracted_at", "status", "carrier_code")
+    return dedupe_on(t.shipments.select(*keys, "extracted_at", "status", "carrier_code"), keys)
 
 
 def project_output_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
