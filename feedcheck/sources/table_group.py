@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.sources.sinks import VersionedTable, _fs
+from feedcheck.sources.sinks import _fs
 
 #: Folders of rows by table and part of the table; a table without parts has one with an empty name.
 Folders = dict[tuple[str, str], list[str]]
@@ -20,20 +21,33 @@ class TableGroup:
     A job first stages rows of any number of tables and then publishes them in one step. If it stops before
     that, readers and later runs see none of them. Tables can be kept in parts, such as buckets of keys, so
     that a change writes only the parts it touches; all other folders stay as they are.
+
+    The log has one small file for each change, which names all folders. It is written under another name and
+    then renamed, so it is there whole or not at all. One job at a time may publish.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log = VersionedTable(spark, f"{self.root}/log")
         self._staged: set[str] = set()
 
+    def _entries(self) -> list[str]:
+        fs, log = _fs(self.spark, f"{self.root}/log")
+        names = [x.getPath().getName() for x in fs.listStatus(log)] if fs.exists(log) else []
+        return sorted(x for x in names if x.endswith(".json"))
+
     def folders(self) -> Folders:
         """The published folders."""
-        found: Folders = {}
-        for row in self._log.read().collect() if self._log.exists() else []:
-            found.setdefault((row["table"], row["part"]), []).append(row["folder"])
-        return found
+        entries = self._entries()
+        if not entries:
+            return {}
+        fs, path = _fs(self.spark, f"{self.root}/log/{entries[-1]}")
+        stream = fs.open(path)
+        try:
+            rows = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        return {(table, part): folders for table, part, folders in rows}
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame | None:
         """A table's published rows, of some parts or all; None if it was never published."""
@@ -63,8 +77,14 @@ class TableGroup:
         for more in staged:
             for key, folders in more.items():
                 current[key] = [*current.get(key, []), *folders]
-        rows = [(*key, folder) for key, folders in current.items() for folder in folders]
-        self._log.write(self.spark.createDataFrame(rows, "table string, part string, folder string").coalesce(1))
+        number = int(max(self._entries(), default="0.").partition(".")[0]) + 1
+        fs, hidden = _fs(self.spark, f"{self.root}/log/_{uuid.uuid4().hex}")
+        stream = fs.create(hidden, False)
+        stream.write(bytearray(json.dumps([(*key, folders) for key, folders in current.items()]).encode()))
+        stream.close()
+        _, entry = _fs(self.spark, f"{self.root}/log/{number:09d}.json")
+        if fs.exists(entry) or not fs.rename(hidden, entry):
+            raise RuntimeError(f"another job has published to {self.root} at the same time")
 
     def drop_replaced(self) -> None:
         """Delete what this object staged and no table holds any more. DataFrames read before may need it."""
