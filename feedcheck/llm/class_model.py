@@ -1,14 +1,16 @@
 """Brown class-based bigram language model: how likely a text is, by classes of words.
 
 Every word belongs to a class. A class follows another with a learned probability, and a class emits
-its words by their counts. Words find their classes by exchange: each round, Spark counts which
-classes stand beside each word, and a word goes to the class that raises the likelihood of the corpus
-most. The most frequent words begin, while all others stand in the class of their last letter; then
-every word of the corpus takes part. The class model is mixed with smoothed word counts, so unseen
+its words by their counts. Words find their classes by exchange: a word goes to the class that raises the
+likelihood of the corpus most. The most frequent words, which stand beside nearly all others, are exchanged
+in several rounds, while the rest stand in the class of their last letter. Then every other word of the
+corpus is placed by what stands beside it. The class model is mixed with smoothed word counts, so unseen
 words have a probability too.
 
 Words are 64-bit hashes throughout. The vocabulary grows with the corpus and is never broadcast: the
 classes of all words are a table, and each block of texts, of bounded size, gets those of its own words.
+A word is placed by the classes of frequent words and endings beside it. These are a small table, so the
+neighbours of all words are found in one pass over the texts and shuffled once.
 """
 
 from __future__ import annotations
@@ -20,37 +22,51 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.llm.words import NOT_SPACE, Texts, find_words, hash_words, texts_of
 from feedcheck.sources.sinks import materialize
 
 #: Frequent words that are clustered first, their classes, and rounds of exchange among them.
-CLUSTERED, CLASSES, ROUNDS = 2000, 40, 4
-#: Classes in which the other words start, by their last byte, and rounds of exchange for all words.
-ENDINGS, WHOLE_ROUNDS = 16, 2
-#: Words whose classes are chosen together.
-PART_WORDS = 50_000
+CLUSTERED, CLASSES, ROUNDS = 6000, 200, 8
+#: Classes in which the other words start, by their last byte.
+ENDINGS = 16
+#: Words whose classes are chosen together, and tokens whose neighbours one task gets.
+PART_WORDS, PART_TOKENS = 20_000, 10_000_000
+#: Share of a block's tokens that a word needs in some block to be among the frequent ones.
+FREQUENT = 1e-5
 #: Weight of the class model beside the word counts, and what is added to each count.
-CLASS_SHARE, ADDED = 0.9, 0.1
-#: Bytes of text in a block of documents.
-BLOCK_BYTES = 4_000_000
+CLASS_SHARE, ADDED = 0.8, 0.1
+#: Tokens in a block of texts; only a text that is longer by itself exceeds it much.
+BLOCK_TOKENS = 2_000_000
 
 _END = np.uint64(1)
-#: The class of the end of a text, and the number of classes.
+#: The class of the end of a text, and the number of classes that may stand before a word.
 _END_CLASS, _ALL = CLASSES - 1, CLASSES + ENDINGS
-#: How often a class stands before a word, or after it if ``_ALL`` is added to the class.
-_BESIDE = np.dtype([("class", "u1"), ("n", "<u4")])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
-class Classes(NamedTuple):
-    """Class of unseen words by their ending, and how often each class follows another."""
+class Frequent(NamedTuple):
+    """The clustered words, sorted, and the classes of these and of the endings."""
 
-    endings: np.ndarray
-    follows: np.ndarray
+    words: np.ndarray
+    kinds: np.ndarray
+
+    def units(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Index of a clustered word, or that of its ending."""
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, len(self.words) + last.astype(np.int64) % ENDINGS)
+
+
+class Block(NamedTuple):
+    """The sorted words of some texts, their last bytes, each token's place among them, and the texts' first tokens."""
+
+    word: np.ndarray
+    last: np.ndarray
+    at: np.ndarray
+    firsts: np.ndarray
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,62 +78,61 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, last, words.rows + np.arange(len(words.rows))
 
 
-def _unit(hashes: np.ndarray, last: np.ndarray, clustered: np.ndarray) -> np.ndarray:
-    """Index of a clustered word, or that of its ending."""
-    at = np.minimum(np.searchsorted(clustered, hashes), len(clustered) - 1)
-    return np.where(clustered[at] == hashes, at, len(clustered) + last.astype(np.int64) % ENDINGS)
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, list[pa.Array]]]:
+    """The texts of the column ``text`` in blocks, with the ``doc`` of each if the batches have it."""
 
-def encode_blocks(docs: DataFrame) -> DataFrame:
-    """``block, word, last, at``: the block's sorted words, their last bytes, and each token's place among them.
-
-    Every text ends with an end, so the last end of a block also stands for the one before its first text.
-    """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for texts in texts_of(batch["text"], BLOCK_BYTES):
-                hashes, last, _ = tokens(texts)
-                word, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-                yield pa.record_batch({"block": [block], "word": [word.tobytes()], "last": [last[first].tobytes()],
-                                       "at": [at.astype(np.uint32).tobytes()]})
-                block += 1
+    def block() -> tuple[Block, list[pa.Array]]:
+        hashes, last = (np.concatenate(x) for x in (found, endings))
+        word, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+        return Block(word, last[first], at, np.concatenate([*firsts, [size]])), ids
 
-    return docs.select("text").mapInArrow(encode, "block long, word binary, last binary, at binary")
-
-
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words, last bytes and tokens of each block."""
+    found, endings, firsts, ids, size = [], [], [], [], 0
     for batch in batches:
-        for word, last, at in zip(batch["word"], batch["last"], batch["at"]):
-            yield (np.frombuffer(word.as_py(), np.uint64), np.frombuffer(last.as_py(), np.uint8),
-                   np.frombuffer(at.as_py(), np.uint32))
-
-
-def count_words(blocks: DataFrame) -> DataFrame:
-    """``word, last, n`` over all texts, the end of a text included."""
+        for texts in texts_of(batch["text"]):
+            hashes, last, first = tokens(texts)
+            found.append(hashes)
+            endings.append(last)
+            firsts.append(first[:-1] + size)
+            if "doc" in batch.schema.names:
+                ids.append(batch["doc"].slice(texts.first, len(first) - 1))
+            size += len(hashes)
+            if size >= BLOCK_TOKENS:
+                yield block()
+                found, endings, firsts, ids, size = [], [], [], [], 0
+    if found:
+        yield block()
+
+
+def find_frequent(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The most frequent words, sorted, with the end of a text, and the number of all tokens.
+
+    A word with at least ``FREQUENT`` of all tokens has this share in some block; other counts aren't shuffled.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, last, at in _decoded(batches):
-            yield pa.record_batch({"word": word.view(np.int64), "last": last.astype(np.int32), "n": np.bincount(at)})
+        for block, _ in _blocks(batches):
+            n = np.bincount(block.at)
+            often = (n >= FREQUENT * len(block.at)) & (block.word != _END)
+            yield pa.record_batch({"word": np.append(block.word[often].view(np.int64), np.int64(_END)), "n": np.append(n[often], len(block.at))})
 
-    return (blocks.mapInArrow(count, "word long, last int, n long")
-            .groupBy("word").agg(F.max("last").alias("last"), F.sum("n").alias("n")))
+    counts = materialize(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
+    total = counts.where(F.col("word") == int(_END)).agg(F.sum("n")).first()[0]
+    return np.append(top["word"].to_numpy().view(np.uint64), _END), int(total or 0)
 
 
-def _count_pairs(blocks: DataFrame, clustered: np.ndarray) -> DataFrame:
+def _count_pairs(texts: DataFrame, frequent: Frequent) -> DataFrame:
     """``a, b, n``: how often unit ``b`` follows ``a``."""
-    shared = blocks.sparkSession.sparkContext.broadcast(clustered)
-    size = len(clustered) + ENDINGS
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    size = len(frequent.words) + ENDINGS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, last, at in _decoded(batches):
-            unit = _unit(word, last, shared.value)[at]
+        for block, _ in _blocks(batches):
+            unit = shared.value.units(block.word, block.last)[block.at]
             pair, n = np.unique(np.roll(unit, 1) * size + unit, return_counts=True)
-            yield pa.record_batch({"a": pair // size, "b": pair % size, "n": n.astype(np.int64)})
+            yield pa.record_batch({"a": (pair // size).astype(np.int32), "b": (pair % size).astype(np.int32), "n": n.astype(np.int64)})
 
-    return blocks.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _fit(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -146,173 +161,186 @@ def _exchange(pairs: DataFrame, classes: np.ndarray, free: int) -> tuple[np.ndar
     return _fit(before, after, counts)[:free, : k - ENDINGS].argmax(1), counts
 
 
-def cluster_frequent(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """``word, class`` of the ``CLUSTERED`` most frequent words of ``counts`` and of the end of a text."""
-    top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
-    hashes = np.append(top["word"].to_numpy().view(np.uint64), _END)
+def cluster_frequent(texts: DataFrame, hashes: np.ndarray) -> tuple[Frequent, np.ndarray]:
+    """The classes of the words ``hashes``, whose last one is the end of a text, and how often each class follows another."""
     order = np.argsort(hashes)
-    pairs = materialize(_count_pairs(blocks, hashes[order]))
     rank = np.argsort(order)
     # The end of a text has a class of its own, the endings have the last ones.
     classes = np.empty(len(hashes) + ENDINGS, np.int64)
     classes[rank[:-1]] = np.arange(len(hashes) - 1) % (CLASSES - 1)
     classes[rank[-1]] = _END_CLASS
     classes[len(hashes):] = CLASSES + np.arange(ENDINGS)
+    pairs = materialize(_count_pairs(texts, Frequent(hashes[order], classes)))
     free = np.setdiff1d(np.arange(len(hashes)), rank[-1:])
     for turn in range(ROUNDS):
         better, _ = _exchange(pairs, classes, len(hashes))
         # Half of the words move at a time: neighbours that change together would chase each other.
         moving = free[(free + turn) % 2 == 0]
         classes[moving] = np.minimum(better[moving], CLASSES - 2)
-    return blocks.sparkSession.createDataFrame(
-        list(zip(hashes[order].view(np.int64).tolist(), classes.tolist())), "word long, class int")
+    return Frequent(hashes[order], classes), _exchange(pairs, classes, len(hashes))[1]
+
+
+def _look_beside(texts: DataFrame, frequent: Frequent) -> DataFrame:
+    """``word, last, n, before, after`` of each block's words: a byte for the class of each neighbour.
+
+    Frequent words have their classes already, so only their number is told.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in _blocks(batches):
+            unit = shared.value.units(block.word, block.last)
+            rare, n = unit >= len(shared.value.words), np.bincount(block.at)
+            kind, order = shared.value.kinds[unit].astype(np.uint8)[block.at], np.argsort(block.at, kind="stable")
+            order = order[rare[block.at[order]]]
+            ends = np.append(0, np.cumsum(np.where(rare, n, 0))).astype(np.int32)
+            before, after = (pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(x[order].tobytes())])
+                             for x in (np.roll(kind, 1), np.roll(kind, -1)))
+            yield pa.record_batch({"word": block.word.view(np.int64), "last": block.last.astype(np.int32), "n": n,
+                                   "before": before, "after": after})
+
+    return texts.mapInArrow(look, "word long, last int, n long, before binary, after binary")
+
+
+def place_words(texts: DataFrame, frequent: Frequent, counts: np.ndarray, total: int) -> DataFrame:
+    """``word, last, n, class`` of all words; ``counts`` tells how often each class follows another."""
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, counts))
+
+    def add_up(column: pa.Array, at: np.ndarray, size: int) -> np.ndarray:
+        of = np.repeat(at, pc.binary_length(column).to_numpy())
+        beside = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+        return np.bincount(of * _ALL + beside, minlength=size * _ALL).reshape(size, _ALL)
+
+    def place(rows: pa.Table) -> pa.Table:
+        frequent, counts = shared.value
+        rows = rows.sort_by("word").combine_chunks()
+        word, first, at = np.unique(rows["word"].to_numpy(), return_index=True, return_inverse=True)
+        last = rows["last"].to_numpy()[first]
+        unit = frequent.units(word.view(np.uint64), last)
+        kind, rare = frequent.kinds[unit], unit >= len(frequent.words)
+        starts = np.append(first, len(rows))
+        for low in range(0, len(word), PART_WORDS):
+            high = min(low + PART_WORDS, len(word))
+            own = rows.slice(starts[low], starts[high] - starts[low])
+            before, after = (add_up(own[c].combine_chunks(), at[starts[low]:starts[high]] - low, high - low) for c in ("before", "after"))
+            better = _fit(before, after, counts)[:, :_END_CLASS].argmax(1)
+            kind[low:high] = np.where(rare[low:high], better, kind[low:high])
+        n = np.add.reduceat(rows["n"].to_numpy(), first) if len(word) else first
+        return pa.table({"word": word, "last": last, "n": n, "class": kind.astype(np.int32)})
+
+    parts = total // PART_TOKENS + 1
+    return _look_beside(texts, frequent).groupBy(F.pmod("word", F.lit(parts))).applyInArrow(
+        place, "word long, last int, n long, class int")
+
+
+def train_classes(texts: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
+    """``word, n, class`` of all words in the column ``text``, the class of unseen words by ending, and the number of tokens."""
+    hashes, total = find_frequent(texts)
+    words = materialize(place_words(texts, *cluster_frequent(texts, hashes), total))
+    # An unseen word counts as one of the class that has most of the words with its ending.
+    endings = np.zeros(ENDINGS, np.int64)
+    most = words.where(F.col("word") != int(_END)).groupBy((F.col("last") % ENDINGS).alias("ending"), "class").count()
+    for row in most.groupBy("ending").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
+        endings[row["ending"]] = row["class"]
+    return words.select("word", "n", "class"), endings, total
+
+
+def _encoded(docs: DataFrame) -> DataFrame:
+    """Blocks of ``docs``, packed. The bytes of each token's place stand apart, as most of the higher ones are equal."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for block, rows in _blocks(batches):
+            # Frequent words get the lowest places.
+            order = np.argsort(-np.bincount(block.at), kind="stable")
+            at = np.argsort(order)[block.at].astype("<u4").view(np.uint8).reshape(-1, 4).T
+            yield pa.record_batch({
+                "block": [number], "docs": pa.array([pa.concat_arrays(rows).to_pylist()], pa.list_(rows[0].type)),
+                "firsts": [block.firsts.astype(np.int64).tobytes()], "at": [at.tobytes()],
+                "word": [block.word[order].tobytes()], "last": [block.last[order].tobytes()]})
+            number += 1
+
+    return docs.select("doc", "text").mapInArrow(
+        encode, "block long, docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, word binary, last binary")
 
 
-def _look_beside(blocks: DataFrame, classes: DataFrame) -> DataFrame:
-    """``word, class, beside`` for each word of each block: its class, and those of its neighbours as ``_BESIDE``."""
+def _with_classes(blocks: DataFrame, words: DataFrame, endings: np.ndarray) -> DataFrame:
+    """``blocks`` with the count and class of each of their words instead of its hash."""
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch["block"].to_pylist(), batch["word"]):
-                word = np.frombuffer(words.as_py(), np.int64)
+            for block, packed in zip(batch["block"].to_pylist(), batch["word"]):
+                word = np.frombuffer(packed.as_py(), np.int64)
                 yield pa.record_batch({"block": np.full(len(word), block), "word": word})
 
-    def look(own: pa.Table, placed: pa.Table) -> pa.Table:
-        word, _, at = next(_decoded(own.to_batches()))
-        # The block's words are sorted as unsigned numbers, and each of them has a class.
-        kind = placed["class"].to_numpy()[np.argsort(placed["word"].to_numpy().view(np.uint64))]
-        token, first = kind[at], at.astype(np.int64) * (2 * _ALL)
-        found, n = np.unique(np.concatenate([first + np.roll(token, 1), first + _ALL + np.roll(token, -1)]),
-                             return_counts=True)
-        beside = np.empty(len(found), _BESIDE)
-        beside["class"], beside["n"] = found % (2 * _ALL), n
-        ends = np.searchsorted(found, np.arange(len(word) + 1) * (2 * _ALL)) * _BESIDE.itemsize
-        packed = pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(beside.tobytes())])
-        return pa.table({"word": word.view(np.int64), "class": kind, "beside": packed})
+    def attach(own: pa.Table, words: pa.Table) -> pa.Table:
+        word, last = np.frombuffer(own["word"][0].as_py(), np.uint64), np.frombuffer(own["last"][0].as_py(), np.uint8)
+        n, kind, order = np.zeros(len(word), np.int64), endings[last % ENDINGS], np.argsort(word)
+        kind[word == _END] = _END_CLASS
+        known = order[np.searchsorted(word[order], words["word"].to_numpy().view(np.uint64))]
+        n[known], kind[known] = words["n"].to_numpy(), words["class"].to_numpy()
+        return own.select(["docs", "firsts", "at"]).append_column("n", [[n.tobytes()]]).append_column(
+            "class", [[kind.astype(np.uint8).tobytes()]])
 
-    placed = blocks.select("block", "word").mapInArrow(words_of, "block long, word long").join(classes, "word")
-    return blocks.groupBy("block").cogroup(placed.select("block", "word", "class").groupBy("block")).applyInArrow(
-        look, "word long, class int, beside binary")
+    needed = blocks.select("block", "word").mapInArrow(words_of, "block long, word long").join(words, "word")
+    return blocks.groupBy("block").cogroup(needed.select("block", "word", "n", "class").groupBy("block")).applyInArrow(
+        attach, "docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, n binary, class binary")
 
 
-def _add_up(rows: pa.Table | pa.RecordBatch, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class stands before and after each of ``size`` things; ``of`` names the thing of each row."""
-    beside = np.frombuffer(b"".join(rows["beside"].to_pylist()), _BESIDE)
-    at = np.repeat(of, pc.binary_length(rows["beside"]).to_numpy() // _BESIDE.itemsize).astype(np.int64)
-    table = np.bincount(at * (2 * _ALL) + beside["class"], beside["n"], size * 2 * _ALL).reshape(size, 2 * _ALL)
-    return table[:, :_ALL], table[:, _ALL:]
+def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents, first tokens, counts by word, and the class of each token and of the one before it, for each block."""
+    for batch in batches:
+        for i in range(len(batch)):
+            firsts, n, kind = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("firsts", np.int64), ("n", np.int64), ("class", np.uint8)))
+            at = np.ascontiguousarray(np.frombuffer(batch["at"][i].as_py(), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+            # Each text ends with an end, which also stands for the one before its first word.
+            yield batch["docs"][i].values, firsts, n[at], kind[at].astype(np.int64), np.roll(kind[at], 1).astype(np.int64)
 
 
-def _count_classes(seen: DataFrame) -> np.ndarray:
-    """How often each class follows another."""
+def _count_classes(blocks: DataFrame) -> np.ndarray:
+    """How often each class follows another in the documents to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_ALL, _ALL))
-        for batch in batches:
-            total += _add_up(batch, batch["class"].to_numpy(), _ALL)[1]
-        a, b = total.nonzero()
-        yield pa.record_batch({"a": a, "b": b, "n": total[a, b].astype(np.int64)})
-
-    rows = seen.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((_ALL, _ALL))
-    counts[rows["a"].to_numpy(), rows["b"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for docs, firsts, _, kind, before in _tokens_of(batches):
+            learn = np.repeat(docs.field("learn").to_numpy(zero_copy_only=False).astype(bool), np.diff(firsts))
+            total += np.bincount((before * CLASSES + kind)[learn], minlength=len(total))
+        pair = total.nonzero()[0]
+        yield pa.record_batch({"pair": pair, "n": total[pair]})
 
+    rows = blocks.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CLASSES * CLASSES)
+    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return counts.reshape(CLASSES, CLASSES)
 
-def _exchange_all(seen: DataFrame, parts: int, turn: int) -> DataFrame:
-    """``word, class`` after a round in which half of all words may go to a better class."""
-    counts = _count_classes(seen)
 
-    def choose(rows: pa.Table) -> pa.Table:
-        word, first, at = np.unique(rows["word"].to_numpy(), return_index=True, return_inverse=True)
-        fit = _fit(*_add_up(rows, at, len(word)), counts)
-        fit[:, _END_CLASS] = -np.inf
-        moving = ((word >> 32) % 2 == turn % 2) & (word != int(_END))
-        kind = np.where(moving, fit.argmax(1), rows["class"].to_numpy()[first])
-        return pa.table({"word": word, "class": kind.astype(np.int32)})
-
-    return seen.groupBy(F.pmod("word", F.lit(parts))).applyInArrow(choose, "word long, class int")
-
-
-def train_classes(blocks: DataFrame, counts: DataFrame) -> tuple[DataFrame, Classes]:
-    """``word, class`` of all words of ``counts``, and what the classes tell; see ``count_words``."""
-    started = F.coalesce("class", F.lit(CLASSES) + F.col("last") % ENDINGS).alias("class")
-    classes = materialize(counts.join(F.broadcast(cluster_frequent(blocks, counts)), "word", "left").select("word", started))
-    parts = counts.count() // PART_WORDS + 1
-    for turn in range(WHOLE_ROUNDS):
-        classes = materialize(_exchange_all(materialize(_look_beside(blocks, classes)), parts, turn))
-    # An unseen word counts as one of the class that has most of the words with its ending.
-    endings = CLASSES + np.arange(ENDINGS)
-    most = counts.where(F.col("word") != int(_END)).join(classes, "word").groupBy((F.col("last") % ENDINGS).alias("ending"), "class").count()
-    for row in most.groupBy("ending").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
-        endings[row.ending] = row["class"]
-    return classes, Classes(endings, _count_classes(_look_beside(blocks, classes)))
-
-
-def _score(texts: Texts, model: Classes, word: np.ndarray, n: np.ndarray, kind: np.ndarray, total: int, size: int) -> dict:
-    """Measures of each text, from the sorted words of the block, their counts and classes."""
-    hashes, last, firsts = tokens(texts)
-    at = np.minimum(np.searchsorted(word, hashes), max(len(word) - 1, 0))
-    known = word[at] == hashes if len(word) else np.zeros(len(hashes), bool)
-    count, b = np.zeros(len(hashes), np.int64), np.where(hashes == _END, _END_CLASS, model.endings[last % ENDINGS])
-    count[known], b[known] = n[at[known]], kind[at[known]]
-    base = (count + ADDED) / (total + ADDED * (size + 1))
-    a = np.append(_END_CLASS, b[:-1])
-    a[firsts[:-1]] = _END_CLASS
-    totals = model.follows.sum(0)
-    follow = (model.follows[a, b] + ADDED) / (model.follows.sum(1)[a] + ADDED * _ALL)
-    # Only the classes of endings have words that training lacks, at most as many as there are words.
-    emits = np.where(np.isin(b, model.endings), (count + ADDED) / (totals[b] + ADDED * (size + 1)),
-                     count / np.maximum(totals[b], 1))
-    classed = follow * emits
-    mixed = CLASS_SHARE * classed + (1 - CLASS_SHARE) * base
-    add = lambda x: np.add.reduceat(x, firsts[:-1])
-    return {"n_tokens": np.diff(firsts), "n_known": add((count > 0).astype(np.int64)),
-            "base_score": add(np.log10(base)), "score": add(np.log10(mixed))}
-
-
-def score_texts(docs: DataFrame, train: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of each row of ``docs``.
 
     Tokens are words, A-Z lower-cased and separated by ASCII white space, and the end of the text.
-    ``base_score`` and ``score`` are log10 probabilities by smoothed word counts and by the class model
-    learned from ``train``. Null counts as empty text, which is one token. If ``train`` has no rows,
-    nothing is known and the scores are those of a single unknown word's share.
+    ``base_score`` and ``score`` are log10 probabilities by smoothed word counts and by the class model, both
+    from the rows for which ``learn`` is true. Null counts as empty text, which is one token. Without rows to
+    learn from, nothing is known and the scores are those of a single unknown word's share. ``doc_id`` is a
+    whole number; repeated rows each get their scores.
     """
-    train = train.select(F.col(text).alias("text"))
-    blocks = materialize(encode_blocks(train))
-    counts = materialize(count_words(blocks))
-    total, size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    classes, learned = train_classes(blocks, counts)
-    model = docs.sparkSession.sparkContext.broadcast(learned)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
-    n_blocks = int(n_bytes // BLOCK_BYTES) + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_blocks)).cast("int"))
-
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for texts in texts_of(batch["text"]):
-                hashes, _, firsts = tokens(texts)
-                block = np.repeat(blocks[texts.first : texts.first + len(firsts) - 1], np.diff(firsts))
-                order = np.lexsort((hashes, block))
-                hashes, block = hashes[order], block[order]
-                new = np.append(True, (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1]))
-                yield pa.record_batch({"block": block[new], "word": hashes[new].view(np.int64)})
-
-    needed = rows.mapInArrow(words_of, "block int, word long").distinct().join(
-        counts.join(classes, "word").select("word", "n", "class"), "word")
-
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        word, n, kind = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy(), words["class"].to_numpy()
-        order = np.argsort(word)
-        parts = [_score(x, model.value, word[order], n[order], kind[order], total, size) for x in texts_of(texts["text"])]
-        columns = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]} if parts else {}
-        return pa.table({"doc_id": texts["doc_id"], **columns}) if parts else pa.table(
-            {"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "n_known": pa.array([], pa.int64()),
-             "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
-
-    scored = rows.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.withColumn("train_tokens", F.lit(int(total)).cast("long"))
+    doc = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    docs = docs.select(doc.alias("doc"), F.col(text).alias("text"))
+    words, endings, total = train_classes(docs.where("doc.learn").select("text"))
+    size = words.count()
+    blocks = materialize(_with_classes(materialize(_encoded(docs)), words, endings))
+    shared = docs.sparkSession.sparkContext.broadcast(_count_classes(blocks))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follows = shared.value
+        totals, follow = follows.sum(0), (follows + ADDED) / (follows.sum(1, keepdims=True) + ADDED * CLASSES)
+        for docs, firsts, n, kind, before in _tokens_of(batches):
+            base = (n + ADDED) / (total + ADDED * (size + 1))
+            # Only the classes of endings have words that training lacks, at most as many as there are words.
+            emits = np.where(np.isin(kind, endings), (n + ADDED) / (totals[kind] + ADDED * (size + 1)), n / np.maximum(totals[kind], 1))
+            mixed = CLASS_SHARE * follow[before, kind] * emits + (1 - CLASS_SHARE) * base
+            add = lambda x: np.add.reduceat(x, firsts[:-1])
+            yield pa.record_batch({"doc_id": docs.field("doc_id"), "n_tokens": np.diff(firsts), "n_known": add((n > 0).astype(np.int64)),
+                                   "base_score": add(np.log10(base)), "score": add(np.log10(mixed))})
+
+    return blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
+        "train_tokens", F.lit(total).cast("long"))

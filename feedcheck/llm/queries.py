@@ -110,7 +110,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document by a class-based model of nine tenths of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = class_model.score_texts(docs, docs.where(~_held_out(10, 0)))
+    scored = class_model.score_texts(docs, ~_held_out(10, 0))
     return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 
