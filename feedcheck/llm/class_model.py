@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +32,15 @@ CLUSTERED, CLASSES, ROUNDS = 6000, 200, 8
 #: Classes in which the other words start, by their last byte.
 ENDINGS = 16
 #: Words whose classes are chosen together, and tokens whose neighbours one task gets.
-PART_WORDS, PART_TOKENS = 20_000, 10_000_000
+PART_WORDS, PART_TOKENS = 20_000, 2_000_000
 #: Share of a block's tokens that a word needs in some block to be among the frequent ones.
 FREQUENT = 1e-5
 #: Weight of the class model beside the word counts, and what is added to each count.
 CLASS_SHARE, ADDED = 0.8, 0.1
 #: Tokens in a block of texts; only a text that is longer by itself exceeds it much.
 BLOCK_TOKENS = 2_000_000
+#: Tokens that are scored together, in whole texts.
+SCORED_TOKENS = 200_000
 
 _END = np.uint64(1)
 #: The class of the end of a text, and the number of classes that may stand before a word.
@@ -180,8 +181,8 @@ def cluster_frequent(texts: DataFrame, hashes: np.ndarray) -> tuple[Frequent, np
     return Frequent(hashes[order], classes), _exchange(pairs, classes, len(hashes))[1]
 
 
-def _look_beside(texts: DataFrame, frequent: Frequent) -> DataFrame:
-    """``word, last, n, before, after`` of each block's words: a byte for the class of each neighbour.
+def _look_beside(texts: DataFrame, frequent: Frequent, parts: int) -> DataFrame:
+    """The words of each block that belong to each of ``parts``, packed, with a byte for the class of each neighbour.
 
     Frequent words have their classes already, so only their number is told.
     """
@@ -189,47 +190,48 @@ def _look_beside(texts: DataFrame, frequent: Frequent) -> DataFrame:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _ in _blocks(batches):
-            unit = shared.value.units(block.word, block.last)
-            rare, n = unit >= len(shared.value.words), np.bincount(block.at)
-            kind, order = shared.value.kinds[unit].astype(np.uint8)[block.at], np.argsort(block.at, kind="stable")
-            order = order[rare[block.at[order]]]
-            ends = np.append(0, np.cumsum(np.where(rare, n, 0))).astype(np.int32)
-            before, after = (pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(x[order].tobytes())])
-                             for x in (np.roll(kind, 1), np.roll(kind, -1)))
-            yield pa.record_batch({"word": block.word.view(np.int64), "last": block.last.astype(np.int32), "n": n,
-                                   "before": before, "after": after})
-
-    return texts.mapInArrow(look, "word long, last int, n long, before binary, after binary")
+            part = block.word.view(np.int64) % parts
+            order = np.argsort(part, kind="stable")
+            word, last, at = block.word[order], block.last[order], np.argsort(order)[block.at]
+            unit, n = shared.value.units(word, last), np.bincount(at)
+            rare, kind = unit >= len(shared.value.words), shared.value.kinds[unit].astype(np.uint8)[at]
+            token = np.argsort(at, kind="stable")
+            token = token[rare[at[token]]]
+            filled, first = np.unique(part[order], return_index=True)
+            bounds = np.append(first, len(word))
+            beside = np.append(0, np.cumsum(np.where(rare, n, 0)))[bounds]
+            columns = {"word": (word, bounds), "last": (last, bounds), "n": (n.astype(np.uint32), bounds), "rare": (rare, bounds),
+                       "before": (np.roll(kind, 1)[token], beside), "after": (np.roll(kind, -1)[token], beside)}
+            yield pa.record_batch({"part": filled, **{
+                name: pa.array([x[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()) for name, (x, ends) in columns.items()}})
+
+    return texts.mapInArrow(look, "part long, word binary, last binary, n binary, rare binary, before binary, after binary")
 
 
 def place_words(texts: DataFrame, frequent: Frequent, counts: np.ndarray, total: int) -> DataFrame:
     """``word, last, n, class`` of all words; ``counts`` tells how often each class follows another."""
     shared = texts.sparkSession.sparkContext.broadcast((frequent, counts))
 
-    def add_up(column: pa.Array, at: np.ndarray, size: int) -> np.ndarray:
-        of = np.repeat(at, pc.binary_length(column).to_numpy())
-        beside = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-        return np.bincount(of * _ALL + beside, minlength=size * _ALL).reshape(size, _ALL)
-
     def place(rows: pa.Table) -> pa.Table:
         frequent, counts = shared.value
-        rows = rows.sort_by("word").combine_chunks()
-        word, first, at = np.unique(rows["word"].to_numpy(), return_index=True, return_inverse=True)
-        last = rows["last"].to_numpy()[first]
-        unit = frequent.units(word.view(np.uint64), last)
-        kind, rare = frequent.kinds[unit], unit >= len(frequent.words)
-        starts = np.append(first, len(rows))
+        words, last, n, rare, before, after = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (
+            ("word", np.int64), ("last", np.uint8), ("n", np.uint32), ("rare", bool), ("before", np.uint8), ("after", np.uint8)))
+        word, first, at = np.unique(words, return_index=True, return_inverse=True)
+        unit = frequent.units(word.view(np.uint64), last[first])
+        kind = frequent.kinds[unit]
+        of = np.repeat(at, np.where(rare, n, 0))
+        order = np.argsort(of, kind="stable")
+        of, sides = of[order], (before[order], after[order])
         for low in range(0, len(word), PART_WORDS):
             high = min(low + PART_WORDS, len(word))
-            own = rows.slice(starts[low], starts[high] - starts[low])
-            before, after = (add_up(own[c].combine_chunks(), at[starts[low]:starts[high]] - low, high - low) for c in ("before", "after"))
-            better = _fit(before, after, counts)[:, :_END_CLASS].argmax(1)
-            kind[low:high] = np.where(rare[low:high], better, kind[low:high])
-        n = np.add.reduceat(rows["n"].to_numpy(), first) if len(word) else first
-        return pa.table({"word": word, "last": last, "n": n, "class": kind.astype(np.int32)})
-
-    parts = total // PART_TOKENS + 1
-    return _look_beside(texts, frequent).groupBy(F.pmod("word", F.lit(parts))).applyInArrow(
+            own = slice(*np.searchsorted(of, [low, high]))
+            tables = (np.bincount((of[own] - low) * _ALL + side[own], minlength=(high - low) * _ALL).reshape(-1, _ALL) for side in sides)
+            better = _fit(*tables, counts)[:, :_END_CLASS].argmax(1)
+            kind[low:high] = np.where(rare[first[low:high]], better, kind[low:high])
+        return pa.table({"word": word, "last": last[first].astype(np.int32), "n": np.bincount(at, n, len(word)).astype(np.int64),
+                         "class": kind.astype(np.int32)})
+
+    return _look_beside(texts, frequent, total // PART_TOKENS + 1).groupBy("part").applyInArrow(
         place, "word long, last int, n long, class int")
 
 
@@ -288,13 +290,19 @@ def _with_classes(blocks: DataFrame, words: DataFrame, endings: np.ndarray) -> D
 
 
 def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Documents, first tokens, counts by word, and the class of each token and of the one before it, for each block."""
+    """Documents, their first tokens, and the count, the class and the class before of each token, some texts at a time."""
     for batch in batches:
         for i in range(len(batch)):
             firsts, n, kind = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("firsts", np.int64), ("n", np.int64), ("class", np.uint8)))
             at = np.ascontiguousarray(np.frombuffer(batch["at"][i].as_py(), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-            # Each text ends with an end, which also stands for the one before its first word.
-            yield batch["docs"][i].values, firsts, n[at], kind[at].astype(np.int64), np.roll(kind[at], 1).astype(np.int64)
+            docs, low = batch["docs"][i].values, 0
+            while low < len(docs):
+                high = max(low + 1, int(np.searchsorted(firsts, firsts[low] + SCORED_TOKENS, "right")) - 1)
+                own = at[firsts[low]:firsts[high]]
+                # Each text ends with an end, which also stands for the one before its first word.
+                yield (docs.slice(low, high - low), firsts[low:high + 1] - firsts[low], n[own], kind[own].astype(np.int64),
+                       np.roll(kind[own], 1).astype(np.int64))
+                low = high
 
 
 def _count_classes(blocks: DataFrame) -> np.ndarray:
