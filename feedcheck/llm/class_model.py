@@ -7,10 +7,10 @@ in several rounds, while the rest stand in the class of their last letter. Then
 corpus is placed by what stands beside it. The class model is mixed with smoothed word counts, so unseen
 words have a probability too.
 
-Words are 64-bit hashes throughout. The vocabulary grows with the corpus and is never broadcast: the
-classes of all words are a table, and each block of texts, of bounded size, gets those of its own words.
-A word is placed by the classes of frequent words and endings beside it. These are a small table, so the
-neighbours of all words are found in one pass over the texts and shuffled once.
+Words are 64-bit hashes throughout. The texts are encoded once, in blocks of bounded size. The vocabulary
+grows with the corpus and is never broadcast: each block sends its words, in a few packed parts, to the tasks
+that place them, and gets back their counts and classes. A word is placed by the classes of frequent words and
+endings beside it. These are a small table, so the neighbours of all words travel with them and are shuffled once.
 """
 
 from __future__ import annotations
@@ -32,13 +32,13 @@ CLUSTERED, CLASSES, ROUNDS = 6000, 200, 8
 #: Classes in which the other words start, by their last byte.
 ENDINGS = 16
 #: Words whose classes are chosen together, and tokens whose neighbours one task gets.
-PART_WORDS, PART_TOKENS = 20_000, 2_000_000
+PART_WORDS, PART_TOKENS = 2_000, 2_000_000
 #: Share of a block's tokens that a word needs in some block to be among the frequent ones.
 FREQUENT = 1e-5
 #: Weight of the class model beside the word counts, and what is added to each count.
 CLASS_SHARE, ADDED = 0.8, 0.1
 #: Tokens in a block of texts; only a text that is longer by itself exceeds it much.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 #: Tokens that are scored together, in whole texts.
 SCORED_TOKENS = 200_000
 
@@ -62,13 +62,28 @@ class Frequent(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The sorted words of some texts, their last bytes, each token's place among them, and the texts' first tokens."""
+    """The words of some texts and their last bytes, each token's place among them, the texts' rows and first tokens."""
 
+    number: int
     word: np.ndarray
     last: np.ndarray
     at: np.ndarray
+    docs: pa.StructArray
     firsts: np.ndarray
 
+    def learned(self) -> np.ndarray:
+        """Whether each token is in a text to learn from."""
+        return np.repeat(self.docs.field("learn").to_numpy(zero_copy_only=False).astype(bool), np.diff(self.firsts))
+
+
+def _pack(numbers: np.ndarray, kind: str) -> bytes:
+    """Whole numbers with their first bytes together, then their second ones: most of the higher ones are equal."""
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and last byte of each word and each text's end, A-Z lower-cased, and the texts' first tokens."""
@@ -79,61 +94,88 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, last, words.rows + np.arange(len(words.rows))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, list[pa.Array]]]:
-    """The texts of the column ``text`` in blocks, with the ``doc`` of each if the batches have it."""
+def encode_texts(docs: DataFrame) -> DataFrame:
+    """The rows ``doc, text`` in packed blocks."""
 
-    def block() -> tuple[Block, list[pa.Array]]:
-        hashes, last = (np.concatenate(x) for x in (found, endings))
-        word, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        return Block(word, last[first], at, np.concatenate([*firsts, [size]])), ids
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, found, endings, firsts, rows, size = TaskContext.get().partitionId() << 32, [], [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            hashes, last = (np.concatenate(x) for x in (found, endings))
+            word, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+            # Frequent words get the lowest places.
+            order = np.argsort(-np.bincount(at), kind="stable")
+            return pa.record_batch({
+                "block": [number], "docs": pa.array([pa.concat_arrays(rows).to_pylist()], pa.list_(rows[0].type)),
+                "firsts": [np.concatenate([*firsts, [size]]).astype(np.int64).tobytes()], "at": [_pack(np.argsort(order)[at], "<u4")],
+                "word": [word[order].tobytes()], "last": [last[first][order].tobytes()]})
+
+        for batch in batches:
+            for texts in texts_of(batch["text"]):
+                hashes, last, first = tokens(texts)
+                found.append(hashes)
+                endings.append(last)
+                firsts.append(first[:-1] + size)
+                rows.append(batch["doc"].slice(texts.first, len(first) - 1))
+                size += len(hashes)
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    number, found, endings, firsts, rows, size = number + 1, [], [], [], [], 0
+        if found:
+            yield block()
 
-    found, endings, firsts, ids, size = [], [], [], [], 0
+    return docs.select("doc", "text").mapInArrow(
+        encode, "block long, docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, word binary, last binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for texts in texts_of(batch["text"]):
-            hashes, last, first = tokens(texts)
-            found.append(hashes)
-            endings.append(last)
-            firsts.append(first[:-1] + size)
-            if "doc" in batch.schema.names:
-                ids.append(batch["doc"].slice(texts.first, len(first) - 1))
-            size += len(hashes)
-            if size >= BLOCK_TOKENS:
-                yield block()
-                found, endings, firsts, ids, size = [], [], [], [], 0
-    if found:
-        yield block()
-
-
-def find_frequent(texts: DataFrame) -> tuple[np.ndarray, int]:
+        for i in range(len(batch)):
+            word, last, firsts = (np.frombuffer(batch[name][i].as_py(), kind) for name, kind in (
+                ("word", np.uint64), ("last", np.uint8), ("firsts", np.int64)))
+            yield Block(batch["block"][i].as_py(), word, last, _unpack(batch["at"][i].as_py(), "<u4"), batch["docs"][i].values, firsts)
+
+
+def find_frequent(blocks: DataFrame) -> tuple[np.ndarray, int]:
     """The most frequent words, sorted, with the end of a text, and the number of all tokens.
 
     A word with at least ``FREQUENT`` of all tokens has this share in some block; other counts aren't shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches):
-            n = np.bincount(block.at)
-            often = (n >= FREQUENT * len(block.at)) & (block.word != _END)
-            yield pa.record_batch({"word": np.append(block.word[often].view(np.int64), np.int64(_END)), "n": np.append(n[often], len(block.at))})
+        for block in _blocks(batches):
+            n = np.bincount(block.at[block.learned()], minlength=len(block.word))
+            often = (n >= max(1, FREQUENT * n.sum())) & (block.word != _END)
+            yield pa.record_batch({"word": np.append(block.word[often].view(np.int64), np.int64(_END)), "n": np.append(n[often], n.sum())})
 
-    counts = materialize(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = materialize(blocks.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(CLUSTERED).toArrow()
     total = counts.where(F.col("word") == int(_END)).agg(F.sum("n")).first()[0]
     return np.append(top["word"].to_numpy().view(np.uint64), _END), int(total or 0)
 
 
-def _count_pairs(texts: DataFrame, frequent: Frequent) -> DataFrame:
-    """``a, b, n``: how often unit ``b`` follows ``a``."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _find_sides(blocks: DataFrame, frequent: Frequent) -> DataFrame:
+    """Packed ``own, other, n``: how often unit ``other`` follows ``own``, and with the number of units added, precedes it.
+
+    All neighbours of a unit lie together, so sums over them need no shuffle.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
     size = len(frequent.words) + ENDINGS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches):
+        for block in _blocks(batches):
             unit = shared.value.units(block.word, block.last)[block.at]
-            pair, n = np.unique(np.roll(unit, 1) * size + unit, return_counts=True)
+            # Each text ends with an end, which also stands for the one before its first word.
+            pair, n = np.unique((np.roll(unit, 1) * size + unit)[block.learned()], return_counts=True)
             yield pa.record_batch({"a": (pair // size).astype(np.int32), "b": (pair % size).astype(np.int32), "n": n.astype(np.int64)})
 
-    return texts.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({name: [batch[name].to_numpy().tobytes()] for name in ("own", "other", "n")})
+
+    pairs = blocks.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    sides = pairs.selectExpr(f"inline(array(struct(a AS own, b AS other, n), struct(b + {size} AS own, a AS other, n)))")
+    return sides.repartition("own").mapInArrow(pack, "own binary, other binary, n binary")
 
 
 def _fit(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -143,26 +185,30 @@ def _fit(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarra
     return after @ follow.T + before @ lead
 
 
-def _exchange(pairs: DataFrame, classes: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
+def _exchange(sides: DataFrame, classes: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: each of the first ``free`` units may go to a better class. Also the counts of class pairs.
 
-    Spark sums the neighbours of each unit by class; only that table, units x classes, comes here.
+    Tasks sum the neighbours of each unit by class; only that table, units x classes, comes here.
     """
-    spark, k = pairs.sparkSession, int(classes.max()) + 1
-    of = spark.createDataFrame([(i, int(c)) for i, c in enumerate(classes)], "unit long, class long")
-    sides = []
-    for own, other in (("a", "b"), ("b", "a")):
-        rows = pairs.join(of, pairs[other] == of.unit).groupBy(own, "class").agg(F.sum("n").alias("n")).toArrow()
-        table = np.zeros((len(classes), k))
-        table[rows[own].to_numpy(), rows["class"].to_numpy()] = rows["n"].to_numpy()
-        sides.append(table)
-    after, before = sides
-    counts = np.zeros((k, k))
+    shape = 2, len(classes), _ALL
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if len(batch)]
+        if rows:
+            own, other, n = (np.frombuffer(b"".join(x for batch in rows for x in batch[name].to_pylist()), kind)
+                             for name, kind in (("own", np.int32), ("other", np.int32), ("n", np.int64)))
+            sums = np.bincount(own.astype(np.int64) * _ALL + classes[other], n, np.prod(shape))
+            place = sums.nonzero()[0]
+            yield pa.record_batch({"place": place.astype(np.int32), "n": sums[place].astype(np.int64)})
+
+    found = sides.mapInArrow(count, "place int, n long").toArrow()
+    after, before = np.bincount(found["place"].to_numpy(), found["n"].to_numpy(), np.prod(shape)).reshape(shape)
+    counts = np.zeros((_ALL, _ALL))
     np.add.at(counts, classes, after)
-    return _fit(before, after, counts)[:free, : k - ENDINGS].argmax(1), counts
+    return _fit(before, after, counts)[:free, :CLASSES].argmax(1), counts
 
 
-def cluster_frequent(texts: DataFrame, hashes: np.ndarray) -> tuple[Frequent, np.ndarray]:
+def cluster_frequent(blocks: DataFrame, hashes: np.ndarray) -> tuple[Frequent, np.ndarray]:
     """The classes of the words ``hashes``, whose last one is the end of a text, and how often each class follows another."""
     order = np.argsort(hashes)
     rank = np.argsort(order)
@@ -171,55 +217,67 @@ def cluster_frequent(texts: DataFrame, hashes: np.ndarray) -> tuple[Frequent, np
     classes[rank[:-1]] = np.arange(len(hashes) - 1) % (CLASSES - 1)
     classes[rank[-1]] = _END_CLASS
     classes[len(hashes):] = CLASSES + np.arange(ENDINGS)
-    pairs = materialize(_count_pairs(texts, Frequent(hashes[order], classes)))
+    sides = materialize(_find_sides(blocks, Frequent(hashes[order], classes)))
     free = np.setdiff1d(np.arange(len(hashes)), rank[-1:])
     for turn in range(ROUNDS):
-        better, _ = _exchange(pairs, classes, len(hashes))
+        better, _ = _exchange(sides, classes, len(hashes))
         # Half of the words move at a time: neighbours that change together would chase each other.
         moving = free[(free + turn) % 2 == 0]
         classes[moving] = np.minimum(better[moving], CLASSES - 2)
-    return Frequent(hashes[order], classes), _exchange(pairs, classes, len(hashes))[1]
+    return Frequent(hashes[order], classes), _exchange(sides, classes, len(hashes))[1]
+
+
+def _parts_of(word: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of a block's words by part, and the part of each in this order."""
+    part = word.view(np.int64) % parts
+    order = np.argsort(part, kind="stable")
+    return order, part[order]
 
 
-def _look_beside(texts: DataFrame, frequent: Frequent, parts: int) -> DataFrame:
+def _look_beside(blocks: DataFrame, frequent: Frequent, parts: int) -> DataFrame:
     """The words of each block that belong to each of ``parts``, packed, with a byte for the class of each neighbour.
 
     Frequent words have their classes already, so only their number is told.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches):
-            part = block.word.view(np.int64) % parts
-            order = np.argsort(part, kind="stable")
-            word, last, at = block.word[order], block.last[order], np.argsort(order)[block.at]
-            unit, n = shared.value.units(word, last), np.bincount(at)
+        for block in _blocks(batches):
+            order, part = _parts_of(block.word, parts)
+            word, last, at, learned = block.word[order], block.last[order], np.argsort(order)[block.at], block.learned()
+            unit, n = shared.value.units(word, last), np.bincount(at[learned], minlength=len(word))
             rare, kind = unit >= len(shared.value.words), shared.value.kinds[unit].astype(np.uint8)[at]
-            token = np.argsort(at, kind="stable")
-            token = token[rare[at[token]]]
-            filled, first = np.unique(part[order], return_index=True)
+            token = np.flatnonzero(learned & rare[at])
+            token = token[np.argsort(at[token], kind="stable")]
+            filled, first = np.unique(part, return_index=True)
             bounds = np.append(first, len(word))
             beside = np.append(0, np.cumsum(np.where(rare, n, 0)))[bounds]
-            columns = {"word": (word, bounds), "last": (last, bounds), "n": (n.astype(np.uint32), bounds), "rare": (rare, bounds),
-                       "before": (np.roll(kind, 1)[token], beside), "after": (np.roll(kind, -1)[token], beside)}
-            yield pa.record_batch({"part": filled, **{
-                name: pa.array([x[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()) for name, (x, ends) in columns.items()}})
+            cut = lambda x, ends, pack=np.ndarray.tobytes: pa.array([pack(x[i:j]) for i, j in zip(ends, ends[1:])], pa.binary())
+            yield pa.record_batch({
+                "part": filled, "block": np.full(len(filled), block.number), "word": cut(word, bounds), "last": cut(last, bounds),
+                "n": cut(n, bounds, lambda x: _pack(x, "<u4")), "before": cut(np.roll(kind, 1)[token], beside),
+                "after": cut(np.roll(kind, -1)[token], beside)})
+
+    return blocks.mapInArrow(look, "part long, block long, word binary, last binary, n binary, before binary, after binary")
 
-    return texts.mapInArrow(look, "part long, word binary, last binary, n binary, rare binary, before binary, after binary")
 
+def place_words(blocks: DataFrame, frequent: Frequent, counts: np.ndarray, parts: int) -> DataFrame:
+    """``block, part, n, class``, packed: count and class of the words of each block that belong to each part.
 
-def place_words(texts: DataFrame, frequent: Frequent, counts: np.ndarray, total: int) -> DataFrame:
-    """``word, last, n, class`` of all words; ``counts`` tells how often each class follows another."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, counts))
+    ``counts`` tells how often each class follows another. One row of each part also has ``placed``: how many
+    different words with each ending are in each class. Words with count 0 have no class yet.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast((frequent, counts))
 
     def place(rows: pa.Table) -> pa.Table:
         frequent, counts = shared.value
-        words, last, n, rare, before, after = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (
-            ("word", np.int64), ("last", np.uint8), ("n", np.uint32), ("rare", bool), ("before", np.uint8), ("after", np.uint8)))
+        words, last, before, after = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (
+            ("word", np.uint64), ("last", np.uint8), ("before", np.uint8), ("after", np.uint8)))
+        n = np.concatenate([_unpack(x, "<u4") for x in rows["n"].to_pylist()])
         word, first, at = np.unique(words, return_index=True, return_inverse=True)
-        unit = frequent.units(word.view(np.uint64), last[first])
-        kind = frequent.kinds[unit]
-        of = np.repeat(at, np.where(rare, n, 0))
+        unit, ending = frequent.units(word, last[first]), last[first] % ENDINGS
+        kind, rare, total = frequent.kinds[unit], unit >= len(frequent.words), np.bincount(at, n, len(word)).astype(np.int64)
+        of = np.repeat(at, np.where(rare[at], n, 0))
         order = np.argsort(of, kind="stable")
         of, sides = of[order], (before[order], after[order])
         for low in range(0, len(word), PART_WORDS):
@@ -227,65 +285,42 @@ def place_words(texts: DataFrame, frequent: Frequent, counts: np.ndarray, total:
             own = slice(*np.searchsorted(of, [low, high]))
             tables = (np.bincount((of[own] - low) * _ALL + side[own], minlength=(high - low) * _ALL).reshape(-1, _ALL) for side in sides)
             better = _fit(*tables, counts)[:, :_END_CLASS].argmax(1)
-            kind[low:high] = np.where(rare[first[low:high]], better, kind[low:high])
-        return pa.table({"word": word, "last": last[first].astype(np.int32), "n": np.bincount(at, n, len(word)).astype(np.int64),
-                         "class": kind.astype(np.int32)})
-
-    return _look_beside(texts, frequent, total // PART_TOKENS + 1).groupBy("part").applyInArrow(
-        place, "word long, last int, n long, class int")
-
+            kind[low:high] = np.where(rare[low:high], better, kind[low:high])
+        placed = np.bincount((ending.astype(np.int64) * CLASSES + kind)[total > 0], minlength=ENDINGS * CLASSES)
+        told = [{"place": int(i), "words": int(placed[i])} for i in placed.nonzero()[0]]
+        ends = np.append(0, np.cumsum([len(x) // 8 for x in rows["word"].to_pylist()]))
+        cut = lambda x, kind: pa.array([_pack(x[at[i:j]], kind) for i, j in zip(ends, ends[1:])], pa.binary())
+        return pa.table({"block": rows["block"], "part": rows["part"], "n": cut(total, "<i8"), "class": cut(kind, "u1"),
+                         "placed": pa.array([told] + [None] * (len(rows) - 1), pa.list_(pa.struct({"place": pa.int32(), "words": pa.int64()})))})
 
-def train_classes(texts: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
-    """``word, n, class`` of all words in the column ``text``, the class of unseen words by ending, and the number of tokens."""
-    hashes, total = find_frequent(texts)
-    words = materialize(place_words(texts, *cluster_frequent(texts, hashes), total))
-    # An unseen word counts as one of the class that has most of the words with its ending.
-    endings = np.zeros(ENDINGS, np.int64)
-    most = words.where(F.col("word") != int(_END)).groupBy((F.col("last") % ENDINGS).alias("ending"), "class").count()
-    for row in most.groupBy("ending").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
-        endings[row["ending"]] = row["class"]
-    return words.select("word", "n", "class"), endings, total
+    return _look_beside(blocks, frequent, parts).groupBy("part").applyInArrow(
+        place, "block long, part long, n binary, class binary, placed array<struct<place: int, words: long>>")
 
 
-def _encoded(docs: DataFrame) -> DataFrame:
-    """Blocks of ``docs``, packed. The bytes of each token's place stand apart, as most of the higher ones are equal."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for block, rows in _blocks(batches):
-            # Frequent words get the lowest places.
-            order = np.argsort(-np.bincount(block.at), kind="stable")
-            at = np.argsort(order)[block.at].astype("<u4").view(np.uint8).reshape(-1, 4).T
-            yield pa.record_batch({
-                "block": [number], "docs": pa.array([pa.concat_arrays(rows).to_pylist()], pa.list_(rows[0].type)),
-                "firsts": [block.firsts.astype(np.int64).tobytes()], "at": [at.tobytes()],
-                "word": [block.word[order].tobytes()], "last": [block.last[order].tobytes()]})
-            number += 1
-
-    return docs.select("doc", "text").mapInArrow(
-        encode, "block long, docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, word binary, last binary")
+def _classes_of_endings(placed: DataFrame) -> tuple[np.ndarray, int]:
+    """The class that has most of the words with each ending, and the number of all words."""
+    rows = placed.selectExpr("inline(placed)").groupBy("place").agg(F.sum("words").alias("words")).toArrow()
+    table = np.bincount(rows["place"].to_numpy(), rows["words"].to_numpy(), ENDINGS * CLASSES).reshape(ENDINGS, CLASSES)
+    own = table[:, :_END_CLASS]
+    return np.where(own.any(1), _END_CLASS - 1 - own[:, ::-1].argmax(1), 0), int(table.sum())
 
 
-def _with_classes(blocks: DataFrame, words: DataFrame, endings: np.ndarray) -> DataFrame:
-    """``blocks`` with the count and class of each of their words instead of its hash."""
+def _with_classes(blocks: DataFrame, placed: DataFrame, endings: np.ndarray, parts: int) -> DataFrame:
+    """``blocks`` with the count and class of each of their words instead of its hash.
 
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, packed in zip(batch["block"].to_pylist(), batch["word"]):
-                word = np.frombuffer(packed.as_py(), np.int64)
-                yield pa.record_batch({"block": np.full(len(word), block), "word": word})
+    An unseen word counts as one of the class that has most of the words with its ending.
+    """
 
-    def attach(own: pa.Table, words: pa.Table) -> pa.Table:
+    def attach(own: pa.Table, placed: pa.Table) -> pa.Table:
         word, last = np.frombuffer(own["word"][0].as_py(), np.uint64), np.frombuffer(own["last"][0].as_py(), np.uint8)
-        n, kind, order = np.zeros(len(word), np.int64), endings[last % ENDINGS], np.argsort(word)
-        kind[word == _END] = _END_CLASS
-        known = order[np.searchsorted(word[order], words["word"].to_numpy().view(np.uint64))]
-        n[known], kind[known] = words["n"].to_numpy(), words["class"].to_numpy()
-        return own.select(["docs", "firsts", "at"]).append_column("n", [[n.tobytes()]]).append_column(
-            "class", [[kind.astype(np.uint8).tobytes()]])
-
-    needed = blocks.select("block", "word").mapInArrow(words_of, "block long, word long").join(words, "word")
-    return blocks.groupBy("block").cogroup(needed.select("block", "word", "n", "class").groupBy("block")).applyInArrow(
+        n, kind, (order, _) = np.zeros(len(word), np.int64), np.zeros(len(word), np.uint8), _parts_of(word, parts)
+        placed = placed.sort_by("part")
+        n[order] = np.concatenate([_unpack(x, "<i8") for x in placed["n"].to_pylist()])
+        kind[order] = np.frombuffer(b"".join(placed["class"].to_pylist()), np.uint8)
+        kind = np.where((n == 0) & (word != _END), endings[last % ENDINGS], kind)
+        return own.select(["docs", "firsts", "at"]).append_column("n", [[_pack(n, "<i8")]]).append_column("class", [[_pack(kind, "u1")]])
+
+    return blocks.groupBy("block").cogroup(placed.select("block", "part", "n", "class").groupBy("block")).applyInArrow(
         attach, "docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, n binary, class binary")
 
 
@@ -293,13 +328,12 @@ def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np
     """Documents, their first tokens, and the count, the class and the class before of each token, some texts at a time."""
     for batch in batches:
         for i in range(len(batch)):
-            firsts, n, kind = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("firsts", np.int64), ("n", np.int64), ("class", np.uint8)))
-            at = np.ascontiguousarray(np.frombuffer(batch["at"][i].as_py(), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+            firsts, kind = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("firsts", np.int64), ("class", np.uint8)))
+            n, at = _unpack(batch["n"][i].as_py(), "<i8"), _unpack(batch["at"][i].as_py(), "<u4")
             docs, low = batch["docs"][i].values, 0
             while low < len(docs):
                 high = max(low + 1, int(np.searchsorted(firsts, firsts[low] + SCORED_TOKENS, "right")) - 1)
                 own = at[firsts[low]:firsts[high]]
-                # Each text ends with an end, which also stands for the one before its first word.
                 yield (docs.slice(low, high - low), firsts[low:high + 1] - firsts[low], n[own], kind[own].astype(np.int64),
                        np.roll(kind[own], 1).astype(np.int64))
                 low = high
@@ -333,9 +367,12 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     """
     doc = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"))
     docs = docs.select(doc.alias("doc"), F.col(text).alias("text"))
-    words, endings, total = train_classes(docs.where("doc.learn").select("text"))
-    size = words.count()
-    blocks = materialize(_with_classes(materialize(_encoded(docs)), words, endings))
+    blocks = materialize(encode_texts(docs))
+    hashes, total = find_frequent(blocks)
+    parts = total // PART_TOKENS + 1
+    placed = materialize(place_words(blocks, *cluster_frequent(blocks, hashes), parts))
+    endings, size = _classes_of_endings(placed)
+    blocks = materialize(_with_classes(blocks, placed, endings, parts))
     shared = docs.sparkSession.sparkContext.broadcast(_count_classes(blocks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
