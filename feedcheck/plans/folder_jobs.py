@@ -23,7 +23,7 @@ def validate_folder(spark: SparkSession, folder: str, prefix: str, dictionary: D
     own file alone: Parquet files are judged together only if their columns have the same names, types
     and order. Files named ``.parquet`` that are none count as files without rows.
     """
-    files = list_folder(spark, folder, prefix)
+    files = listed = list_folder(spark, folder, prefix)
     checkable = routing.checkable_files(routing.route_files(files), dictionary, settings)
     filled = materialize(with_readable_names(checkable.join(files.where("size_bytes > 0"), "path")))
     lines = numbered_lines(filled.where("file_format = 'csv'"), "*.[cC][sS][vV]*")
@@ -33,10 +33,10 @@ def validate_folder(spark: SparkSession, folder: str, prefix: str, dictionary: D
         paths = spark.createDataFrame(members, "path string, file string").select("path")
         own = files.join(paths, "path")
         files = materialize(files.join(paths, "path", "left_anti"))
-        rows = read_layout(spark, schema, members, SOURCE)
+        rows = read_layout(spark, schema, members, SOURCE, listed)
         result = validate_zone(LandingZone(spark, own, lines.limit(0), rows, dictionary, settings, SOURCE), out_root)
     if layouts:
-        rows = read_layout(spark, *layouts[0], SOURCE)
+        rows = read_layout(spark, *layouts[0], SOURCE, listed)
     else:
         rows = spark.createDataFrame([], f"{SOURCE} string")
     if layouts[1:] and files.isEmpty():

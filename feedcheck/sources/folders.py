@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,9 @@ from feedcheck.sources.sinks import materialize
 MAX_BLOCKS = 2_000_000
 #: Files whose columns are looked up at the same time.
 LOOKUPS = 16
+#: Largest Parquet file that a task reads to compare its columns, and the bytes at its end that tell them.
+SMALL_FILE, FOOTER_BYTES = 32 * 1024 * 1024, 16 * 1024
+PARQUET_NAMES = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
 
 def _address(path) -> str:
@@ -39,13 +45,16 @@ def list_folder(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     fs, path = _file_system(spark, folder)
     path = fs.makeQualified(path)
     start, found = len(path.toString().rstrip("/")) + 1, []
-    if fs.exists(path):
-        listed = fs.listFiles(path, True)
-        while listed.hasNext():
-            status = listed.next()
+    folders = [path] if fs.exists(path) else []
+    while folders:
+        # Listing a whole tree at once also asks for each file's permissions, which is slow on local disks.
+        for status in fs.listStatus(folders.pop()):
             full = status.getPath()
-            found.append((prefix + full.toString()[start:], _address(full), status.getLen(),
-                          status.getModificationTime() / 1000))
+            if status.isDirectory():
+                folders.append(full)
+            else:
+                found.append((prefix + full.toString()[start:], _address(full), status.getLen(),
+                              status.getModificationTime() / 1000))
     schema = "path string, file string, size_bytes long, modified_at double"
     return materialize(spark.createDataFrame(found, schema).withColumn("modified_at", F.timestamp_seconds("modified_at")))
 
@@ -105,28 +114,70 @@ def numbered_lines(files: DataFrame, names: str = "*") -> DataFrame:
 def parquet_layouts(files: DataFrame) -> list[tuple[StructType, list[tuple[str, str]]]]:
     """Parquet files, given as ``path, file``, by their columns' names, types and order.
 
-    Files read together would take the columns of one of them. Unreadable files are left out.
+    Files read together would take the columns of one of them. Unreadable files are left out. Tasks compare
+    the ends of files up to ``SMALL_FILE``; Spark looks up the columns of one file of each kind and of larger ones.
     """
     spark = files.sparkSession
 
-    def layout(row) -> StructType | None:
+    def layout(file: str) -> StructType | None:
         try:
-            return spark.read.option("ignoreCorruptFiles", True).parquet(_reader_path(spark, row["file"])).schema
+            return spark.read.option("ignoreCorruptFiles", True).parquet(_reader_path(spark, file)).schema
         except AnalysisException:
             return None
 
+    @F.arrow_udf("string")
+    def declared(tails: pa.Array) -> pa.Array:
+        """The columns that the ends of Parquet files declare; null for an end that can't be read by itself."""
+        found = []
+        for tail in tails.to_pylist():
+            try:
+                end = pq.read_metadata(pa.BufferReader(tail))
+                own = (end.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+                found.append(str(end.schema).partition("\n")[2] + own.decode())
+            except (pa.ArrowException, OSError):
+                found.append(None)
+        return pa.array(found, pa.string())
+
     rows = files.select("path", "file").orderBy("path").collect()
-    groups: dict[str, tuple[StructType, list[tuple[str, str]]]] = {}
+    if not rows:
+        return []
+    folders = sorted({r["file"].rpartition("/")[0] for r in rows})
+    small = spark.read.format("binaryFile").option("pathGlobFilter", PARQUET_NAMES).load([_reader_path(spark, x) for x in folders])
+    small = small.where(F.col("length") <= SMALL_FILE).select(
+        F.col("_metadata.file_path").alias("file"), F.substring("content", -FOOTER_BYTES, FOOTER_BYTES).alias("tail"))
+    told = small.join(checked_broadcast(files.select("file")), "file", "left_semi").select(
+        "file", declared("tail").alias("kind"))
+    kinds = {r["file"]: r["kind"] for r in told.where("kind is not null").collect()}
+    # A file without a kind stands for itself.
+    first = {kinds.get(r["file"], r["file"]): r["file"] for r in reversed(rows)}
     with ThreadPoolExecutor(LOOKUPS) as pool:
-        for row, schema in zip(rows, pool.map(layout, rows)):
-            if schema is not None:
-                groups.setdefault(schema.json(), (schema, []))[1].append((row["path"], row["file"]))
+        schemas = dict(zip(first, pool.map(layout, first.values())))
+    groups: dict[str, tuple[StructType, list[tuple[str, str]]]] = {}
+    for row in rows:
+        schema = schemas[kinds.get(row["file"], row["file"])]
+        if schema is not None:
+            groups.setdefault(schema.json(), (schema, []))[1].append((row["path"], row["file"]))
     return sorted(groups.values(), key=lambda group: -len(group[1]))
 
 
-def read_layout(spark: SparkSession, schema: StructType, files: list[tuple[str, str]], source: str) -> DataFrame:
-    """The rows of Parquet files of one layout, each with its file's listed path as column ``source``."""
+def _whole_folders(listed: DataFrame, files: list[str]) -> set[str]:
+    """Folders, none below them, whose filled Parquet files are all among ``files``."""
+    folder = F.regexp_replace("file", "/[^/]*$", "")
+    filled = F.col("file").rlike(r"(?i)/[^/_.][^/]*\.parquet$") & (F.col("size_bytes") > 0)
+    counts = {r["folder"]: r["n"] for r in listed.groupBy(folder.alias("folder")).agg(F.count_if(filled).alias("n")).collect()}
+    above = {x[:i] for x in counts for i, c in enumerate(x) if c == "/"}
+    own = Counter(x.rpartition("/")[0] for x in files)
+    return {x for x, n in own.items() if counts.get(x) == n and x not in above}
+
+
+def read_layout(spark: SparkSession, schema: StructType, files: list[tuple[str, str]], source: str, listed: DataFrame) -> DataFrame:
+    """The rows of Parquet files of one layout, each with its file's listed path as column ``source``.
+
+    ``listed`` has all files, as ``list_folder`` gives them: a folder without others is read as one path.
+    """
     names = spark.createDataFrame(files, f"`{source}` string, _file string")
-    rows = spark.read.schema(schema).parquet(*[_reader_path(spark, x) for _, x in files])
+    whole = _whole_folders(listed, [x for _, x in files])
+    paths = [*sorted(whole), *(x for _, x in files if x.rpartition("/")[0] not in whole)]
+    rows = spark.read.schema(schema).option("pathGlobFilter", PARQUET_NAMES).parquet(*[_reader_path(spark, x) for x in paths])
     rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
     return rows.join(checked_broadcast(names), "_file").drop("_file")
