@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Some pages of each host are parsed, and their blocks of text are
-aligned with each other: blocks at equal paths are paired in order so that most agree. A place
-whose text is the same on every page belongs to the template; a place whose text varies is a slot.
+Pages of one host share a template. The trees of all its pages are laid over each other from the root
+down, where elements with equal names correspond, and the texts at each path are counted. A text that
+most pages with this path have belongs to the template; where texts vary is a slot.
 The template's places go to all pages of the host, and a page's text is what its own slots hold,
 less the parts that HTML itself marks as navigation, notes, forms or comments.
 """
@@ -10,10 +10,12 @@ less the parts that HTML itself marks as navigation, notes, forms or comments.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from feedcheck.llm.url_rules import host_of
 from feedcheck.sources.sinks import materialize
 
-#: Pages of a host that are aligned, those with the smallest hash, and the nodes of each that take part.
-PAGES_PER_HOST, ALIGNED_NODES = 6, 400
-#: Pages that must agree on a text before it counts as the template's.
-MIN_AGREEING = 3
+#: Pages that must agree on a text before it counts as the template's, and their share of those with its path.
+MIN_AGREEING, AGREEING = 3, 0.75
+#: Share of a host's text from which on its pages are taken for copies of each other.
+COPIED = 0.9
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _HIDDEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "canvas", "math"}
@@ -45,7 +47,7 @@ _SPACE = re.compile(r"\s+")
 
 
 class Node:
-    """An element: its tag, what it is called in the alignment, its blocks of text and its children."""
+    """An element: its tag, its name in paths, its blocks of text and its children."""
 
     __slots__ = ("tag", "name", "beside", "children")
 
@@ -133,72 +135,73 @@ def blocks(root: Node) -> list[tuple[str, str]]:
     return out
 
 
-def match_trees(a: list[tuple[str, str]], b: list[tuple[str, str]]) -> list[tuple[int, int]]:
-    """Longest common sequence of two pages' blocks: pairs in order, at equal paths, as many as can be."""
-    a, b = a[:ALIGNED_NODES], b[:ALIGNED_NODES]
-    best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
-    paths = np.array([x for x, _ in b], object)
-    texts = np.array([x for _, x in b], object)
-    for i in range(len(a) - 1, -1, -1):
-        # Equal places count, equal texts there count more.
-        gain = np.where(paths == a[i][0], 1 + 2 * (texts == a[i][1]), 0)
-        take = np.where(gain > 0, best[i + 1, 1:] + gain, 0)
-        best[i, :-1] = np.maximum.accumulate(np.maximum(take, best[i + 1, :-1])[::-1])[::-1]
-    pairs, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if best[i, j] == best[i + 1, j]:
-            i += 1
-        elif best[i, j] == best[i, j + 1]:
-            j += 1
-        else:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-    return pairs
-
-
-def induce_template(pages: list[str]) -> list[str]:
-    """Places of a host's template, ``path`` and ``text`` joined by a line break, from some of its pages."""
-    parsed = [blocks(parse(x)) for x in dict.fromkeys(pages)]
-    if len(parsed) < MIN_AGREEING:
-        return []
-    agreed: dict[str, int] = {}
-    for other in parsed[1:]:
-        same = {"\n".join(other[j]) for i, j in match_trees(parsed[0], other) if parsed[0][i] == other[j]}
-        for place in same:
-            agreed[place] = agreed.get(place, 0) + 1
-    shared = sorted(x for x, n in agreed.items() if n == len(parsed) - 1)
-    # Pages that agree on most of their text are copies of one article, which tell nothing about the template.
-    length = lambda places: sum(len(x) for x in places)
-    return shared if 2 * length(shared) < length("\n".join(x) for x in parsed[0]) else []
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def learn_templates(pages: DataFrame, html: str, host: Column) -> DataFrame:
-    """``host, template`` for every host with enough pages that differ."""
+def places(html: str) -> list[tuple[int, int, int]]:
+    """Different places of a page: hash of the path, hash of path and text, and the text's length.
+
+    Each path is there once more with its own hash for both and no length, and the page itself as 0, 0 and all lengths.
+    """
+    found = {(_hash(path), _hash(path, text), len(text)) for path, text in blocks(parse(html))}
+    return sorted(found | {(path, path, 0) for path, _, _ in found} | {(0, 0, sum(x for _, _, x in found))})
+
 
-    def induce(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "template": [induce_template(rows["html"].sort_values().tolist())]})
+def _is_shared(n, pages):
+    """Whether a text on ``n`` of the ``pages`` that have its path belongs to the template; numbers or columns."""
+    return (n >= MIN_AGREEING) & (n >= AGREEING * pages)
 
-    # Each host keeps the pages with the least hashes while counting, so no task holds a host's pages.
-    marks = (pages.select(host.alias("host"), F.xxhash64(html).alias("mark")).where("mark is not null")
-             .withColumn("part", F.pmod("mark", F.lit(64))).distinct())
-    for keys in (["host", "part"], ["host"]):
-        marks = marks.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_set("mark")), 1, PAGES_PER_HOST).alias("mark"))
-        marks = marks.withColumn("mark", F.explode("mark"))
-    chosen = pages.select(host.alias("host"), F.xxhash64(html).alias("mark"), F.col(html).alias("html")).join(
-        materialize(marks), ["host", "mark"]).select("host", "html").distinct()
-    return (chosen.groupBy("host").applyInPandas(induce, "host string, template array<string>")
-            .where(F.size("template") > 0))
 
+def _tells_apart(shared, total):
+    """Whether pages differ enough: those that share nearly all text are copies of one article, which show no template."""
+    return shared < COPIED * total
 
-def main_text(html: str, template: set[str] = frozenset()) -> str:
+
+def induce_template(pages: list[str]) -> list[int]:
+    """The template of some pages at hand, as hashes of its places: what ``learn_templates`` finds for a host with these pages."""
+    n, size = Counter(), Counter()
+    for page in {tuple(places(x)) for x in pages}:
+        for path, place, length in page:
+            n[path, place] += 1
+            size[path, place] += length
+    shared = [x for x in n if x[0] != x[1] and _is_shared(n[x], n[x[0], x[0]])]
+    return sorted(x[1] for x in shared) if _tells_apart(sum(size[x] for x in shared), size[0, 0]) else []
+
+
+def learn_templates(pages: DataFrame, html: str, host: Column) -> DataFrame:
+    """``host, template`` for every host with a template: hashes of its places, counted over all pages that differ."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [places(x.as_py()) for x in batch["html"]]
+            rows = np.array([x for page in found for x in page], np.int64).reshape(-1, 3)
+            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            yield pa.record_batch({"host": batch["host"], "places": pa.ListArray.from_arrays(
+                ends, pa.StructArray.from_arrays([pa.array(x) for x in rows.T], ["path", "place", "size"]))})
+
+    # Pages with the same texts at the same paths count once.
+    found = pages.select(host.alias("host"), F.col(html).alias("html")).where("html IS NOT NULL").mapInArrow(
+        find, "host string, places array<struct<path: long, place: long, size: long>>").distinct()
+    counts = materialize(found.select("host", F.inline("places")).groupBy("host", "path", "place")
+                         .agg(F.count("*").alias("n"), F.sum("size").alias("size")).where(F.col("n") >= MIN_AGREEING))
+    paths = counts.where("path = place AND path != 0").select("host", "path", F.col("n").alias("pages"))
+    shared = counts.where("path != place").join(paths, ["host", "path"]).where(_is_shared(F.col("n"), F.col("pages")))
+    total = counts.where("path = 0 AND place = 0").select("host", F.col("size").alias("total"))
+    return (shared.groupBy("host").agg(F.collect_list("place").alias("template"), F.sum("size").alias("shared"))
+            .join(total, "host").where(_tells_apart(F.col("shared"), F.col("total"))).select("host", "template"))
+
+
+def main_text(html: str, template: set[int] = frozenset()) -> str:
     """Blocks of a page that its host's template doesn't have, two line breaks between them.
 
-    Without a template, article and main elements tell what belongs to the text, if there are any.
+    On a page without any of the template, article and main elements tell what belongs to the text, if there are any.
     """
     found = blocks(parse(html))
-    if not template:
-        found = [x for x in found if "/article." in x[0] or "/main." in x[0]] or found
-    return "\n\n".join(text for path, text in found if f"{path}\n{text}" not in template)
+    own = [x for x in found if _hash(*x) not in template] if template else found
+    if len(own) == len(found):
+        own = [x for x in found if "/article." in x[0] or "/main." in x[0]] or found
+    return "\n\n".join(text for _, text in own)
 
 
 def text_of(html: Column | str, template: Column | str) -> Column:
@@ -221,5 +224,5 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
     """
     templates = materialize(learn_templates(pages, html, host_of(F.col(url))))
     return (pages.withColumn("_host", host_of(F.col(url)))
-            .join(templates.withColumnRenamed("host", "_host"), "_host", "left")
-            .withColumn("text", text_of(html, "template")).drop("_host", "template"))
+            .join(templates.select(F.col("host").alias("_host"), F.col("template").alias("_template")), "_host", "left")
+            .withColumn("text", text_of(html, "_template")).drop("_host", "_template"))
