@@ -85,6 +85,15 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
 
 
+def _squeeze(data: bytes) -> bytes:
+    """Compressed bytes after their number; worth it for what is kept for whole blocks."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and last byte of each word and each text's end, A-Z lower-cased, and the texts' first tokens."""
     texts = texts._replace(data=_LOWER[texts.data])
@@ -275,14 +284,16 @@ def place_words(blocks: DataFrame, frequent: Frequent, counts: np.ndarray, parts
             ("word", np.uint64), ("last", np.uint8), ("before", np.uint8), ("after", np.uint8)))
         n = np.concatenate([_unpack(x, "<u4") for x in rows["n"].to_pylist()])
         word, first, at = np.unique(words, return_index=True, return_inverse=True)
+        at = at.astype(np.int32)
         unit, ending = frequent.units(word, last[first]), last[first] % ENDINGS
         kind, rare, total = frequent.kinds[unit], unit >= len(frequent.words), np.bincount(at, n, len(word)).astype(np.int64)
         of = np.repeat(at, np.where(rare[at], n, 0))
         order = np.argsort(of, kind="stable")
         of, sides = of[order], (before[order], after[order])
+        del order, before, after
         for low in range(0, len(word), PART_WORDS):
             high = min(low + PART_WORDS, len(word))
-            own = slice(*np.searchsorted(of, [low, high]))
+            own = slice(*np.searchsorted(of, np.array([low, high], of.dtype)))
             tables = (np.bincount((of[own] - low) * _ALL + side[own], minlength=(high - low) * _ALL).reshape(-1, _ALL) for side in sides)
             better = _fit(*tables, counts)[:, :_END_CLASS].argmax(1)
             kind[low:high] = np.where(rare[low:high], better, kind[low:high])
@@ -311,25 +322,37 @@ def _with_classes(blocks: DataFrame, placed: DataFrame, endings: np.ndarray, par
     An unseen word counts as one of the class that has most of the words with its ending.
     """
 
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts and classes come by part in the order of the words, so the hashes needn't travel.
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            word, last = (np.frombuffer(row[name][0].as_py(), kind) for name, kind in (("word", np.uint64), ("last", np.uint8)))
+            yield pa.record_batch({
+                "block": row["block"], "docs": row["docs"], "firsts": row["firsts"], "at": [_squeeze(row["at"][0].as_py())],
+                "part": [_squeeze(_pack(word.view(np.int64) % parts, "<u4"))],
+                "ending": [_squeeze(_pack(np.where(word == _END, ENDINGS, last % ENDINGS), "u1"))]})
+
     def attach(own: pa.Table, placed: pa.Table) -> pa.Table:
-        word, last = np.frombuffer(own["word"][0].as_py(), np.uint64), np.frombuffer(own["last"][0].as_py(), np.uint8)
-        n, kind, (order, _) = np.zeros(len(word), np.int64), np.zeros(len(word), np.uint8), _parts_of(word, parts)
+        part, ending = (_unpack(_expand(own[name][0].as_py()), kind) for name, kind in (("part", "<u4"), ("ending", "u1")))
+        n, kind, order = np.zeros(len(part), np.int64), np.zeros(len(part), np.uint8), np.argsort(part, kind="stable")
         placed = placed.sort_by("part")
         n[order] = np.concatenate([_unpack(x, "<i8") for x in placed["n"].to_pylist()])
         kind[order] = np.frombuffer(b"".join(placed["class"].to_pylist()), np.uint8)
-        kind = np.where((n == 0) & (word != _END), endings[last % ENDINGS], kind)
-        return own.select(["docs", "firsts", "at"]).append_column("n", [[_pack(n, "<i8")]]).append_column("class", [[_pack(kind, "u1")]])
+        kind = np.where((n == 0) & (ending < ENDINGS), endings[ending % ENDINGS], kind)
+        return own.select(["docs", "firsts", "at"]).append_column("n", [[_squeeze(_pack(n, "<i8"))]]).append_column(
+            "class", [[_squeeze(_pack(kind, "u1"))]])
 
-    return blocks.groupBy("block").cogroup(placed.select("block", "part", "n", "class").groupBy("block")).applyInArrow(
-        attach, "docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary, n binary, class binary")
+    docs = "docs array<struct<doc_id: long, learn: boolean>>, firsts binary, at binary"
+    trimmed = blocks.mapInArrow(trim, f"block long, {docs}, part binary, ending binary")
+    return trimmed.groupBy("block").cogroup(placed.select("block", "part", "n", "class").groupBy("block")).applyInArrow(
+        attach, f"{docs}, n binary, class binary")
 
 
 def _tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Documents, their first tokens, and the count, the class and the class before of each token, some texts at a time."""
     for batch in batches:
         for i in range(len(batch)):
-            firsts, kind = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("firsts", np.int64), ("class", np.uint8)))
-            n, at = _unpack(batch["n"][i].as_py(), "<i8"), _unpack(batch["at"][i].as_py(), "<u4")
+            firsts = np.frombuffer(batch["firsts"][i].as_py(), np.int64)
+            n, kind, at = (_unpack(_expand(batch[c][i].as_py()), t) for c, t in (("n", "<i8"), ("class", "u1"), ("at", "<u4")))
             docs, low = batch["docs"][i].values, 0
             while low < len(docs):
                 high = max(low + 1, int(np.searchsorted(firsts, firsts[low] + SCORED_TOKENS, "right")) - 1)
